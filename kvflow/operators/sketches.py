@@ -28,16 +28,21 @@ def approx_value_quantiles(values: DataFrame, group_cols=("partition",), quantil
     """Per group: approximate quantiles of valid integer values.
 
     `values` holds the records (already one per identity) with text `value`.
-    The sketch's rank error is at most 1/accuracy.
+    The sketch's rank error is at most 1/accuracy, but it keeps doubles, which
+    cannot hold every 64-bit integer. Each estimate is therefore snapped to
+    the smallest value of the group at or above it, so the answer is always a
+    value of the data. The estimates are one row per group and quantile, so
+    the snapping join is against a small table.
     """
-    n = parse_long("value")
+    group_cols = list(group_cols)
+    nums = values.where(is_strict_long("value")).select(*group_cols, parse_long("value").alias("_n"))
     qs = F.array(*[F.lit(q) for q in quantiles])
-    est = values.where(is_strict_long("value")).groupBy(*group_cols).agg(F.percentile_approx(n, qs, accuracy).alias("_v"))
-    return est.select(*group_cols, F.posexplode("_v").alias("_i", "value")).select(
-        *group_cols,
-        F.element_at(qs, F.col("_i") + 1).cast("double").alias("q"),
-        F.col("value").cast("long").alias("value"),
+    est = nums.groupBy(*group_cols).agg(F.percentile_approx(F.col("_n").cast("double"), qs, accuracy).alias("_v"))
+    estimates = est.select(*group_cols, F.posexplode("_v").alias("_i", "_est")).select(
+        *group_cols, F.element_at(qs, F.col("_i") + 1).cast("double").alias("q"), "_est"
     )
+    snapped = nums.join(estimates, group_cols).where(F.col("_n").cast("double") >= F.col("_est"))
+    return snapped.groupBy(*group_cols, "q").agg(F.min("_n").alias("value"))
 
 
 def heavy_hitter_keys(rows: DataFrame, k: int = 10) -> DataFrame:
