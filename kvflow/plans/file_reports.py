@@ -21,3 +21,31 @@ def sink_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_chunk_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per writer of the sample folder: chunk numbers without a file."""
     return files.sink_chunk_gaps(tables.load(spark, tables_dir, tables.SINK_FILES))
+
+
+# Reference SQL (DuckDB). Byte counts use the hex form of the content, one
+# two-digit unit per byte followed by a space so matches stay byte-aligned.
+SINK_FILE_AUDIT_SQL = r"""
+WITH f AS (SELECT path, regexp_extract(path, '[^/]*$') AS name, content FROM sink_files),
+k AS (SELECT *, CASE WHEN starts_with(name, '.') OR starts_with(name, '_') OR contains(path, '/_temporary/') THEN 'hidden'
+                     WHEN regexp_full_match(name, '(.+)_([0-9]+)_sample\.csv') THEN 'sample' ELSE 'other' END AS kind,
+             len(regexp_extract_all(regexp_replace(hex(content), '(..)', '\1 ', 'g'), '0A ')) AS n_lines
+      FROM f)
+SELECT path, name, kind,
+       CASE WHEN kind = 'sample' THEN regexp_extract(name, '^(.+)_([0-9]+)_sample\.csv$', 1) END AS writer,
+       CASE WHEN kind = 'sample' THEN CAST(regexp_extract(name, '^(.+)_([0-9]+)_sample\.csv$', 2) AS BIGINT) END AS chunk_no,
+       CAST(n_lines AS BIGINT) AS n_lines,
+       kind = 'sample' AND n_lines = 100 AND right(hex(content), 2) = '0A' AS complete
+FROM k
+"""
+
+SINK_CHUNK_GAPS_SQL = r"""
+WITH f AS (SELECT regexp_extract(path, '[^/]*$') AS name, path FROM sink_files),
+s AS (SELECT DISTINCT regexp_extract(name, '^(.+)_([0-9]+)_sample\.csv$', 1) AS writer,
+                      CAST(regexp_extract(name, '^(.+)_([0-9]+)_sample\.csv$', 2) AS BIGINT) AS n
+      FROM f WHERE NOT (starts_with(name, '.') OR starts_with(name, '_') OR contains(path, '/_temporary/'))
+               AND regexp_full_match(name, '(.+)_([0-9]+)_sample\.csv')),
+m AS (SELECT writer, max(n) AS top FROM s GROUP BY writer),
+a AS (SELECT writer, unnest(range(0, top)) AS missing_chunk_no FROM m)
+SELECT writer, missing_chunk_no FROM a WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.writer = a.writer AND s.n = a.missing_chunk_no)
+"""

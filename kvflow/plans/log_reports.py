@@ -84,3 +84,27 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heavy_hitter_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: the ten most frequent keys and their share of records."""
     return sketches.heavy_hitter_keys(_records(spark, tables_dir))
+
+
+# Reference SQL (DuckDB). Well-formed UTF-8 is matched on the hex form of the
+# bytes (one 'XX ' unit per byte), by the byte ranges of the Unicode standard's
+# table of well-formed sequences.
+UTF8_HEX_GRAMMAR = (
+    "(?:[0-7][0-9A-F] |C[2-9A-F] [89AB][0-9A-F] |D[0-9A-F] [89AB][0-9A-F] "
+    "|E0 [AB][0-9A-F] [89AB][0-9A-F] |E[1-9A-CEF] [89AB][0-9A-F] [89AB][0-9A-F] "
+    "|ED [89][0-9A-F] [89AB][0-9A-F] |F0 [9AB][0-9A-F] [89AB][0-9A-F] [89AB][0-9A-F] "
+    "|F[1-3] [89AB][0-9A-F] [89AB][0-9A-F] [89AB][0-9A-F] |F4 8[0-9A-F] [89AB][0-9A-F] [89AB][0-9A-F] )*"
+)
+
+
+def _bad_utf8(col: str) -> str:
+    return f"""({col} IS NOT NULL AND NOT regexp_full_match(regexp_replace(hex({col}), '(..)', '\\1 ', 'g'), '{UTF8_HEX_GRAMMAR}'))"""
+
+
+INVALID_UTF8_REPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_records)
+SELECT topic, count(*) AS n_records, count(*) FILTER (WHERE {_bad_utf8('key')}) AS n_bad_keys,
+       count(*) FILTER (WHERE {_bad_utf8('value')}) AS n_bad_values,
+       count(*) FILTER (WHERE key IS NULL) AS n_null_keys, count(*) FILTER (WHERE value IS NULL) AS n_null_values
+FROM r GROUP BY topic
+"""

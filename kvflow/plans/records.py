@@ -215,3 +215,30 @@ def archive_topic_to_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select(
         "topic", "partition", "offset", "timestamp", "timestampType", "key_bytes", "value_bytes", "key_text", "value_text"
     )
+
+
+# Reference SQL (DuckDB). A value is a strict decimal when its bytes are an
+# optional '+' (2B) or '-' (2D) then ASCII digits (30-39); only then is it
+# decoded and cast. Doubling wraps through a 128-bit intermediate.
+_VALID_NUMBERS = """
+WITH r AS (SELECT DISTINCT "partition", "offset", value FROM topic_records WHERE topic = 'demo-num'),
+v AS (SELECT "partition", "offset",
+             CASE WHEN regexp_full_match(hex(value), '(2B|2D)?(3[0-9])+') THEN try_cast(decode(value) AS BIGINT) END AS n
+      FROM r),
+d AS (SELECT "partition", "offset", n, n::HUGEINT * 2 AS d2 FROM v WHERE n IS NOT NULL),
+w AS (SELECT "partition", "offset", n,
+             CAST(CASE WHEN d2 > 9223372036854775807 THEN d2 - 18446744073709551616
+                       WHEN d2 < -9223372036854775808 THEN d2 + 18446744073709551616 ELSE d2 END AS BIGINT) AS doubled
+      FROM d)
+"""
+
+DOUBLE_LONG_SQL = _VALID_NUMBERS + """SELECT "partition", "offset", n, doubled FROM w"""
+
+LONG_TO_TEXT_SQL = _VALID_NUMBERS + """SELECT "partition", "offset", CAST(doubled AS VARCHAR) AS text FROM w"""
+
+FORMAT_TRIPLE_SQL = (
+    _VALID_NUMBERS
+    + """SELECT "partition", "offset",
+       printf('(%d,%d,%d)', ((n % 1000) + 1000) % 1000, ((n % 10000) + 10000) % 10000, ((n % 10) + 10) % 10 + 1) AS value
+FROM w"""
+)

@@ -242,3 +242,68 @@ def sample_unseeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     chunks = _file_names(ch.chunk_bodies(numbered))
     report = _write_and_report(chunks, new_work_dir(spark, "sample_unseeded"))
     return report.select("partition", "chunk_no", "n_records", "first_offset", "last_offset", "file_name", "body_md5")
+
+
+# Reference SQL (DuckDB) over the landed tables, stating what the jobs above
+# return. The bucket is the MD5 draw: first 8 hex digits, unsigned, mod 100.
+_BUCKET = """(('0x' || substr(md5('42:' || topic || ':' || "partition" || ':' || "offset"), 1, 8))::BIGINT % 100)"""
+
+RANDOM_BUCKET_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", CAST({_BUCKET} AS INTEGER) AS bucket FROM topic_records
+"""
+
+SAMPLE_SIZES_BY_PERCENTAGE_SQL = f"""
+WITH b AS (SELECT DISTINCT topic, "partition", "offset", {_BUCKET} AS bucket FROM topic_records),
+p AS (SELECT unnest([0, 1, 10, 50, 100]) AS percentage)
+SELECT topic, CAST(percentage AS INTEGER) AS percentage, count(*) FILTER (WHERE bucket < percentage) AS n_kept
+FROM b CROSS JOIN p GROUP BY topic, percentage
+"""
+
+SAMPLE_ESTIMATED_TOTALS_SQL = f"""
+WITH b AS (SELECT DISTINCT topic, "partition", "offset", {_BUCKET} AS bucket FROM topic_records)
+SELECT topic, count(*) FILTER (WHERE bucket < 10) AS n_sampled,
+       CAST(count(*) FILTER (WHERE bucket < 10) AS DOUBLE) * 10.0 AS est_records
+FROM b GROUP BY topic
+"""
+
+_KEPT_NUMBERED = f"""
+WITH k AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records WHERE {_BUCKET} < 10),
+n AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS seq,
+             count(*) OVER (PARTITION BY topic, "partition") AS total FROM k)
+"""
+
+COUNT_CHUNKS_SQL = (
+    _KEPT_NUMBERED
+    + """SELECT topic, "partition", "offset", seq, seq // 100 AS chunk_no, seq // 100 < total // 100 AS "full" FROM n"""
+)
+
+CHUNK_COUNTS_SQL = (
+    _KEPT_NUMBERED
+    + """SELECT topic, "partition", seq // 100 AS chunk_no, count(*) AS n_records FROM n GROUP BY topic, "partition", seq // 100"""
+)
+
+CHUNK_FILE_NAMES_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset" FROM topic_records WHERE topic = 'demo-kv'),
+n AS (SELECT "partition", (row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1) // 100 AS chunk_no FROM r),
+c AS (SELECT "partition", chunk_no FROM n GROUP BY "partition", chunk_no HAVING count(*) = 100)
+SELECT "partition", chunk_no, 'run-2f6b1c0a-demo-kv-' || "partition" || '_' || chunk_no || '_sample.csv' AS file_name FROM c
+"""
+
+SHARD_LEFTOVERS_SQL = f"""
+WITH r AS (SELECT "partition", "offset", count(*) AS copies, any_value({_BUCKET}) AS bucket
+           FROM topic_records WHERE topic = 'demo-kv' GROUP BY "partition", "offset")
+SELECT "partition", CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_records,
+       count(*) FILTER (WHERE bucket < 10) AS n_kept,
+       count(*) FILTER (WHERE bucket < 10) // 100 AS n_full_chunks,
+       count(*) FILTER (WHERE bucket < 10) % 100 AS n_pending
+FROM r GROUP BY "partition"
+"""
+
+SALTED_CHUNKS_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset" FROM topic_records WHERE topic = 'demo-num'),
+s AS (SELECT *, CAST(('0x' || substr(md5('salt:' || "partition" || ':' || "offset"), 1, 8))::BIGINT % 4 AS INTEGER) AS salt FROM r),
+n AS (SELECT *, (row_number() OVER (PARTITION BY "partition", salt ORDER BY "offset") - 1) // 100 AS chunk_no FROM s),
+c AS (SELECT "partition", salt, chunk_no, count(*) AS n_records, min("offset") AS first_offset, max("offset") AS last_offset
+      FROM n GROUP BY "partition", salt, chunk_no HAVING count(*) = 100)
+SELECT *, 'run-2f6b1c0a-demo-num-' || "partition" || '-' || salt || '_' || chunk_no || '_sample.csv' AS file_name FROM c
+"""
