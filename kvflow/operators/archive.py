@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from kvflow.operators.records import IDENTITY, distinct_records
+from kvflow.session import materialize
 
 
 def read_if_present(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -28,7 +29,7 @@ def merge_new_identities(
     present = read_if_present(spark, folder)
     if present is not None:
         incoming = incoming.join(present.select(*identity), list(identity), "left_anti")
-    new = incoming.checkpoint()
+    new = materialize(incoming)
     added = new.count()
     if added:
         new.write.mode("append").partitionBy(*partition_cols).parquet(folder)

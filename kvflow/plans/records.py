@@ -20,7 +20,7 @@ from kvflow.operators import records as rec
 from kvflow.operators import validation
 from kvflow.operators.archive import merge_new_identities
 from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_LINES_COPY, DEMO_NUM, TRACE_STAGE
-from kvflow.session import new_work_dir
+from kvflow.session import materialize, new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.files import file_lines
 from kvflow.sources.synthetic import synthetic_triples as generate_triples
@@ -134,7 +134,7 @@ def validate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """demo-kv values checked against the (a,b,c) format and ranges; invalid
     records are also written to a quarantine table."""
     recs = rec.distinct_records(_records(spark, tables_dir, DEMO_KV))
-    checked = validation.validate_triples(recs).checkpoint()
+    checked = materialize(validation.validate_triples(recs))
     checked.where(~F.col("valid")).write.mode("append").parquet(new_work_dir(spark, "triples_quarantine"))
     return checked
 
@@ -143,9 +143,11 @@ def dump_topic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record as `key<TAB>value`, written as UTF-8 text, one folder per
     topic, lines in (partition, offset) order."""
     recs = rec.distinct_records(_records(spark, tables_dir))
-    lines = recs.select(
-        "topic", "partition", "offset", format_line(decode_utf8("key"), decode_utf8("value"), sep="\t").alias("line")
-    ).checkpoint()
+    lines = materialize(
+        recs.select(
+            "topic", "partition", "offset", format_line(decode_utf8("key"), decode_utf8("value"), sep="\t").alias("line")
+        )
+    )
     ordered = lines.orderBy("topic", "partition", "offset")
     ordered.select("topic", F.col("line").alias("value")).write.mode("append").partitionBy("topic").text(
         new_work_dir(spark, "dump_topic_text")
@@ -163,7 +165,7 @@ def generate_triple_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded stand-in for the demo feed: one triple per demo-kv identity,
     written to topic demo-kv of a new topic log."""
     ids = _records(spark, tables_dir, DEMO_KV).select("partition", "offset").distinct()
-    feed = triple_feed(ids).checkpoint()
+    feed = materialize(triple_feed(ids))
     out = feed.select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
         F.lit(DEMO_KV).alias("topic"), "partition", "offset",
@@ -186,7 +188,7 @@ def ingest_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     demo-kv of a new topic log."""
     files = tables.load(spark, tables_dir, tables.LANDING_FILES)
     lines = file_lines(files).select("path", "line_no", F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
-    lines = lines.checkpoint()
+    lines = materialize(lines)
     out = rec.encode_kv(lines).select("key", "value", F.lit(DEMO_KV).alias("topic"))
     TopicLog(new_work_dir(spark, "ingest_log")).write(out, "ingest-text-files")
     return lines

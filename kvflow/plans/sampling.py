@@ -12,7 +12,7 @@ from kvflow.operators import sampling
 from kvflow.operators.numbering import number_in_order
 from kvflow.operators.records import distinct_records
 from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_NUM, REFERENCE_PERCENTAGE, SAMPLE_PERCENTAGE
-from kvflow.session import new_work_dir
+from kvflow.session import materialize, new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.files import file_lines, read_chunk_files, read_folder, write_chunk_files, write_if_absent
 from kvflow.streaming.jobs import doubled_value
@@ -35,7 +35,7 @@ def _file_names(df: DataFrame, run_id: str = ch.DEFAULT_RUN_ID, shard=("topic",
 
 def _write_and_report(chunks: DataFrame, folder: str) -> DataFrame:
     """Materialise chunks once, write one file each, return them without bodies."""
-    fixed = chunks.checkpoint()
+    fixed = materialize(chunks)
     write_chunk_files(fixed, folder)
     return fixed.drop("body")
 
@@ -237,7 +237,7 @@ def sample_unseeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     sampler does, into full 100-record files. The draw is materialised once
     (checkpoint) so retries and the write see the same sample."""
     recs = distinct_records(_records(spark, tables_dir, DEMO_KV))
-    kept = sampling.unseeded_sample(recs, SAMPLE_PERCENTAGE).checkpoint()
+    kept = materialize(sampling.unseeded_sample(recs, SAMPLE_PERCENTAGE))
     numbered = _with_line(ch.count_chunks(kept, dedupe=False).where("full"))
     chunks = _file_names(ch.chunk_bodies(numbered))
     report = _write_and_report(chunks, new_work_dir(spark, "sample_unseeded"))

@@ -59,3 +59,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute `df` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint lands in the shared checkpoint folder, so a lost executor
+    does not force recomputation (nor, for a random draw, a different
+    result). The frame is persisted while it is checkpointed, so the plan runs
+    once rather than once for the check and again for the write.
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

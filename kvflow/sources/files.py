@@ -2,9 +2,12 @@
 
 Folders are read with Spark's `binaryFile` source, whose rows (path,
 modificationTime, length, content) are also the shape of a folder listing.
-Chunk files are written with Spark's text writer, one file per chunk, under
-`<folder>/file_name=<name>/`, so the job commit protocol makes each write
-atomic and a failed task leaves nothing behind.
+
+Chunk files are written flat, each under its exact name, by the executors
+holding the chunks (`mapInPandas` with `pyarrow.fs`, which reaches local
+disks, HDFS and object stores). Each file is written to a hidden temporary
+name and then renamed into place, and a name that already exists is skipped,
+so a file is never overwritten and a retried task rewrites nothing.
 """
 
 from __future__ import annotations
@@ -13,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions import decode_utf8, split_lines
+from kvflow.session import materialize
 
-NAME_DIR = "file_name"  # partition folder holding one chunk file
+WRITE_REPORT_SCHEMA = "file_name string, written boolean, n_bytes bigint"
 
 
 def read_folder(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -29,11 +33,9 @@ def read_folder(spark: SparkSession, path: str, glob: str | None = None) -> Data
 
 
 def file_name_of(path) -> Column:
-    """The logical file name: the part after the last '/', or for a chunk
-    file written by `write_chunk_files`, the name of its `file_name=` folder."""
+    """The part of a path after the last '/'."""
     p = F.col(path) if isinstance(path, str) else path
-    in_dir = F.regexp_extract(p, rf"/{NAME_DIR}=([^/]+)/[^/]*$", 1)
-    return F.when(in_dir != "", in_dir).otherwise(F.regexp_extract(p, r"([^/]*)$", 1))
+    return F.regexp_extract(p, r"([^/]*)$", 1)
 
 
 def file_lines(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
@@ -49,23 +51,51 @@ def file_lines(files: DataFrame, path: str = "path", content: str = "content") -
     ).select("path", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def write_chunk_files(chunks: DataFrame, folder: str, name: str = "file_name", body: str = "body") -> None:
-    """Write each row's `body` as one UTF-8 text file named by `name`.
+def write_chunk_files(chunks: DataFrame, folder: str, name: str = "file_name", body: str = "body") -> DataFrame:
+    """Write each row's `body`, plus a final line feed, as one UTF-8 file
+    `<folder>/<name>`; names already present are left as they are.
 
-    The text writer ends the body with a line feed, so a body of lines joined
-    by '\\n' gives a file whose every line ends in '\\n'. Files are appended;
-    nothing present is touched.
+    Runs now and returns one row per chunk: file_name, written (false when a
+    file of that name was already there) and n_bytes written.
     """
-    (
-        chunks.select(F.col(body).alias("value"), F.col(name).alias(NAME_DIR))
-        .write.mode("append")
-        .partitionBy(NAME_DIR)
-        .text(folder)
-    )
+
+    # Everything the executors run is defined inside, so it ships by value.
+    def write(batches):
+        import uuid
+
+        import pandas as pd
+        from pyarrow import fs
+
+        uri = folder
+        if uri.startswith("file:") and not uri.startswith("file://"):
+            uri = "file://" + uri[len("file:"):]
+        if "://" in uri:
+            filesystem, base = fs.FileSystem.from_uri(uri)
+        else:
+            filesystem, base = fs.LocalFileSystem(), uri
+        base = base.rstrip("/")
+        filesystem.create_dir(base, recursive=True)
+        for pdf in batches:
+            out = []
+            for fname, text in zip(pdf["n"], pdf["b"]):
+                target = f"{base}/{fname}"
+                if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+                    out.append((fname, False, None))
+                    continue
+                data = (text + "\n").encode("utf-8")
+                tmp = f"{base}/.{fname}.{uuid.uuid4().hex}.tmp"
+                with filesystem.open_output_stream(tmp) as stream:
+                    stream.write(data)
+                filesystem.move(tmp, target)
+                out.append((fname, True, len(data)))
+            yield pd.DataFrame(out, columns=["file_name", "written", "n_bytes"])
+
+    pairs = chunks.select(F.col(name).alias("n"), F.col(body).alias("b"))
+    return materialize(pairs.mapInPandas(write, WRITE_REPORT_SCHEMA))
 
 
 def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Chunk files written by `write_chunk_files`: file_name plus file columns."""
+    """Files of a chunk folder: file_name plus the binaryFile columns."""
     files = read_folder(spark, folder)
     return files.select(file_name_of("path").alias("file_name"), "path", "modificationTime", "length", "content")
 
@@ -73,14 +103,16 @@ def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
 def write_if_absent(chunks: DataFrame, present: DataFrame, folder: str, name: str = "file_name", body: str = "body") -> DataFrame:
     """Write only chunks whose file name no present file has.
 
-    `present` is a listing of the folder (path column), e.g. `read_folder`.
-    Returns the chunks with a `written` flag. Present files keep their bytes,
-    whatever they hold.
+    `present` is a listing of the folder (a path column), e.g. `read_folder`.
+    Returns the chunks, materialised, with a `written` flag. Present files
+    keep their bytes, whatever they hold.
     """
     names = present.select(file_name_of("path").alias("_present")).distinct()
-    flagged = chunks.join(names, chunks[name] == names["_present"], "left").withColumn(
-        "written", F.col("_present").isNull()
-    ).drop("_present")
-    flagged = flagged.checkpoint()  # decide once; the write and the report agree
+    flagged = (
+        chunks.join(names, chunks[name] == names["_present"], "left")
+        .withColumn("written", F.col("_present").isNull())
+        .drop("_present")
+    )
+    flagged = materialize(flagged)
     write_chunk_files(flagged.where("written"), folder, name, body)
     return flagged

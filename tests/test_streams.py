@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from kvflow.plans import streams
-from kvflow.session import new_work_dir
+from kvflow.session import materialize, new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.topics import TopicLog
 from kvflow.streaming.sampler import read_chunk_report
@@ -27,7 +27,7 @@ def land_in_parts(spark, odd_dir, topic, log, parts):
     df = tables.load(spark, odd_dir, tables.TOPIC_RECORDS).where(F.col("topic") == topic)
     w = Window.partitionBy("partition")
     seg = F.floor(F.lit(parts) * (F.col("offset") - F.min("offset").over(w)) / (F.max("offset").over(w) - F.min("offset").over(w) + 1))
-    seg_df = df.withColumn("_seg", seg.cast("int")).checkpoint()
+    seg_df = materialize(df.withColumn("_seg", seg.cast("int")))
     for s in range(parts):
         yield lambda s=s: log.write(seg_df.where(F.col("_seg") == s).drop("_seg").repartition("partition"), f"part-{s}")
 
