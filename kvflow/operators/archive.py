@@ -25,7 +25,7 @@ def merge_new_identities(
     nothing. The new rows are checkpointed before the append, so a retried
     task cannot re-read the folder after it has grown. Returns the rows added.
     """
-    incoming = distinct_records(records, identity)
+    incoming = distinct_records(records, identity=identity)
     present = read_if_present(spark, folder)
     if present is not None:
         incoming = incoming.join(present.select(*identity), list(identity), "left_anti")

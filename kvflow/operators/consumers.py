@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kvflow.functions import decode_utf8
 from kvflow.operators.records import IDENTITY
+from kvflow.operators.util import with_keys_present
 
 POSITION = ["group_id", "topic", "partition"]
 
@@ -42,8 +43,8 @@ def consumer_lag(commits: DataFrame, rows: DataFrame) -> DataFrame:
     Records are joined to the (small) table of latest commits and counted with
     partial aggregation, so a hot partition is summed across many tasks.
     """
-    latest = latest_commits(commits)
-    offsets = rows.select("topic", "partition", "offset").distinct()
+    latest = with_keys_present(latest_commits(commits), POSITION)
+    offsets = with_keys_present(rows, ["topic", "partition"]).select("topic", "partition", "offset").distinct()
     ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     behind = (
         offsets.join(latest, ["topic", "partition"])
@@ -94,7 +95,7 @@ def resume_from_commits(commits: DataFrame, rows: DataFrame, group_id: str, topi
     points = latest_commits(commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic))).select(
         "partition", F.col("committed").alias("resume_offset")
     )
-    recs = rows.where(F.col("topic") == topic).dropDuplicates(list(IDENTITY))
+    recs = rows.where(F.col("topic") == topic).select(*IDENTITY, "key", "value").distinct()
     joined = recs.join(points, "partition", "left")
     keep = F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
     return joined.where(keep).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kvflow.functions import decode_utf8, split_lines
 from kvflow.operators.numbering import DEFAULT_BLOCK
 from kvflow.operators.ordered import previous_within
+from kvflow.operators.util import with_keys_present
 from kvflow.sources.files import file_name_of
 
 BOM_HEX = "EFBBBF"  # UTF-8 byte-order mark
@@ -44,8 +45,11 @@ def landing_file_profile(files: DataFrame) -> DataFrame:
         (F.hex(F.substring("content", 1, 3)) == F.lit(BOM_HEX)).alias("has_bom"),
         F.is_valid_utf8(F.col("content").cast("string")).alias("utf8_ok"),
         F.md5("content").alias("content_md5"),
-    ).repartition("path")
-    copies = stats.groupBy("content_md5").agg(F.count(F.lit(1)).alias("n_same_content"))
+    )
+    stats = with_keys_present(stats, ["content_md5"]).repartition("path")
+    # Counting whole rows keeps every column here, so this branch reads the
+    # same exchange as the per-file rows.
+    copies = stats.groupBy("content_md5").agg(F.count(F.struct(*stats.columns)).alias("n_same_content"))
     return stats.join(copies, "content_md5").select(
         "path", "n_lines", "n_empty_lines", "line_end", "has_bom", "utf8_ok", "content_md5", "n_same_content"
     )

@@ -19,9 +19,12 @@ SHARD = ["topic", "partition"]
 
 
 def records_with_copies(rows: DataFrame, cols=()) -> DataFrame:
-    """One row per record identity with `n_copies`, the rows that landed it."""
-    extra = [F.any_value(c).alias(c) for c in cols]
-    return rows.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("n_copies"), *extra)
+    """One row per record identity with `n_copies`, the rows that landed it.
+
+    Copies are identical rows, so grouping by identity and `cols` together
+    keeps one row per record and stays a hash aggregation.
+    """
+    return rows.groupBy(*IDENTITY, *cols).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def invalid_utf8_report(rows: DataFrame) -> DataFrame:
@@ -129,7 +132,7 @@ FROM m WHERE "timestamp" < prior
 
 def late_records(rows: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Create-time records older than the newest timestamp at lower offsets."""
-    recs = rows.where(F.col("timestampType") == 0).select(*IDENTITY, "timestamp").dropDuplicates(list(IDENTITY))
+    recs = rows.where(F.col("timestampType") == 0).select(*IDENTITY, "timestamp").distinct()
     prior = prior_max_within(recs, SHARD, "offset", "timestamp", "_prior", block_size=block_size)
     lateness = F.unix_micros("_prior") - F.unix_micros("timestamp")
     return prior.where(F.col("timestamp") < F.col("_prior")).select(*IDENTITY, "timestamp", lateness.alias("lateness_us"))
@@ -144,7 +147,7 @@ FROM r GROUP BY topic, key HAVING count(DISTINCT "partition") > 1
 
 def key_partition_consistency(rows: DataFrame) -> DataFrame:
     """Non-null keys whose records lie in more than one partition of a topic."""
-    recs = rows.where(F.col("key").isNotNull()).select(*IDENTITY, "key").dropDuplicates(list(IDENTITY))
+    recs = rows.where(F.col("key").isNotNull()).select(*IDENTITY, "key").distinct()
     per_partition = recs.groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_partition.groupBy("topic", "key")

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kvflow.operators.util import with_keys_present
+
 DEFAULT_BLOCK = 1 << 20  # order values per block; bounds a window partition
 
 _BLK = "_blk"
@@ -63,17 +65,22 @@ def number_within(
 ) -> DataFrame:
     """Add `seq_col`: the 0-based position of each row in its shard by `order_col`.
 
-    `order_col` must be an integer column. With `dedupe=True`, rows sharing
-    (shard, order value) are first reduced to one, inside the same shuffle; else
-    the pairs must already be unique. With `total_col`, the shard's row count is
+    `order_col` must be an integer column. With `dedupe=True`, identical rows
+    are first reduced to one, inside the same shuffle (pass only the columns
+    needed, as every column is compared); else (shard, order value) pairs must
+    already be unique. With `total_col`, the shard's row count is
     added too.
     """
     shard_cols = list(shard_cols)
-    keyed = _blocked(df, shard_cols, order_col, block_size).repartition(*shard_cols, _BLK)
+    keyed = with_keys_present(_blocked(df, shard_cols, order_col, block_size), [*shard_cols, _BLK])
+    keyed = keyed.repartition(*shard_cols, _BLK)
     if dedupe:
-        # Clustered by (shard, block), so this needs no second exchange.
-        keyed = keyed.dropDuplicates([*shard_cols, _BLK, order_col])
-    counts = keyed.groupBy(*shard_cols, _BLK).agg(F.count(F.lit(1)).alias("n"))
+        # Rows sharing (shard, order) are identical copies; clustered by
+        # (shard, block), this distinct needs no second exchange.
+        keyed = keyed.distinct()
+    # Counting whole rows (never null) keeps every column in this branch, so
+    # it reads the same exchange as the rows instead of recomputing the input.
+    counts = keyed.groupBy(*shard_cols, _BLK).agg(F.count(F.struct(*keyed.columns)).alias("n"))
     bases = _with_bases(counts, shard_cols).drop("n")
     local = F.row_number().over(Window.partitionBy(*shard_cols, _BLK).orderBy(order_col)) - 1
     out = keyed.join(bases, on=[*shard_cols, _BLK]).withColumn(seq_col, (F.col("base") + local).cast("long"))

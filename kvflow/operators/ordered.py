@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvflow.operators.numbering import DEFAULT_BLOCK
+from kvflow.operators.util import with_keys_present
 
 _BLK = "_blk"
 
 
 def _keyed(df: DataFrame, shard_cols, order_col: str, block_size: int) -> DataFrame:
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
-    return df.withColumn(_BLK, blk).repartition(*shard_cols, _BLK)
+    return with_keys_present(df.withColumn(_BLK, blk), [*shard_cols, _BLK]).repartition(*shard_cols, _BLK)
 
 
 def previous_within(
@@ -43,11 +44,13 @@ def previous_within(
     keyed = _keyed(df, shard_cols, order_col, block_size)
     local = Window.partitionBy(*shard_cols, _BLK).orderBy(order_col)
     prev_local = F.lag(F.struct(*[F.col(c).alias(c) for c in carried])).over(local)
-    lasts = keyed.groupBy(*shard_cols, _BLK).agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(order_col)).alias("_last")
-    )
+    # The block's whole last row: both branches then read the same columns
+    # and share one scan and one exchange.
+    whole = F.struct(*[F.col(c).alias(c) for c in keyed.columns])
+    lasts = keyed.groupBy(*shard_cols, _BLK).agg(F.max_by(whole, F.col(order_col)).alias("_last"))
     before = Window.partitionBy(*shard_cols).orderBy(_BLK)
-    bridges = lasts.select(*shard_cols, _BLK, F.lag("_last").over(before).alias("_bridge"))
+    last_carried = F.struct(*[F.col("_last").getField(c).alias(c) for c in carried])
+    bridges = lasts.select(*shard_cols, _BLK, F.lag(last_carried).over(before).alias("_bridge"))
     joined = keyed.withColumn("_prev", prev_local).join(bridges, on=[*shard_cols, _BLK])
     prev = F.coalesce(F.col("_prev"), F.col("_bridge"))
     return joined.select(
@@ -69,7 +72,8 @@ def prior_max_within(
     shard_cols = list(shard_cols)
     keyed = _keyed(df, shard_cols, order_col, block_size)
     earlier = Window.partitionBy(*shard_cols, _BLK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    block_max = keyed.groupBy(*shard_cols, _BLK).agg(F.max(value_col).alias("_bmax"))
+    whole = F.struct(*[F.col(c).alias(c) for c in keyed.columns])
+    block_max = keyed.groupBy(*shard_cols, _BLK).agg(F.max_by(whole, F.col(value_col)).getField(value_col).alias("_bmax"))
     before = Window.partitionBy(*shard_cols).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     bridges = block_max.select(*shard_cols, _BLK, F.max("_bmax").over(before).alias("_bridge"))
     joined = keyed.withColumn("_local", F.max(value_col).over(earlier)).join(bridges, on=[*shard_cols, _BLK])

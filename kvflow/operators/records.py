@@ -20,9 +20,15 @@ from kvflow.functions.util import as_col
 IDENTITY = ("topic", "partition", "offset")
 
 
-def distinct_records(df: DataFrame, identity=IDENTITY) -> DataFrame:
-    """One row per record identity; landed copies are dropped."""
-    return df.dropDuplicates(list(identity))
+def distinct_records(df: DataFrame, cols=None, identity=IDENTITY) -> DataFrame:
+    """One row per record identity, with the identity and `cols` (default all).
+
+    Landed copies of a record are identical rows, so a plain `distinct` over
+    the needed columns drops them; it hashes (binary columns included) and
+    shuffles only those columns.
+    """
+    keep = list(dict.fromkeys([*identity, *(df.columns if cols is None else cols)]))
+    return df.select(*keep).distinct()
 
 
 def decode_kv(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
@@ -32,7 +38,7 @@ def decode_kv(df: DataFrame, key: str = "key", value: str = "value") -> DataFram
 
 def decode_records(df: DataFrame) -> DataFrame:
     """One row per record with decoded text and well-formedness flags."""
-    recs = distinct_records(df)
+    recs = distinct_records(df, ["key", "value"])
     return recs.select(
         "topic",
         "partition",
@@ -56,7 +62,7 @@ def encode_kv(df: DataFrame, key: str = "key", value: str = "value") -> DataFram
 
 def encode_records(df: DataFrame) -> DataFrame:
     """Decode then re-encode each record: ill-formed bytes become EF BF BD."""
-    recs = distinct_records(df)
+    recs = distinct_records(df, ["key", "value"])
     return encode_kv(decode_kv(recs)).select("topic", "partition", "offset", "key", "value")
 
 

@@ -67,7 +67,7 @@ def sample_sizes_by_percentage(
     records: DataFrame, percentages=SAMPLE_PERCENTAGES, group_cols=("topic",), identity=IDENTITY, seed=DEFAULT_SEED
 ) -> DataFrame:
     """Records kept per group at each percentage, in one pass over the data."""
-    recs = distinct_records(records.select(*dict.fromkeys([*group_cols, *identity])), identity)
+    recs = distinct_records(records, list(group_cols), identity)
     b = bucket_of(identity, seed)
     aggs = [F.count_if(b < F.lit(p)).alias(f"p{p}") for p in percentages]
     wide = recs.groupBy(*group_cols).agg(*aggs)
@@ -85,7 +85,7 @@ def sample_estimated_totals(
     The estimate is the Horvitz-Thompson total: sampled records divided by the
     inclusion probability.
     """
-    recs = distinct_records(records.select(*dict.fromkeys([*group_cols, *identity])), identity)
+    recs = distinct_records(records, list(group_cols), identity)
     n = F.count_if(in_sample(percentage, identity, seed)).alias("n_sampled")
     return recs.groupBy(*group_cols).agg(n).withColumn(
         "est_records", F.col("n_sampled").cast("double") * F.lit(100.0 / percentage)

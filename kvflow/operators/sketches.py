@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kvflow.functions import decode_utf8, is_strict_long, parse_long
 from kvflow.operators.records import IDENTITY
+from kvflow.operators.util import with_keys_present
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -35,7 +36,8 @@ def approx_value_quantiles(values: DataFrame, group_cols=("partition",), quantil
     the snapping join is against a small table.
     """
     group_cols = list(group_cols)
-    nums = values.where(is_strict_long("value")).select(*group_cols, parse_long("value").alias("_n"))
+    valid = values.where(is_strict_long("value")).select(*group_cols, parse_long("value").alias("_n"))
+    nums = with_keys_present(valid, [*group_cols, "_n"])
     qs = F.array(*[F.lit(q) for q in quantiles])
     est = nums.groupBy(*group_cols).agg(F.percentile_approx(F.col("_n").cast("double"), qs, accuracy).alias("_v"))
     estimates = est.select(*group_cols, F.posexplode("_v").alias("_i", "_est")).select(
@@ -52,7 +54,7 @@ def heavy_hitter_keys(rows: DataFrame, k: int = 10) -> DataFrame:
     top-k before the shuffle by topic, so each topic's final ranking sees at
     most k candidates per task.
     """
-    recs = rows.select(*IDENTITY, "key").dropDuplicates(list(IDENTITY))
+    recs = rows.select(*IDENTITY, "key").distinct()
     totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("_topic_records"))
     per_key = recs.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_records"))
     w = Window.partitionBy("topic").orderBy(F.desc("n_records"), F.asc("key"))

@@ -76,7 +76,7 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per demo-num partition: approximate median, p90 and p99 of valid values."""
-    recs = distinct_records(_records(spark, tables_dir).where(F.col("topic") == DEMO_NUM))
+    recs = distinct_records(_records(spark, tables_dir).where(F.col("topic") == DEMO_NUM), ["value"])
     values = recs.select("partition", decode_utf8("value").alias("value"))
     return sketches.approx_value_quantiles(values)
 

@@ -29,6 +29,7 @@ from kvflow.sources.topics import TopicLog
 from kvflow.streaming.jobs import doubled_value
 
 log = logging.getLogger(__name__)
+KV = ["key", "value"]
 
 
 def _records(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
@@ -53,20 +54,20 @@ def encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_line_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record as its sample-file line `key,value`."""
-    recs = rec.distinct_records(_records(spark, tables_dir))
+    recs = rec.distinct_records(_records(spark, tables_dir), KV)
     return recs.select("topic", "partition", "offset", format_line(decode_utf8("key"), decode_utf8("value")).alias("line"))
 
 
 def map_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record with its value doubled (null when not an integer)."""
-    recs = rec.distinct_records(_records(spark, tables_dir))
+    recs = rec.distinct_records(_records(spark, tables_dir), KV)
     decoded = rec.decode_kv(recs)
     return rec.map_values(decoded, doubled_value).select("topic", "partition", "offset", "key", "value")
 
 
 def process_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """demo-kv triples split into one record per field."""
-    recs = rec.decode_kv(rec.distinct_records(_records(spark, tables_dir, DEMO_KV)))
+    recs = rec.decode_kv(rec.distinct_records(_records(spark, tables_dir, DEMO_KV), KV))
     pieces = rec.process_records(recs.select("partition", "offset", "key", "value"), rec.triple_fields)
     return pieces.select("partition", "offset", "piece_no", "key", "value")
 
@@ -89,7 +90,7 @@ def record_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _demo_num(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = rec.distinct_records(_records(spark, tables_dir, DEMO_NUM))
+    recs = rec.distinct_records(_records(spark, tables_dir, DEMO_NUM), KV)
     return recs.select("partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("raw"))
 
 
@@ -121,7 +122,7 @@ def format_triple_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route demo-num records: valid ones on to the doubler, the rest to a
     quarantine with a reason; both written in one pass. Returns the quarantine."""
-    recs = rec.distinct_records(_records(spark, tables_dir, DEMO_NUM))
+    recs = rec.distinct_records(_records(spark, tables_dir, DEMO_NUM), KV)
     routed = validation.quarantine_bad_numbers(recs).withColumn(
         "route", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
@@ -133,7 +134,7 @@ def quarantine_bad_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """demo-kv values checked against the (a,b,c) format and ranges; invalid
     records are also written to a quarantine table."""
-    recs = rec.distinct_records(_records(spark, tables_dir, DEMO_KV))
+    recs = rec.distinct_records(_records(spark, tables_dir, DEMO_KV), ["value"])
     checked = materialize(validation.validate_triples(recs))
     checked.where(~F.col("valid")).write.mode("append").parquet(new_work_dir(spark, "triples_quarantine"))
     return checked
@@ -142,7 +143,7 @@ def validate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_topic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record as `key<TAB>value`, written as UTF-8 text, one folder per
     topic, lines in (partition, offset) order."""
-    recs = rec.distinct_records(_records(spark, tables_dir))
+    recs = rec.distinct_records(_records(spark, tables_dir), KV)
     lines = materialize(
         recs.select(
             "topic", "partition", "offset", format_line(decode_utf8("key"), decode_utf8("value"), sep="\t").alias("line")

@@ -18,6 +18,8 @@ from kvflow.sources.files import file_lines, read_chunk_files, read_folder, writ
 from kvflow.streaming.jobs import doubled_value
 
 SALTS = 4  # sub-shards per partition in the salted sampler
+RECORD = ["topic", "partition", "offset"]
+KV = ["key", "value"]
 
 
 def _records(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
@@ -42,14 +44,14 @@ def _write_and_report(chunks: DataFrame, folder: str) -> DataFrame:
 
 def random_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record's repeatable bucket in 0..99."""
-    recs = distinct_records(_records(spark, tables_dir).select("topic", "partition", "offset"))
+    recs = distinct_records(_records(spark, tables_dir), [])
     return sampling.with_bucket(recs)
 
 
 def bernoulli_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repeatable 10 percent sample of all records, decoded."""
     kept = sampling.bernoulli_sample(_records(spark, tables_dir), SAMPLE_PERCENTAGE)
-    return distinct_records(kept).select(
+    return distinct_records(kept, KV).select(
         "topic", "partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
     )
 
@@ -57,7 +59,7 @@ def bernoulli_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_tap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """demo-kv records flagged with the 10 percent sample, written to two
     folders (sampled=true / sampled=false) in one pass and read back."""
-    recs = distinct_records(_records(spark, tables_dir, DEMO_KV))
+    recs = distinct_records(_records(spark, tables_dir, DEMO_KV), KV)
     tapped = sampling.sample_tap(recs, SAMPLE_PERCENTAGE).select(
         "partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "sampled"
     )
@@ -109,7 +111,7 @@ def chunk_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chunk_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text body of every sampled chunk, partial last chunks included."""
-    kept = sampling.bernoulli_sample(_records(spark, tables_dir), SAMPLE_PERCENTAGE)
+    kept = sampling.bernoulli_sample(_records(spark, tables_dir).select(*RECORD, *KV), SAMPLE_PERCENTAGE)
     numbered = _with_line(ch.count_chunks(kept))
     return ch.chunk_bodies(numbered).select("topic", "partition", "chunk_no", "body")
 
@@ -137,7 +139,7 @@ def salted_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repeatable 10 percent sample of demo-kv as 100-record chunks, partial
     last chunks included, with file names and body digests."""
-    kept = sampling.bernoulli_sample(_records(spark, tables_dir, DEMO_KV), SAMPLE_PERCENTAGE)
+    kept = sampling.bernoulli_sample(_records(spark, tables_dir, DEMO_KV).select(*RECORD, *KV), SAMPLE_PERCENTAGE)
     bodies = ch.chunk_bodies(_with_line(ch.count_chunks(kept)))
     return _file_names(bodies).select(
         "partition", "chunk_no", "n_records", "first_offset", "last_offset", "file_name", "body_md5"
@@ -190,7 +192,7 @@ def sample_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _full_chunks(spark: SparkSession, tables_dir: str, topic: str, percentage: float = REFERENCE_PERCENTAGE) -> DataFrame:
-    kept = sampling.bernoulli_sample(_records(spark, tables_dir, topic), percentage)
+    kept = sampling.bernoulli_sample(_records(spark, tables_dir, topic).select(*RECORD, *KV), percentage)
     numbered = _with_line(ch.count_chunks(kept).where("full"))
     return _file_names(ch.chunk_bodies(numbered))
 
@@ -236,7 +238,7 @@ def sample_unseeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """demo-kv sampled with a fresh random draw per record, as the reference
     sampler does, into full 100-record files. The draw is materialised once
     (checkpoint) so retries and the write see the same sample."""
-    recs = distinct_records(_records(spark, tables_dir, DEMO_KV))
+    recs = distinct_records(_records(spark, tables_dir, DEMO_KV), KV)
     kept = materialize(sampling.unseeded_sample(recs, SAMPLE_PERCENTAGE))
     numbered = _with_line(ch.count_chunks(kept, dedupe=False).where("full"))
     chunks = _file_names(ch.chunk_bodies(numbered))
