@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kvflow.functions import decode_utf8, split_lines
 from kvflow.operators.numbering import DEFAULT_BLOCK
 from kvflow.operators.ordered import previous_within
-from kvflow.operators.util import with_keys_present
+from kvflow.session import materialize
 from kvflow.sources.files import file_name_of
 
 BOM_HEX = "EFBBBF"  # UTF-8 byte-order mark
@@ -23,8 +23,9 @@ def landing_file_profile(files: DataFrame) -> DataFrame:
     """Per file: lines, empty lines, line-end style, BOM, UTF-8 validity, copies.
 
     Line ends are LF, CRLF or a lone CR. `n_same_content` counts files with
-    identical bytes (by MD5). Content is read once: per-file rows are shuffled
-    by path, and the copy counts are a partial aggregate of that same shuffle.
+    identical bytes (by MD5). Content is read once; the per-file rows are
+    joined to copy counts aggregated from them (partial aggregation, so a
+    content with many copies is counted on many tasks).
     """
     text = decode_utf8("content")
     lines = split_lines(text)
@@ -46,10 +47,10 @@ def landing_file_profile(files: DataFrame) -> DataFrame:
         F.is_valid_utf8(F.col("content").cast("string")).alias("utf8_ok"),
         F.md5("content").alias("content_md5"),
     )
-    stats = with_keys_present(stats, ["content_md5"]).repartition("path")
-    # Counting whole rows keeps every column here, so this branch reads the
-    # same exchange as the per-file rows.
-    copies = stats.groupBy("content_md5").agg(F.count(F.struct(*stats.columns)).alias("n_same_content"))
+    # One small row per file: materialised once, so the file contents are
+    # read a single time although the rows are joined with their own counts.
+    stats = materialize(stats)
+    copies = stats.groupBy("content_md5").agg(F.count(F.lit(1)).alias("n_same_content"))
     return stats.join(copies, "content_md5").select(
         "path", "n_lines", "n_empty_lines", "line_end", "has_bom", "utf8_ok", "content_md5", "n_same_content"
     )

@@ -48,7 +48,7 @@ def bernoulli_sample(df: DataFrame, percentage: float = 10, identity=IDENTITY, s
 
 
 def unseeded_sample(df: DataFrame, percentage: float = 10) -> DataFrame:
-    """The reference sampler's own draw: a fresh uniform number per row.
+    """The original sampler's own draw: a fresh uniform number per row.
 
     Not repeatable; a recomputed partition would draw again, so callers that
     act on the result more than once must materialise it first.

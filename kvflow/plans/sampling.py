@@ -11,7 +11,7 @@ from kvflow.operators import chunks as ch
 from kvflow.operators import sampling
 from kvflow.operators.numbering import number_in_order
 from kvflow.operators.records import distinct_records
-from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_NUM, REFERENCE_PERCENTAGE, SAMPLE_PERCENTAGE
+from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_NUM, SHIPPED_PERCENTAGE, SAMPLE_PERCENTAGE
 from kvflow.session import materialize, new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.files import file_lines, read_chunk_files, read_folder, write_chunk_files, write_if_absent
@@ -191,7 +191,7 @@ def sample_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("chunk_no", "n_records", "first_path", "first_line_no", "body_md5")
 
 
-def _full_chunks(spark: SparkSession, tables_dir: str, topic: str, percentage: float = REFERENCE_PERCENTAGE) -> DataFrame:
+def _full_chunks(spark: SparkSession, tables_dir: str, topic: str, percentage: float = SHIPPED_PERCENTAGE) -> DataFrame:
     kept = sampling.bernoulli_sample(_records(spark, tables_dir, topic).select(*RECORD, *KV), percentage)
     numbered = _with_line(ch.count_chunks(kept).where("full"))
     return _file_names(ch.chunk_bodies(numbered))
@@ -235,7 +235,7 @@ def sample_to_files_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_unseeded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """demo-kv sampled with a fresh random draw per record, as the reference
+    """demo-kv sampled with a fresh random draw per record, as the original
     sampler does, into full 100-record files. The draw is materialised once
     (checkpoint) so retries and the write see the same sample."""
     recs = distinct_records(_records(spark, tables_dir, DEMO_KV), KV)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kvflow.functions import decode_utf8
 from kvflow.operators.chunks import DEFAULT_SIZE
-from kvflow.plans.topics import DEMO_KV, DEMO_KV_OUTPUT, DEMO_NUM, DEMO_NUM_DOUBLED, REFERENCE_PERCENTAGE, SAMPLE_PERCENTAGE
+from kvflow.plans.topics import DEMO_KV, DEMO_KV_OUTPUT, DEMO_NUM, DEMO_NUM_DOUBLED, SHIPPED_PERCENTAGE, SAMPLE_PERCENTAGE
 from kvflow.session import new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.topics import TopicLog
@@ -115,7 +115,7 @@ def sample_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sampler at its shipped 100 percent: demo-kv into files of exactly
     100 records per partition, the rest pending in state."""
     folder = new_work_dir(spark, "sample_to_files")
-    run_sampler(record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", REFERENCE_PERCENTAGE)
+    run_sampler(record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", SHIPPED_PERCENTAGE)
     return read_chunk_report(spark, f"{folder}/out").select(
         "partition", "chunk_no", "n_records", "first_offset", "last_offset", "file_name", "body_md5"
     )

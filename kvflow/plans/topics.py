@@ -9,5 +9,5 @@ DEMO_LINES_COPY = "demo-lines-copy"
 SAMPLER_GROUP = "sampler-eval"
 
 SAMPLE_PERCENTAGE = 10  # the evaluation sample
-REFERENCE_PERCENTAGE = 100  # the shipped sampler keeps every record
+SHIPPED_PERCENTAGE = 100  # the shipped sampler keeps every record
 TRACE_STAGE = "hashing"  # stage name of the sampler's per-record trace
