@@ -181,3 +181,34 @@ def records_outside_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(unknown, F.lit("unknown_topic")).otherwise(F.lit("bad_partition")).alias("reason"),
         "n_records",
     )
+
+
+def hourly_volume(rows: DataFrame) -> DataFrame:
+    """Per topic and hour of log time: rows, records, key and value bytes.
+
+    Bytes are summed over records (one per identity), nulls counting zero.
+    Copies of a record are identical rows, so they fall in the same hour.
+    """
+    narrow = rows.select(
+        *IDENTITY,
+        F.date_trunc("hour", "timestamp").alias("hour"),
+        F.coalesce(F.octet_length("key"), F.lit(0)).alias("_kb"),
+        F.coalesce(F.octet_length("value"), F.lit(0)).alias("_vb"),
+    )
+    recs = narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return recs.groupBy("topic", "hour").agg(
+        F.sum("_copies").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum("_kb").cast("long").alias("key_bytes"),
+        F.sum("_vb").cast("long").alias("value_bytes"),
+    )
+
+
+TOPIC_HOURLY_VOLUME_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", date_trunc('hour', "timestamp") AS hour,
+                  coalesce(octet_length(key), 0) AS kb, coalesce(octet_length(value), 0) AS vb, count(*) AS copies
+           FROM topic_records GROUP BY ALL)
+SELECT topic, hour, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_records,
+       CAST(sum(kb) AS BIGINT) AS key_bytes, CAST(sum(vb) AS BIGINT) AS value_bytes
+FROM r GROUP BY topic, hour
+"""

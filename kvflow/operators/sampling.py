@@ -90,3 +90,39 @@ def sample_estimated_totals(
     return recs.groupBy(*group_cols).agg(n).withColumn(
         "est_records", F.col("n_sampled").cast("double") * F.lit(100.0 / percentage)
     )
+
+
+def field_balance(values: DataFrame, fields, sampled: str = "sampled") -> DataFrame:
+    """Per numeric field: mean over all rows against mean over the sample.
+
+    `values` has one row per record, the numeric `fields` and a boolean
+    `sampled`. `z` is the sample mean's distance from the full mean in
+    standard errors of a simple random sample of that size drawn without
+    replacement; |z| beyond about 3 suggests the draw is not uniform.
+    """
+    aggs = []
+    for f in fields:
+        x = F.col(f).cast("double")
+        aggs += [
+            F.count(x).alias(f"{f}__n"),
+            F.avg(x).alias(f"{f}__mean"),
+            F.stddev_pop(x).alias(f"{f}__sd"),
+            F.count(F.when(F.col(sampled), x)).alias(f"{f}__ns"),
+            F.avg(F.when(F.col(sampled), x)).alias(f"{f}__ms"),
+        ]
+    wide = values.agg(*aggs)
+    rows = []
+    for f in fields:
+        n, ns = F.col(f"{f}__n"), F.col(f"{f}__ns")
+        se = F.col(f"{f}__sd") / F.sqrt(ns) * F.sqrt(F.greatest(F.lit(0.0), 1 - ns / n))
+        rows.append(
+            F.struct(
+                F.lit(f).alias("field"),
+                n.alias("n_all"),
+                F.col(f"{f}__mean").alias("mean_all"),
+                ns.alias("n_sampled"),
+                F.col(f"{f}__ms").alias("mean_sampled"),
+                F.when(se > 0, (F.col(f"{f}__ms") - F.col(f"{f}__mean")) / se).alias("z"),
+            )
+        )
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

@@ -81,6 +81,12 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_value_quantiles(values)
 
 
+def topic_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and hour of log time: rows, records and bytes, to size
+    micro-batch limits for the streaming jobs."""
+    return log_health.hourly_volume(_records(spark, tables_dir))
+
+
 def heavy_hitter_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: the ten most frequent keys and their share of records."""
     return sketches.heavy_hitter_keys(_records(spark, tables_dir))

@@ -79,6 +79,18 @@ def sample_estimated_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.sample_estimated_totals(_records(spark, tables_dir), SAMPLE_PERCENTAGE)
 
 
+def sample_field_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per demo-kv triple field: mean over all valid records against the mean
+    over the 10 percent sample, with a z score, to check that drawing by
+    identity hash does not bias the sample."""
+    from kvflow.operators.validation import validate_triples
+
+    recs = distinct_records(_records(spark, tables_dir, DEMO_KV), ["value"])
+    valid = validate_triples(recs).where("valid")
+    drawn = sampling.in_sample(SAMPLE_PERCENTAGE, (F.lit(DEMO_KV), "partition", "offset"))
+    return sampling.field_balance(valid.withColumn("sampled", drawn), ["a", "b", "c"])
+
+
 def shard_leftovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per demo-kv partition: read, sampled, written in full chunks, pending."""
     rows = _records(spark, tables_dir, DEMO_KV)

@@ -386,3 +386,26 @@ def test_synthetic_and_feed(spark, small_dir):
     feed = by_key(rows_of(records.generate_triple_feed(spark, small_dir)), 2)
     kv = rows[rows.topic == "demo-kv"].drop_duplicates(["partition", "offset"])
     assert feed == {(p, o): (None, B.triple(p, o)) for p, o in zip(kv.partition, kv.offset)}
+
+
+def test_sample_field_balance(spark, odd_dir, recs):
+    import statistics
+
+    kv = recs[recs.topic == "demo-kv"]
+    vals = {f: [] for f in "abc"}
+    samp = {f: [] for f in "abc"}
+    for p, o, v in zip(kv.partition, kv.offset, kv.value):
+        ok, a, b, c = B.check_triple(B.dec(v))
+        if ok:
+            for f, x in zip("abc", (a, b, c)):
+                vals[f].append(x)
+                if B.bucket("demo-kv", p, o) < 10:
+                    samp[f].append(x)
+    got = {r[0]: r[1:] for r in rows_of(sampling.sample_field_balance(spark, odd_dir))}
+    for f in "abc":
+        n, mean, ns, ms, z = got[f]
+        assert (n, ns) == (len(vals[f]), len(samp[f]))
+        assert abs(mean - statistics.fmean(vals[f])) < 1e-6 and abs(ms - statistics.fmean(samp[f])) < 1e-6
+        se = statistics.pstdev(vals[f]) / len(samp[f]) ** 0.5 * (1 - len(samp[f]) / len(vals[f])) ** 0.5
+        assert abs(z - (ms - mean) / se) < 1e-6
+        assert abs(z) < 4

@@ -16,6 +16,7 @@ CASES = [
     (log_reports.invalid_utf8_report, log_reports.INVALID_UTF8_REPORT_SQL),
     (log_reports.duplicate_deliveries, log_health.DUPLICATE_DELIVERIES_SQL),
     (log_reports.partition_offset_ranges, log_health.PARTITION_OFFSET_RANGES_SQL),
+    (log_reports.topic_hourly_volume, log_health.TOPIC_HOURLY_VOLUME_SQL),
     (log_reports.offset_gaps, log_health.OFFSET_GAPS_SQL),
     (log_reports.late_records, log_health.LATE_RECORDS_SQL),
     (log_reports.key_partition_consistency, log_health.KEY_PARTITION_CONSISTENCY_SQL),
