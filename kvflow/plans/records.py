@@ -140,22 +140,30 @@ def validate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked
 
 
-def dump_topic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record as `key<TAB>value`, written as UTF-8 text, one folder per
-    topic, lines in (partition, offset) order."""
-    recs = rec.distinct_records(_records(spark, tables_dir), KV)
+def export_topic_text(records: DataFrame, folder: str) -> DataFrame:
+    """Write every record as a `key<TAB>value` line (nulls as 'null', no
+    quoting), UTF-8 text with one sub-folder per topic, each topic's lines in
+    (partition, offset) order across its part files. Returns the lines.
+
+    The global sort range-partitions the records, so a hot partition is split
+    over several part files rather than sent to one task.
+    """
+    recs = rec.distinct_records(records, KV)
     lines = materialize(
         recs.select(
             "topic", "partition", "offset", format_line(decode_utf8("key"), decode_utf8("value"), sep="\t").alias("line")
         )
     )
     ordered = lines.orderBy("topic", "partition", "offset")
-    ordered.select("topic", F.col("line").alias("value")).write.mode("append").partitionBy("topic").text(
-        new_work_dir(spark, "dump_topic_text")
-    )
+    ordered.select("topic", F.col("line").alias("value")).write.mode("append").partitionBy("topic").text(folder)
     return lines
 
 
+def dump_topic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of every topic exported as `key<TAB>value` text lines."""
+    return export_topic_text(_records(spark, tables_dir), new_work_dir(spark, "dump_topic_text"))
+
+
 def synthetic_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One seeded (a,b,c) triple per id, as many as topic_records has rows."""
     n = _records(spark, tables_dir).count()
