@@ -28,18 +28,25 @@ def records_with_copies(rows: DataFrame, cols=()) -> DataFrame:
 
 
 def invalid_utf8_report(rows: DataFrame) -> DataFrame:
-    """Per topic: records, ill-formed UTF-8 keys and values, null keys and values."""
-    recs = records_with_copies(rows, ["key", "value"])
-
-    def bad(c):
-        return F.col(c).isNotNull() & ~utf8_ok(c)
+    """Per topic: records, ill-formed UTF-8 keys and values, null keys and values.
 
+    The checks run on each landed row before anything is shuffled, so only
+    identities and four flags move, never the bytes.
+    """
+    flags = rows.select(
+        *IDENTITY,
+        (F.col("key").isNotNull() & ~utf8_ok("key")).alias("bad_key"),
+        (F.col("value").isNotNull() & ~utf8_ok("value")).alias("bad_value"),
+        F.col("key").isNull().alias("null_key"),
+        F.col("value").isNull().alias("null_value"),
+    )
+    recs = flags.distinct()
     return recs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.count_if(bad("key")).alias("n_bad_keys"),
-        F.count_if(bad("value")).alias("n_bad_values"),
-        F.count_if(F.col("key").isNull()).alias("n_null_keys"),
-        F.count_if(F.col("value").isNull()).alias("n_null_values"),
+        F.count_if("bad_key").alias("n_bad_keys"),
+        F.count_if("bad_value").alias("n_bad_values"),
+        F.count_if("null_key").alias("n_null_keys"),
+        F.count_if("null_value").alias("n_null_values"),
     )
 
 
@@ -63,9 +70,14 @@ def duplicate_deliveries(rows: DataFrame, block_size: int = DEFAULT_BLOCK) -> Da
 
     A re-send is a record whose previous record in its partition (the next
     smaller offset, gaps allowed) has byte-equal key and value, null equal to
-    null and unequal to empty.
+    null and unequal to empty. Keys and values are compared by SHA-256 digest
+    (null for null), computed before the shuffle, so 32 bytes per side move
+    instead of the payload.
     """
-    recs = records_with_copies(rows, ["key", "value"])
+    digests = rows.select(
+        *IDENTITY, F.sha2(F.col("key"), 256).alias("key"), F.sha2(F.col("value"), 256).alias("value")
+    )
+    recs = records_with_copies(digests, ["key", "value"])
     prev = previous_within(recs, SHARD, "offset", ["key", "value"], block_size=block_size)
     resent = (
         F.col("prev_offset").isNotNull()

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
-from kvflow.plans import streams
+from kvflow.plans import sampling, streams
 from kvflow.session import materialize, new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.topics import TopicLog
@@ -123,3 +123,16 @@ def test_tail_from_latest(spark, odd_dir):
     first = log.read(spark, "demo-kv").count()
     assert spark.table("tail_test").count() > 0
     assert spark.table("tail_test").count() < first
+
+
+def test_salted_stream_matches_salted_batch(spark, odd_dir, rows):
+    from kvflow.streaming.runner import run_available
+    from kvflow.streaming.sampler import chunk_files_writer, sample_chunks_stream
+
+    folder = new_work_dir(spark, "test_salted_stream")
+    stream = streams.record_stream(spark, odd_dir).where(F.col("topic") == "demo-num")
+    run_available(chunk_files_writer(sample_chunks_stream(stream, 100, salts=4), f"{folder}/out", f"{folder}/ck"))
+    got = {r[:3]: r[3:] for r in rows_of(read_chunk_report(spark, f"{folder}/out", ("partition", "salt")).select(
+        "partition", "salt", "chunk_no", "first_offset", "last_offset", "file_name"))}
+    expected = {r[:3]: (r[4], r[5], r[6]) for r in rows_of(sampling.salted_chunks(spark, odd_dir))}
+    assert got == expected
