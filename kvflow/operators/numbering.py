@@ -6,8 +6,9 @@ shard alone would send a whole shard to one task, and one partition may hold a
 third of a topic. Instead, rows are cut into blocks of `block_size`
 consecutive order values. Each block is numbered locally by a window over
 (shard, block); a small per-block count table, prefix-summed per shard, gives
-each block's starting position. Only the record rows are shuffled, once, by
-(shard, block); the count table has one row per block.
+each block's starting position. The record rows are shuffled once, by
+(shard, block); the count table has one row per block and is built from a
+narrow read of the shard and order columns.
 """
 
 from __future__ import annotations
@@ -78,9 +79,9 @@ def number_within(
         # Rows sharing (shard, order) are identical copies; clustered by
         # (shard, block), this distinct needs no second exchange.
         keyed = keyed.distinct()
-    # Counting whole rows (never null) keeps every column in this branch, so
-    # it reads the same exchange as the rows instead of recomputing the input.
-    counts = keyed.groupBy(*shard_cols, _BLK).agg(F.count(F.struct(*keyed.columns)).alias("n"))
+    # This branch needs only the shard and order columns, so its scan is
+    # narrow and its counts are combined before they are shuffled.
+    counts = keyed.groupBy(*shard_cols, _BLK).agg(F.count(F.lit(1)).alias("n"))
     bases = _with_bases(counts, shard_cols).drop("n")
     local = F.row_number().over(Window.partitionBy(*shard_cols, _BLK).orderBy(order_col)) - 1
     out = keyed.join(bases, on=[*shard_cols, _BLK]).withColumn(seq_col, (F.col("base") + local).cast("long"))
