@@ -120,12 +120,14 @@ def format_triple_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route demo-num records: valid ones on to the doubler, the rest to a
-    quarantine with a reason; both written in one pass. Returns the quarantine."""
+    """Route demo-num records in one pass: valid ones, doubled as the map job
+    does, to `route=valid`; the rest to `route=quarantine` with a reason.
+    Returns the quarantine."""
     recs = rec.distinct_records(_records(spark, tables_dir, DEMO_NUM), KV)
-    routed = validation.quarantine_bad_numbers(recs).withColumn(
+    checked = validation.quarantine_bad_numbers(recs)
+    routed = checked.withColumn(
         "route", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    )
+    ).withColumn("doubled", F.when(F.col("reason").isNull(), doubled_value(F.col("value"))))
     folder = new_work_dir(spark, "quarantine_bad_numbers")
     routed.write.mode("append").partitionBy("route").parquet(folder)
     return spark.read.parquet(f"{folder}/route=quarantine").select("partition", "offset", "key", "value", "reason")

@@ -14,7 +14,7 @@ from kvflow.operators.chunks import DEFAULT_SIZE
 from kvflow.plans.topics import DEMO_KV, DEMO_KV_OUTPUT, DEMO_NUM, DEMO_NUM_DOUBLED, SHIPPED_PERCENTAGE, SAMPLE_PERCENTAGE
 from kvflow.session import new_work_dir
 from kvflow.sources import tables
-from kvflow.sources.topics import TopicLog
+from kvflow.sources.topics import RECORD_SCHEMA, TopicLog
 from kvflow.streaming import jobs
 from kvflow.streaming.chunker import chunk_stream
 from kvflow.streaming.runner import run_available
@@ -22,8 +22,9 @@ from kvflow.streaming.sampler import chunk_files_writer, read_chunk_report, samp
 
 
 def record_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """`topic_records` as a stream with the message-log schema."""
-    return tables.stream(spark, tables_dir, tables.TOPIC_RECORDS, max_files_per_trigger)
+    """`topic_records` as a stream with the message-log schema, from the
+    earliest record landed."""
+    return tables.stream(spark, tables_dir, tables.TOPIC_RECORDS, max_files_per_trigger, schema=RECORD_SCHEMA)
 
 
 def read_back_text(log: TopicLog, spark: SparkSession, topic: str) -> DataFrame:
