@@ -51,6 +51,22 @@ def file_lines(files: DataFrame, path: str = "path", content: str = "content") -
     ).select("path", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of text files dropped into `folder` as null-key
+    records (path, key, value), ready for a topic sink.
+
+    Lines end at LF, CRLF or a lone CR. Files are picked up once each, as they
+    appear; the checkpoint remembers which were read.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(folder)
+    return lines.select(
+        F.col("_metadata.file_path").alias("path"), F.lit(None).cast("string").alias("key"), F.col("value")
+    )
+
+
 def write_chunk_files(chunks: DataFrame, folder: str, name: str = "file_name", body: str = "body") -> DataFrame:
     """Write each row's `body`, plus a final line feed, as one UTF-8 file
     `<folder>/<name>`; names already present are left as they are.

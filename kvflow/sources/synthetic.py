@@ -28,3 +28,17 @@ def triple_feed(identities: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
         F.lit(None).cast("string").alias("key"),
         seeded_triple(F.col("partition"), F.col("offset"), seed=seed).alias("value"),
     )
+
+
+def synthetic_triple_stream(spark: SparkSession, rows_per_batch: int, seed=DEFAULT_SEED, num_partitions: int | None = None) -> DataFrame:
+    """An unbounded, repeatable demo feed: null-key records whose value is
+    the seeded triple of a running id, `rows_per_batch` per micro-batch.
+
+    Built on the `rate-micro-batch` source, so ids (and therefore values) do
+    not depend on timing and a restart continues the same sequence.
+    """
+    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch))
+    if num_partitions:
+        reader = reader.option("numPartitions", str(num_partitions))
+    ids = reader.load().select(F.col("value").alias("id"))
+    return ids.select("id", F.lit(None).cast("string").alias("key"), seeded_triple(F.col("id"), seed=seed).alias("value"))

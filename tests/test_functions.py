@@ -89,3 +89,18 @@ def test_hash_draws(spark):
     assert [r.b for r in got] == [B.bucket("demo-kv", 0, 5), B.bucket("té", 3, 10**12)]
     ids = spark.range(3).select(seeded_triple(F.col("id")).alias("v")).collect()
     assert [r.v for r in ids] == ["(917,2525,2)", "(88,4454,2)", "(486,6381,3)"]
+
+
+def test_process_records_pandas_form(spark):
+    import pandas as pd
+
+    from kvflow.operators.records import process_records
+
+    df = spark.createDataFrame([(1, "x,y"), (2, ""), (3, None)], "id int, value string")
+
+    def explode(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = [(i, p) for i, v in zip(pdf.id, pdf.value) if v is not None for p in v.split(",")]
+        return pd.DataFrame(rows, columns=["id", "value"])
+
+    got = sorted(tuple(r) for r in process_records(df, explode, "id int, value string").collect())
+    assert got == [(1, "x"), (1, "y"), (2, "")]

@@ -136,3 +136,41 @@ def test_salted_stream_matches_salted_batch(spark, odd_dir, rows):
         "partition", "salt", "chunk_no", "first_offset", "last_offset", "file_name"))}
     expected = {r[:3]: (r[4], r[5], r[6]) for r in rows_of(sampling.salted_chunks(spark, odd_dir))}
     assert got == expected
+
+
+def test_synthetic_feed_stream(spark):
+    from kvflow.sources.synthetic import synthetic_triple_stream
+
+    q = (
+        synthetic_triple_stream(spark, 50)
+        .writeStream.format("memory")
+        .queryName("feed_test")
+        .trigger(processingTime="200 milliseconds")
+        .start()
+    )
+    try:
+        deadline = time.time() + 60
+        while spark.table("feed_test").count() < 100 and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        q.stop()
+    got = {r.id: (r.key, r.value) for r in spark.table("feed_test").collect()}
+    assert all(got[i] == (None, B.triple(i)) for i in range(100))
+
+
+def test_text_line_stream(spark):
+    import os
+
+    from kvflow.sources.files import text_line_stream
+
+    folder = new_work_dir(spark, "test_text_stream")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    with open(os.path.join(local, "f1.txt"), "wb") as f:
+        f.write(b"a\n\nb\r\nc")  # made-up file with mixed line ends
+    q = text_line_stream(spark, folder).writeStream.format("memory").queryName("lines_test").start()
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = [(r.key, r.value) for r in spark.table("lines_test").collect()]
+    assert sorted(got, key=repr) == sorted([(None, "a"), (None, ""), (None, "b"), (None, "c")], key=repr)
