@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from kvflow.operators.records import IDENTITY, distinct_records
@@ -16,6 +17,22 @@ def read_if_present(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
+def overlapping(present: DataFrame, incoming: DataFrame, identity=IDENTITY) -> DataFrame:
+    """Identities of `present` that could clash with `incoming`.
+
+    Only rows whose group (identity minus its last column, e.g. topic and
+    partition) appears in `incoming`, with the last column (e.g. offset)
+    inside that group's incoming range, can match. The range table has one row
+    per group, so the archive side of the anti-join is cut to the overlap
+    before anything is shuffled; an append of new offsets shuffles almost
+    nothing from the archive.
+    """
+    group, order = list(identity[:-1]), identity[-1]
+    ranges = incoming.groupBy(*group).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    ids = present.select(*identity).join(ranges, group)
+    return ids.where(F.col(order).between(F.col("_lo"), F.col("_hi"))).select(*identity)
+
+
 def merge_new_identities(
     spark: SparkSession, folder: str, records: DataFrame, identity=IDENTITY, partition_cols=("topic",)
 ) -> int:
@@ -28,7 +45,7 @@ def merge_new_identities(
     incoming = distinct_records(records, identity=identity)
     present = read_if_present(spark, folder)
     if present is not None:
-        incoming = incoming.join(present.select(*identity), list(identity), "left_anti")
+        incoming = incoming.join(overlapping(present, incoming, identity), list(identity), "left_anti")
     new = materialize(incoming)
     added = new.count()
     if added:

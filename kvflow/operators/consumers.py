@@ -95,10 +95,12 @@ def resume_from_commits(commits: DataFrame, rows: DataFrame, group_id: str, topi
     points = latest_commits(commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic))).select(
         "partition", F.col("committed").alias("resume_offset")
     )
-    recs = rows.where(F.col("topic") == topic).select(*IDENTITY, "key", "value").distinct()
-    joined = recs.join(points, "partition", "left")
+    # Filter against the per-partition resume points (a small table) first,
+    # so only records still to be read are deduplicated and shuffled.
+    joined = rows.where(F.col("topic") == topic).join(points, "partition", "left")
     keep = F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
-    return joined.where(keep).select(
+    recs = joined.where(keep).select(*IDENTITY, "key", "value", "resume_offset").distinct()
+    return recs.select(
         "partition",
         "offset",
         decode_utf8("key").alias("key"),
