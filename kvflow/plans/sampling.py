@@ -14,7 +14,7 @@ from kvflow.operators.records import distinct_records
 from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_NUM, SHIPPED_PERCENTAGE, SAMPLE_PERCENTAGE
 from kvflow.session import materialize, new_work_dir
 from kvflow.sources import tables
-from kvflow.sources.files import file_lines, read_chunk_files, read_folder, write_chunk_files, write_if_absent
+from kvflow.sources.files import file_lines, read_chunk_files, write_chunk_files, write_if_absent
 from kvflow.streaming.jobs import doubled_value
 
 SALTS = 4  # sub-shards per partition in the salted sampler

@@ -101,7 +101,7 @@ class TopicLog:
         if starting == "latest":
             # The folder log has no broker-side end offset: files already
             # present when the query is defined are skipped.
-            df = df.where(F.col("_metadata.file_modification_time") > F.lit(_now(spark)))
+            df = df.where(F.col("_metadata.file_modification_time") > F.lit(_now()))
         elif starting != "earliest":
             raise ValueError("the folder log supports starting='earliest' or 'latest'")
         return df.where(F.col("topic").isin(names)).select(*RECORD_COLUMNS)
@@ -170,7 +170,7 @@ class TopicLog:
         return df.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
 
 
-def _now(spark: SparkSession):
+def _now():
     import datetime
 
     return datetime.datetime.now(datetime.timezone.utc)

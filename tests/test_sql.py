@@ -1,6 +1,5 @@
 """Jobs compared with their reference SQL, run by DuckDB on the same tables."""
 
-import math
 import os
 
 import duckdb
