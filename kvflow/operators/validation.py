@@ -10,8 +10,9 @@ from kvflow.functions.numbers import STRICT_LONG_PATTERN
 
 # Any character with the Unicode White_Space property, line ends included.
 WHITESPACE_PATTERN = r"\p{IsWhite_Space}"
-# '(' a ',' b ',' c ')' with unsigned ASCII decimal fields, nothing around it.
-TRIPLE_PATTERN = r"\A\(([0-9]+),([0-9]+),([0-9]+)\)\z"
+# '(' a ',' b ',' c ')' with unsigned ASCII decimal fields, nothing around it;
+# the group captures 'a,b,c'.
+TRIPLE_PATTERN = r"\A\(([0-9]+,[0-9]+,[0-9]+)\)\z"
 TRIPLE_RANGES = {"a": (0, 999), "b": (0, 9999), "c": (1, 10)}  # the demo feed's field ranges
 
 
@@ -51,16 +52,20 @@ def quarantine_bad_numbers(records: DataFrame) -> DataFrame:
 
 def validate_triples(records: DataFrame) -> DataFrame:
     """Parse '(a,b,c)' values; `valid` only when the format and ranges hold."""
-    raw = decode_utf8("value")
-    fields = {name: F.regexp_extract(raw, TRIPLE_PATTERN, i + 1).try_cast("long") for i, name in enumerate("abc")}
+    decoded = records.select("partition", "offset", decode_utf8("value").alias("raw"))
+    # One match per value: the captured 'a,b,c', or '' when the format fails.
+    inner = decoded.withColumn("_inner", F.regexp_extract("raw", TRIPLE_PATTERN, 1))
+    parts = F.split(F.col("_inner"), ",")
+    fields = {name: F.get(parts, i).try_cast("long") for i, name in enumerate("abc")}
     in_range = F.lit(True)
     for name, (lo, hi) in TRIPLE_RANGES.items():
         in_range = in_range & fields[name].between(lo, hi)
-    valid = F.coalesce(raw.rlike(TRIPLE_PATTERN) & in_range, F.lit(False))
-    return records.select(
+    valid = F.coalesce((F.col("_inner") != "") & in_range, F.lit(False))
+    checked = inner.withColumn("valid", valid)
+    return checked.select(
         "partition",
         "offset",
-        valid.alias("valid"),
-        *[F.when(valid, fields[n]).alias(n) for n in "abc"],
-        raw.alias("raw"),
+        "valid",
+        *[F.when(F.col("valid"), fields[n]).alias(n) for n in "abc"],
+        "raw",
     )

@@ -38,7 +38,7 @@ def _file_names(df: DataFrame, run_id: str = ch.DEFAULT_RUN_ID, shard=("topic",
 def _write_and_report(chunks: DataFrame, folder: str) -> DataFrame:
     """Materialise chunks once, write one file each, return them without bodies."""
     fixed = materialize(chunks)
-    write_chunk_files(fixed, folder)
+    write_chunk_files(fixed, folder, report=False)
     return fixed.drop("body")
 
 
@@ -213,7 +213,7 @@ def write_chunk_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each full 100-record chunk of demo-lines as one file; report the
     files as read back from storage."""
     folder = new_work_dir(spark, "write_chunk_files")
-    write_chunk_files(_full_chunks(spark, tables_dir, DEMO_LINES), folder)
+    write_chunk_files(_full_chunks(spark, tables_dir, DEMO_LINES), folder, report=False)
     files = read_chunk_files(spark, folder)
     n_newlines = F.regexp_count(decode_utf8("content"), F.lit("\n")).cast("long")
     return files.select("file_name", F.col("length").alias("n_bytes"), n_newlines.alias("n_newlines"), F.md5("content").alias("md5"))

@@ -67,12 +67,16 @@ def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     )
 
 
-def write_chunk_files(chunks: DataFrame, folder: str, name: str = "file_name", body: str = "body") -> DataFrame:
+def write_chunk_files(
+    chunks: DataFrame, folder: str, name: str = "file_name", body: str = "body", report: bool = True
+) -> DataFrame | None:
     """Write each row's `body`, plus a final line feed, as one UTF-8 file
     `<folder>/<name>`; names already present are left as they are.
 
-    Runs now and returns one row per chunk: file_name, written (false when a
-    file of that name was already there) and n_bytes written.
+    Runs now. With `report`, returns one row per chunk, materialised in the
+    checkpoint folder: file_name, written (false when a file of that name was
+    already there) and n_bytes written. Without it (as inside a stream's
+    micro-batch), the writes run once and nothing is kept.
     """
 
     # Everything the executors run is defined inside, so it ships by value.
@@ -107,7 +111,11 @@ def write_chunk_files(chunks: DataFrame, folder: str, name: str = "file_name", b
             yield pd.DataFrame(out, columns=["file_name", "written", "n_bytes"])
 
     pairs = chunks.select(F.col(name).alias("n"), F.col(body).alias("b"))
-    return materialize(pairs.mapInPandas(write, WRITE_REPORT_SCHEMA))
+    written = pairs.mapInPandas(write, WRITE_REPORT_SCHEMA)
+    if report:
+        return materialize(written)
+    written.write.format("noop").mode("overwrite").save()
+    return None
 
 
 def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,5 +138,5 @@ def write_if_absent(chunks: DataFrame, present: DataFrame, folder: str, name: st
         .drop("_present")
     )
     flagged = materialize(flagged)
-    write_chunk_files(flagged.where("written"), folder, name, body)
+    write_chunk_files(flagged.where("written"), folder, name, body, report=False)
     return flagged
