@@ -107,3 +107,60 @@ def resume_from_commits(commits: DataFrame, rows: DataFrame, group_id: str, topi
         decode_utf8("value").alias("value"),
         "resume_offset",
     )
+
+
+COMMIT_TO_LOG_LATENCY_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", commit_time, "offset" FROM consumer_commits),
+r AS (SELECT DISTINCT topic, "partition", "offset" AS covered_offset, "timestamp" AS covered_timestamp FROM topic_records)
+SELECT c.group_id, c.topic, c."partition", c.commit_time, c."offset", r.covered_offset, r.covered_timestamp,
+       epoch_us(c.commit_time) - epoch_us(r.covered_timestamp) AS latency_us
+FROM c ASOF LEFT JOIN r ON c.topic = r.topic AND c."partition" = r."partition" AND c."offset" > r.covered_offset
+"""
+
+
+def commit_to_log_latency(commits: DataFrame, rows: DataFrame, block_size: int | None = None) -> DataFrame:
+    """Per commit: the last landed record it covers and how long after that
+    record's log time the commit was made.
+
+    A commit of offset c covers the records below c; the one with the largest
+    offset is found with an as-of merge: commits are placed in each partition's
+    record order just before offset c (order key 2c - 1, records 2o) and take
+    the running maximum of (offset, timestamp) over the records before them.
+    The running maximum is block-split, so a hot partition is not one task.
+    Commits covering no landed record get nulls.
+    """
+    from kvflow.operators.numbering import DEFAULT_BLOCK
+    from kvflow.operators.ordered import prior_max_within
+
+    recs = rows.select("topic", "partition", "offset", "timestamp").distinct()
+    points = recs.select(
+        "topic",
+        "partition",
+        (F.col("offset") * 2).alias("_k"),
+        F.struct(F.col("offset").alias("o"), F.col("timestamp").alias("t")).alias("_rec"),
+        F.lit(None).cast("string").alias("group_id"),
+        F.lit(None).cast("timestamp").alias("commit_time"),
+        F.lit(None).cast("long").alias("_c"),
+    )
+    marks = commits.select("group_id", "topic", "partition", "commit_time", "offset").distinct().select(
+        "topic",
+        "partition",
+        (F.col("offset") * 2 - 1).alias("_k"),
+        F.lit(None).cast("struct<o:bigint,t:timestamp>").alias("_rec"),
+        "group_id",
+        "commit_time",
+        F.col("offset").alias("_c"),
+    )
+    merged = points.unionByName(marks)
+    prior = prior_max_within(merged, ["topic", "partition"], "_k", "_rec", "_last", block_size=block_size or DEFAULT_BLOCK * 2)
+    out = prior.where(F.col("_c").isNotNull())
+    return out.select(
+        "group_id",
+        "topic",
+        "partition",
+        "commit_time",
+        F.col("_c").alias("offset"),
+        F.col("_last.o").alias("covered_offset"),
+        F.col("_last.t").alias("covered_timestamp"),
+        (F.unix_micros("commit_time") - F.unix_micros(F.col("_last.t"))).alias("latency_us"),
+    )

@@ -58,6 +58,13 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumers.consumer_lag(commits, _records(spark, tables_dir))
 
 
+def commit_to_log_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commit: the last landed record it covers and the delay from that
+    record's log time to the commit."""
+    commits = tables.load(spark, tables_dir, tables.CONSUMER_COMMITS)
+    return consumers.commit_to_log_latency(commits, _records(spark, tables_dir))
+
+
 def commit_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits that move a group's position backwards."""
     return consumers.commit_rewinds(tables.load(spark, tables_dir, tables.CONSUMER_COMMITS))

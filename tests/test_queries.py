@@ -409,3 +409,28 @@ def test_sample_field_balance(spark, odd_dir, recs):
         se = statistics.pstdev(vals[f]) / len(samp[f]) ** 0.5 * (1 - len(samp[f]) / len(vals[f])) ** 0.5
         assert abs(z - (ms - mean) / se) < 1e-6
         assert abs(z) < 4
+
+
+def test_commit_latency_across_blocks(spark, odd_dir, recs):
+    import bisect
+
+    from kvflow.operators.consumers import commit_to_log_latency
+    from kvflow.sources import tables
+
+    commits = read_pandas(odd_dir, "consumer_commits").drop_duplicates(["group_id", "topic", "partition", "commit_time", "offset"])
+    by_part = {}
+    for (t, p), g in recs.groupby(["topic", "partition"]):
+        g = g.sort_values("offset")
+        by_part[(t, p)] = (list(g.offset), list(g.timestamp))
+    exp = {}
+    for g, t, p, ct, o in zip(commits.group_id, commits.topic, commits.partition, commits.commit_time, commits.offset):
+        offs, tss = by_part.get((t, p), ([], []))
+        i = bisect.bisect_left(offs, o) - 1
+        cov = (offs[i], tss[i]) if i >= 0 else (None, None)
+        lat = None if cov[1] is None else (ct - cov[1]) // pd.Timedelta(microseconds=1)
+        exp[(g, t, p, ct.tz_convert(None).to_pydatetime(), o)] = (cov[0], lat)
+    df = commit_to_log_latency(
+        tables.load(spark, odd_dir, tables.CONSUMER_COMMITS), tables.load(spark, odd_dir, tables.TOPIC_RECORDS), block_size=16
+    )
+    got = {r[:5]: (r[5], r[7]) for r in rows_of(df)}
+    assert got == exp

@@ -22,6 +22,7 @@ CASES = [
     (log_reports.records_outside_catalog, log_health.RECORDS_OUTSIDE_CATALOG_SQL),
     (log_reports.consumer_lag, consumers.CONSUMER_LAG_SQL),
     (log_reports.commit_rewinds, consumers.COMMIT_REWINDS_SQL),
+    (log_reports.commit_to_log_latency, consumers.COMMIT_TO_LOG_LATENCY_SQL),
     (sampling.random_bucket, sampling.RANDOM_BUCKET_SQL),
     (sampling.sample_sizes_by_percentage, sampling.SAMPLE_SIZES_BY_PERCENTAGE_SQL),
     (sampling.sample_estimated_totals, sampling.SAMPLE_ESTIMATED_TOTALS_SQL),
