@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kvflow.operators import files
+from kvflow.plans.log_reports import UTF8_HEX_GRAMMAR
 from kvflow.sources import tables
 
 
@@ -49,3 +50,25 @@ m AS (SELECT writer, max(n) AS top FROM s GROUP BY writer),
 a AS (SELECT writer, unnest(range(0, top)) AS missing_chunk_no FROM m)
 SELECT writer, missing_chunk_no FROM a WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.writer = a.writer AND s.n = a.missing_chunk_no)
 """
+
+
+# A line ends at 0D 0A, a lone 0D or a lone 0A; each is rewritten to an 'N '
+# unit, one final line end is dropped, and the rest is split on 'N '.
+LANDING_FILE_PROFILE_SQL = r"""
+WITH u AS (SELECT path, content, regexp_replace(hex(content), '(..)', '\1 ', 'g') AS units FROM landing_files),
+n AS (SELECT *, regexp_replace(regexp_replace(regexp_replace(units, '0D 0A ', 'N ', 'g'), '0D ', 'N ', 'g'), '0A ', 'N ', 'g') AS norm,
+             len(regexp_extract_all(units, '0D 0A ')) AS n_crlf,
+             len(regexp_extract_all(units, '0D ')) AS n_cr_all,
+             len(regexp_extract_all(units, '0A ')) AS n_lf_all FROM u),
+l AS (SELECT *, CASE WHEN octet_length(content) = 0 THEN [] ELSE string_split(regexp_replace(norm, 'N $', ''), 'N ') END AS lines
+      FROM n)
+SELECT path, CAST(len(lines) AS BIGINT) AS n_lines, CAST(len(list_filter(lines, lambda x: x = '')) AS BIGINT) AS n_empty_lines,
+       CASE WHEN n_cr_all + n_lf_all - n_crlf = 0 THEN 'none'
+            WHEN n_cr_all = 0 THEN 'lf'
+            WHEN n_lf_all = n_crlf AND n_cr_all = n_crlf THEN 'crlf' ELSE 'mixed' END AS line_end,
+       starts_with(hex(content), 'EFBBBF') AS has_bom,
+       regexp_full_match(units, '""" + UTF8_HEX_GRAMMAR + r"""') AS utf8_ok,
+       md5(content) AS content_md5,
+       count(*) OVER (PARTITION BY md5(content)) AS n_same_content
+FROM l
+"""

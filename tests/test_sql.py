@@ -36,6 +36,7 @@ CASES = [
     (records.format_triple_job, records.FORMAT_TRIPLE_SQL),
     (file_reports.sink_file_audit, file_reports.SINK_FILE_AUDIT_SQL),
     (file_reports.sink_chunk_gaps, file_reports.SINK_CHUNK_GAPS_SQL),
+    (file_reports.landing_file_profile, file_reports.LANDING_FILE_PROFILE_SQL),
 ]
 
 
