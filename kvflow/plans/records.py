@@ -255,3 +255,36 @@ FORMAT_TRIPLE_SQL = (
        printf('(%d,%d,%d)', ((n % 1000) + 1000) % 1000, ((n % 10000) + 10000) % 10000, ((n % 10) + 10) % 10 + 1) AS value
 FROM w"""
 )
+
+# These decode text with DuckDB's decode(), which raises on ill-formed UTF-8
+# rather than repairing it; they state the result for well-formed inputs.
+PARSE_LONG_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", value FROM topic_records WHERE topic = 'demo-num')
+SELECT "partition", "offset", decode(value) AS raw,
+       CASE WHEN regexp_full_match(hex(value), '(2B|2D)?(3[0-9])+') THEN try_cast(decode(value) AS BIGINT) END AS n
+FROM r
+"""
+
+PROCESS_RECORDS_SQL = r"""
+WITH r AS (SELECT DISTINCT "partition", "offset", key, value FROM topic_records WHERE topic = 'demo-kv' AND value IS NOT NULL),
+s AS (SELECT "partition", "offset", decode(key) AS key,
+             string_split(regexp_replace(regexp_replace(decode(value), '^\(', ''), '\)$', ''), ',') AS pieces FROM r)
+SELECT "partition", "offset", CAST(u.i AS INTEGER) AS piece_no, key, pieces[u.i] AS value
+FROM s, unnest(range(1, len(pieces) + 1)) AS u(i)
+"""
+
+VALIDATE_TRIPLES_SQL = r"""
+WITH r AS (SELECT DISTINCT "partition", "offset", decode(value) AS raw FROM topic_records WHERE topic = 'demo-kv'),
+v AS (SELECT *, CASE WHEN regexp_full_match(raw, '\(([0-9]+),([0-9]+),([0-9]+)\)')
+                     THEN string_split(substr(raw, 2, length(raw) - 2), ',') END AS f FROM r),
+w AS (SELECT *, try_cast(f[1] AS BIGINT) AS a0, try_cast(f[2] AS BIGINT) AS b0, try_cast(f[3] AS BIGINT) AS c0 FROM v),
+x AS (SELECT *, coalesce(a0 BETWEEN 0 AND 999 AND b0 BETWEEN 0 AND 9999 AND c0 BETWEEN 1 AND 10, false) AS valid FROM w)
+SELECT "partition", "offset", valid, CASE WHEN valid THEN a0 END AS a, CASE WHEN valid THEN b0 END AS b,
+       CASE WHEN valid THEN c0 END AS c, raw
+FROM x
+"""
+
+RECORD_TRACE_SQL = """
+SELECT 'hashing' AS stage, "partition", "offset", decode(key) AS key, decode(value) AS value
+FROM topic_records WHERE topic = 'demo-kv'
+"""

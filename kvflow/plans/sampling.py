@@ -321,3 +321,49 @@ c AS (SELECT "partition", salt, chunk_no, count(*) AS n_records, min("offset") A
       FROM n GROUP BY "partition", salt, chunk_no HAVING count(*) = 100)
 SELECT *, 'run-2f6b1c0a-demo-num-' || "partition" || '-' || salt || '_' || chunk_no || '_sample.csv' AS file_name FROM c
 """
+
+# The next statements decode text with DuckDB's decode(), which raises on
+# ill-formed UTF-8 instead of repairing it; they state the result for inputs
+# whose bytes are well-formed, and fail loudly otherwise.
+_KV_LINE = """coalesce(decode(key), 'null') || ',' || coalesce(decode(value), 'null')"""
+
+SAMPLE_SLICE_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_records WHERE topic = 'demo-kv'),
+k AS (SELECT "partition", "offset", {_KV_LINE} AS line FROM r WHERE {_BUCKET} < 10),
+n AS (SELECT *, (row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1) // 100 AS chunk_no FROM k)
+SELECT "partition", chunk_no, count(*) AS n_records, min("offset") AS first_offset, max("offset") AS last_offset,
+       'run-2f6b1c0a-demo-kv-' || "partition" || '_' || chunk_no || '_sample.csv' AS file_name,
+       md5(string_agg(line || chr(10), '' ORDER BY "offset")) AS body_md5
+FROM n GROUP BY "partition", chunk_no
+"""
+
+
+def _full_chunk_files_sql(pct_filter: str) -> str:
+    return f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_records WHERE topic = 'demo-kv'),
+k AS (SELECT "partition", "offset", {_KV_LINE} AS line FROM r WHERE {pct_filter}),
+n AS (SELECT *, (row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1) // 100 AS chunk_no FROM k),
+c AS (SELECT "partition", chunk_no, count(*) AS n_records, min("offset") AS first_offset, max("offset") AS last_offset,
+             'run-2f6b1c0a-demo-kv-' || "partition" || '_' || chunk_no || '_sample.csv' AS file_name,
+             md5(string_agg(line || chr(10), '' ORDER BY "offset")) AS body_md5
+      FROM n GROUP BY "partition", chunk_no HAVING count(*) = 100)
+"""
+
+
+SAMPLE_TO_FILES_SQL = _full_chunk_files_sql("true") + """
+SELECT "partition", chunk_no, n_records, first_offset, last_offset, file_name, body_md5 FROM c"""
+
+SAMPLE_TO_FILES_RESUME_SQL = _full_chunk_files_sql(f"{_BUCKET} < 10") + """
+SELECT "partition", chunk_no, n_records, file_name, body_md5 FROM c"""
+
+COUNT_CHUNKS_STREAM_SQL = _full_chunk_files_sql(f"{_BUCKET} < 10") + """
+SELECT "partition", chunk_no, n_records, first_offset, last_offset FROM c"""
+
+SAMPLE_TO_FILES_RERUN_SQL = _full_chunk_files_sql("true") + """
+SELECT "partition", chunk_no, file_name,
+       NOT EXISTS (SELECT 1 FROM sink_files s WHERE s.path LIKE '%/' || c.file_name) AS written, body_md5 FROM c"""
+
+SAMPLE_TAP_SQL = f"""
+SELECT DISTINCT "partition", "offset", decode(key) AS key, decode(value) AS value, {_BUCKET} < 10 AS sampled
+FROM topic_records WHERE topic = 'demo-kv'
+"""

@@ -120,3 +120,21 @@ def sample_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_chunk_report(spark, f"{folder}/out").select(
         "partition", "chunk_no", "n_records", "first_offset", "last_offset", "file_name", "body_md5"
     )
+
+
+# Reference SQL (DuckDB) for what the copies hold when read back: one row per
+# landed row. decode() raises on ill-formed UTF-8 rather than repairing it, so
+# these state the result for topics whose bytes are well-formed.
+PIPE_TOPIC_SQL = """
+SELECT decode(key) AS key, decode(value) AS value FROM topic_records WHERE topic = 'demo-kv'
+"""
+
+DOUBLE_VALUES_SQL = """
+WITH v AS (SELECT decode(key) AS key,
+                  CASE WHEN regexp_full_match(hex(value), '(2B|2D)?(3[0-9])+') THEN try_cast(decode(value) AS BIGINT) END AS n
+           FROM topic_records WHERE topic = 'demo-num'),
+d AS (SELECT key, n::HUGEINT * 2 AS d2 FROM v)
+SELECT key, CAST(CAST(CASE WHEN d2 > 9223372036854775807 THEN d2 - 18446744073709551616
+                           WHEN d2 < -9223372036854775808 THEN d2 + 18446744073709551616 ELSE d2 END AS BIGINT) AS VARCHAR) AS value
+FROM d
+"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from kvflow.operators import consumers, log_health
-from kvflow.plans import file_reports, log_reports, records, sampling
+from kvflow.plans import file_reports, log_reports, records, sampling, streams
 from tests.conftest import rows_of
 
 TABLES = ["topic_records", "landing_files", "consumer_commits", "topic_catalog", "sink_files"]
@@ -37,6 +37,17 @@ CASES = [
     (file_reports.sink_file_audit, file_reports.SINK_FILE_AUDIT_SQL),
     (file_reports.sink_chunk_gaps, file_reports.SINK_CHUNK_GAPS_SQL),
     (file_reports.landing_file_profile, file_reports.LANDING_FILE_PROFILE_SQL),
+    (sampling.sample_slice, sampling.SAMPLE_SLICE_SQL),
+    (sampling.sample_tap, sampling.SAMPLE_TAP_SQL),
+    (sampling.sample_to_files_rerun, sampling.SAMPLE_TO_FILES_RERUN_SQL),
+    (streams.sample_to_files, sampling.SAMPLE_TO_FILES_SQL),
+    (streams.count_chunks_stream, sampling.COUNT_CHUNKS_STREAM_SQL),
+    (records.parse_long_job, records.PARSE_LONG_SQL),
+    (records.process_records_job, records.PROCESS_RECORDS_SQL),
+    (records.validate_triples, records.VALIDATE_TRIPLES_SQL),
+    (records.record_trace, records.RECORD_TRACE_SQL),
+    (streams.pipe_topic, streams.PIPE_TOPIC_SQL),
+    (streams.double_values, streams.DOUBLE_VALUES_SQL),
 ]
 
 
@@ -51,6 +62,7 @@ def norm(v):
 
 
 def canon(rows):
+    """Rows as a sorted multiset (copies of a row are kept)."""
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
