@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kvflow.functions import line_md5
 from kvflow.operators.numbering import DEFAULT_BLOCK, block_counts, number_within
+from kvflow.operators.util import floor_div
 
 SHARD = ("topic", "partition")
 DEFAULT_SIZE = 100  # records per sample file
@@ -29,8 +30,8 @@ def count_chunks(
 ) -> DataFrame:
     """Add `seq`, `chunk_no` and `full` (the chunk holds `size` records)."""
     numbered = number_within(records, shard_cols, order_col, "seq", block_size, dedupe=dedupe, total_col="_shard_total")
-    chunk_no = F.floor(F.col("seq") / F.lit(size)).cast("long")
-    full = chunk_no < F.floor(F.col("_shard_total") / F.lit(size))
+    chunk_no = floor_div("seq", size)
+    full = chunk_no < floor_div("_shard_total", size)
     return numbered.withColumn("chunk_no", chunk_no).withColumn("full", full).drop("_shard_total")
 
 
@@ -51,9 +52,9 @@ def chunk_counts(
     """
     shard_cols = list(shard_cols)
     blocks = block_counts(records, shard_cols, order_col, block_size)
-    first = F.floor((F.col("base") + F.lit(size - 1)) / F.lit(size)).cast("long")
-    last = F.floor((F.col("base") + F.col("n") - 1) / F.lit(size)).cast("long")
-    starts = blocks.where(first <= last).select(
+    bounds = blocks.withColumn("_first", F.col("base") + F.lit(size - 1)).withColumn("_last", F.col("base") + F.col("n") - 1)
+    first, last = floor_div("_first", size), floor_div("_last", size)
+    starts = bounds.where(first <= last).select(
         *shard_cols, "shard_total", F.explode(F.sequence(first, last)).alias("chunk_no")
     )
     n = F.least(F.lit(size).cast("long"), F.col("shard_total") - F.col("chunk_no") * size)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvflow.operators.util import with_keys_present
+from kvflow.operators.util import floor_div, with_keys_present
 
 DEFAULT_BLOCK = 1 << 20  # order values per block; bounds a window partition
 
@@ -24,7 +24,7 @@ _BLK = "_blk"
 
 
 def _blocked(df: DataFrame, shard_cols, order_col: str, block_size: int) -> DataFrame:
-    return df.withColumn(_BLK, F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
+    return df.withColumn(_BLK, floor_div(order_col, block_size))
 
 
 def block_counts(

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvflow.operators.numbering import DEFAULT_BLOCK
-from kvflow.operators.util import with_keys_present
+from kvflow.operators.util import floor_div, with_keys_present
 
 _BLK = "_blk"
 
 
 def _keyed(df: DataFrame, shard_cols, order_col: str, block_size: int) -> DataFrame:
-    blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
+    blk = floor_div(order_col, block_size)
     return with_keys_present(df.withColumn(_BLK, blk), [*shard_cols, _BLK]).repartition(*shard_cols, _BLK)
 
 

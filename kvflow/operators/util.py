@@ -18,3 +18,13 @@ def with_keys_present(df: DataFrame, keys) -> DataFrame:
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return df.where(cond)
+
+
+def floor_div(col: str, n: int):
+    """Exact integer floor division of column `col` by a positive constant
+    (also for negative values and beyond 2^53, where a double would round)."""
+    if n <= 0:
+        raise ValueError("divisor must be positive")
+    n = int(n)
+    # div truncates toward zero; step down when the remainder is negative.
+    return F.expr(f"(`{col}` div {n}) - CASE WHEN `{col}` % {n} < 0 THEN 1 ELSE 0 END")

@@ -10,6 +10,7 @@ from kvflow.functions.hashing import DEFAULT_SEED
 from kvflow.operators import chunks as ch
 from kvflow.operators import sampling
 from kvflow.operators.numbering import number_in_order
+from kvflow.operators.util import floor_div
 from kvflow.operators.records import distinct_records
 from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_NUM, SHIPPED_PERCENTAGE, SAMPLE_PERCENTAGE
 from kvflow.session import materialize, new_work_dir
@@ -104,7 +105,7 @@ def shard_leftovers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("n_rows").cast("long"),
         "n_records",
         "n_kept",
-        F.floor(F.col("n_kept") / ch.DEFAULT_SIZE).cast("long").alias("n_full_chunks"),
+        floor_div("n_kept", ch.DEFAULT_SIZE).alias("n_full_chunks"),
         (F.col("n_kept") % ch.DEFAULT_SIZE).cast("long").alias("n_pending"),
     )
 
@@ -183,10 +184,8 @@ def sample_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = file_lines(files)
     kept = lines.where(hash_bucket(DEFAULT_SEED, F.col("path"), F.col("line_no")) < SAMPLE_PERCENTAGE)
     numbered = number_in_order(kept, "path", "line_no", total_col="_total")
-    chunk_no = F.floor(F.col("seq") / ch.DEFAULT_SIZE).cast("long")
-    full = numbered.withColumn("chunk_no", chunk_no).where(
-        F.col("chunk_no") < F.floor(F.col("_total") / ch.DEFAULT_SIZE)
-    )
+    chunk_no = floor_div("seq", ch.DEFAULT_SIZE)
+    full = numbered.withColumn("chunk_no", chunk_no).where(F.col("chunk_no") < floor_div("_total", ch.DEFAULT_SIZE))
     text = full.withColumn("line", format_line(F.lit(None).cast("string"), "line"))
     parts = F.array_sort(F.collect_list(F.struct("seq", "line", "path", "line_no")))
     grouped = text.groupBy("chunk_no").agg(F.count(F.lit(1)).alias("n_records"), parts.alias("_p"))

@@ -104,3 +104,12 @@ def test_process_records_pandas_form(spark):
 
     got = sorted(tuple(r) for r in process_records(df, explode, "id int, value string").collect())
     assert got == [(1, "x"), (1, "y"), (2, "")]
+
+
+def test_floor_div_is_exact(spark):
+    from kvflow.operators.util import floor_div
+
+    vals = [0, 5, -1, -7, -8, 7, 2**62 + 7, 2**63 - 1, -(2**63), 2**53 + 1]
+    df = spark.createDataFrame([(x,) for x in vals], "v bigint")
+    for n in (7, 100, 1 << 20):
+        assert [r.q for r in df.select(floor_div("v", n).alias("q")).collect()] == [v // n for v in vals]
