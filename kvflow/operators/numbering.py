@@ -99,18 +99,22 @@ def number_in_order(
     seq_col: str = "seq",
     total_col: str | None = None,
     num_ranges: int | None = None,
+    block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Add `seq_col`: the 0-based position of each row over the whole frame in
-    (group_col, order_col) order.
-
-    Meant for groups of bounded size, such as the lines of one file. Rows are
-    counted per group; the count table is range-partitioned by group, summed
-    per range, and the ranges' totals (one row per range, at most
-    `num_ranges`) give each range its starting position. Rows then only need
-    a window over their own group.
+    (group_col, order_col) order, e.g. the lines of many files in path and
+    line order.
+
+    Rows are numbered within their group by `number_within` (block-split, so
+    one huge group still spreads over many tasks). The per-group totals, one
+    row per group, are range-partitioned by group and prefix-summed per range;
+    the ranges' totals (one row per range, at most `num_ranges`) give each
+    range its starting position. (group, order) pairs must be unique and
+    `order_col` integral.
     """
     spark = df.sparkSession
     n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    within = number_within(df, [group_col], order_col, "_local", block_size)
     counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
     ranged = counts.repartitionByRange(n_ranges, group_col).withColumn("_range", F.spark_partition_id())
     range_totals = ranged.groupBy("_range").agg(F.sum("_n").alias("_rn"))
@@ -121,11 +125,10 @@ def number_in_order(
         F.coalesce(F.sum("_rn").over(over_ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_rbase"),
         F.sum("_rn").over(Window.partitionBy(F.lit(1))).alias("_total"),
     )
-    within = Window.partitionBy("_range").orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    group_bases = ranged.select(group_col, "_range", F.coalesce(F.sum("_n").over(within), F.lit(0)).alias("_gbase"))
+    before = Window.partitionBy("_range").orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
+    group_bases = ranged.select(group_col, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_gbase"))
     bases = group_bases.join(range_bases, "_range").select(
         group_col, (F.col("_rbase") + F.col("_gbase")).cast("long").alias("_base"), F.col("_total").cast("long").alias("_total")
     )
-    local = F.row_number().over(Window.partitionBy(group_col).orderBy(order_col)) - 1
-    out = df.join(bases, group_col).withColumn(seq_col, (F.col("_base") + local).cast("long")).drop("_base")
+    out = within.join(bases, group_col).withColumn(seq_col, F.col("_base") + F.col("_local")).drop("_base", "_local")
     return out.withColumnRenamed("_total", total_col) if total_col else out.drop("_total")

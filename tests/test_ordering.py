@@ -65,6 +65,6 @@ def test_number_in_order(spark):
     rnd = random.Random(3)
     rows = [(f"f{rnd.randint(0, 60):03d}é", i) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, o int")
-    got = [(r.g, r.o, r.seq, r.n) for r in number_in_order(df, "g", "o", total_col="n", num_ranges=5).collect()]
+    got = [(r.g, r.o, r.seq, r.n) for r in number_in_order(df, "g", "o", total_col="n", num_ranges=5, block_size=16).collect()]
     order = sorted(rows, key=lambda r: (r[0].encode(), r[1]))
     assert sorted(got, key=lambda r: r[2]) == [(g, o, i, 500) for i, (g, o) in enumerate(order)]
