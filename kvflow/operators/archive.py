@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from kvflow.operators.records import IDENTITY, distinct_records
 from kvflow.session import materialize
+from kvflow.sources.files import folder_has_files
 
 
 def read_if_present(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        return None
+    """The folder table, or None before its first write."""
+    return spark.read.parquet(folder) if folder_has_files(folder) else None
 
 
 def overlapping(present: DataFrame, incoming: DataFrame, identity=IDENTITY) -> DataFrame:

@@ -21,6 +21,33 @@ from kvflow.session import materialize
 WRITE_REPORT_SCHEMA = "file_name string, written boolean, n_bytes bigint"
 
 
+def filesystem_of(folder: str):
+    """(pyarrow filesystem, path) for a local path or a file:, hdfs:, s3:, gs: URI."""
+    from pyarrow import fs
+
+    uri = folder
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    if "://" not in uri:
+        return fs.LocalFileSystem(), uri.rstrip("/")
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    return filesystem, path.rstrip("/")
+
+
+def folder_has_files(folder: str) -> bool:
+    """True when `folder` exists and holds at least one visible data file."""
+    from pyarrow import fs
+
+    filesystem, base = filesystem_of(folder)
+    if filesystem.get_file_info(base).type == fs.FileType.NotFound:
+        return False
+    for info in filesystem.get_file_info(fs.FileSelector(base, recursive=True)):
+        name = info.path.rsplit("/", 1)[-1]
+        if info.type == fs.FileType.File and not name.startswith((".", "_")):
+            return True
+    return False
+
+
 def read_folder(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Files under `path` as rows of path, modificationTime, length, content.
 
