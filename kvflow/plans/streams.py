@@ -87,8 +87,7 @@ def multi_topic_pipe(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = catalog.where(F.col("output_topic").isNotNull()).select(
         F.col("output_topic").alias("out_topic"), F.col("topic").alias("src_topic")
     )
-    outputs = [r.out_topic for r in routes.select("out_topic").distinct().collect()]
-    back = log.read(spark, outputs).select(
+    back = log.read(spark).select(
         F.col("topic").alias("out_topic"), decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
     )
     return back.join(routes, "out_topic").select("out_topic", "src_topic", "key", "value")

@@ -106,8 +106,12 @@ class TopicLog:
             raise ValueError("the folder log supports starting='earliest' or 'latest'")
         return df.where(F.col("topic").isin(names)).select(*RECORD_COLUMNS)
 
-    def read(self, spark: SparkSession, topics) -> DataFrame:
-        """Batch read of everything `topics` hold."""
+    def read(self, spark: SparkSession, topics=None) -> DataFrame:
+        """Batch read of everything `topics` hold (every topic when None)."""
+        if topics is None and not self.is_kafka:
+            return spark.read.schema(_LOG_SCHEMA).option("basePath", self.root).parquet(self.root).select(*RECORD_COLUMNS)
+        if topics is None:
+            raise ValueError("name the topics to read from Kafka")
         names = _topic_list(topics)
         if self.is_kafka:
             opts = self.kafka_read_options(names)
