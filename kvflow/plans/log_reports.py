@@ -121,3 +121,16 @@ SELECT topic, count(*) AS n_records, count(*) FILTER (WHERE {_bad_utf8('key')})
        count(*) FILTER (WHERE key IS NULL) AS n_null_keys, count(*) FILTER (WHERE value IS NULL) AS n_null_values
 FROM r GROUP BY topic
 """
+
+# decode() raises on ill-formed UTF-8 rather than repairing it, so this states
+# the result when the topic's bytes are well-formed.
+RESUME_FROM_COMMITS_SQL = """
+WITH latest AS (
+  SELECT "partition", "offset" AS resume_offset FROM (
+    SELECT *, row_number() OVER (PARTITION BY "partition" ORDER BY commit_time DESC, "offset" DESC) AS rn
+    FROM consumer_commits WHERE group_id = 'sampler-eval' AND topic = 'demo-kv') WHERE rn = 1),
+r AS (SELECT DISTINCT "partition", "offset", key, value FROM topic_records WHERE topic = 'demo-kv')
+SELECT r."partition", r."offset", decode(r.key) AS key, decode(r.value) AS value, l.resume_offset
+FROM r LEFT JOIN latest l ON r."partition" = l."partition"
+WHERE l.resume_offset IS NULL OR r."offset" >= l.resume_offset
+"""

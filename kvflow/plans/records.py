@@ -288,3 +288,25 @@ RECORD_TRACE_SQL = """
 SELECT 'hashing' AS stage, "partition", "offset", decode(key) AS key, decode(value) AS value
 FROM topic_records WHERE topic = 'demo-kv'
 """
+
+DROP_METADATA_SQL = """
+SELECT key, value FROM topic_records
+"""
+
+
+def _triple_sql(identity: str) -> str:
+    parts = {f: f"('0x' || substr(md5('42:{f}:' || {identity}), 1, 8))::BIGINT" for f in "abc"}
+    return f"printf('(%d,%d,%d)', {parts['a']} % 1000, {parts['b']} % 10000, {parts['c']} % 10 + 1)"
+
+
+SYNTHETIC_TRIPLES_SQL = f"""
+SELECT id, {_triple_sql("id")} AS value
+FROM range((SELECT count(*) FROM topic_records)) t(id)
+"""
+
+_FEED_IDENTITY = '"partition" || \':\' || "offset"'
+
+GENERATE_TRIPLE_FEED_SQL = f"""
+SELECT "partition", "offset", CAST(NULL AS VARCHAR) AS key, {_triple_sql(_FEED_IDENTITY)} AS value
+FROM (SELECT DISTINCT "partition", "offset" FROM topic_records WHERE topic = 'demo-kv')
+"""

@@ -366,3 +366,19 @@ SAMPLE_TAP_SQL = f"""
 SELECT DISTINCT "partition", "offset", decode(key) AS key, decode(value) AS value, {_BUCKET} < 10 AS sampled
 FROM topic_records WHERE topic = 'demo-kv'
 """
+
+DOUBLE_THEN_SAMPLE_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM topic_records WHERE topic = 'demo-num'),
+v AS (SELECT *, CASE WHEN regexp_full_match(hex(value), '(2B|2D)?(3[0-9])+') THEN try_cast(decode(value) AS BIGINT) END AS n
+      FROM r),
+d AS (SELECT *, CAST(CAST(CASE WHEN n::HUGEINT * 2 > 9223372036854775807 THEN n::HUGEINT * 2 - 18446744073709551616
+                               WHEN n::HUGEINT * 2 < -9223372036854775808 THEN n::HUGEINT * 2 + 18446744073709551616
+                               ELSE n::HUGEINT * 2 END AS BIGINT) AS VARCHAR) AS doubled FROM v),
+t AS (SELECT "partition", "offset", coalesce(decode(key), 'null') || ',' || coalesce(doubled, 'null') AS line
+      FROM d WHERE {_BUCKET} < 10),
+n AS (SELECT *, (row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1) // 100 AS chunk_no FROM t)
+SELECT "partition", chunk_no, count(*) AS n_records,
+       'run-2f6b1c0a-demo-num-' || "partition" || '_' || chunk_no || '_sample.csv' AS file_name,
+       md5(string_agg(line || chr(10), '' ORDER BY "offset")) AS body_md5
+FROM n GROUP BY "partition", chunk_no HAVING count(*) = 100
+"""

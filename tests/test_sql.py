@@ -48,6 +48,11 @@ CASES = [
     (records.record_trace, records.RECORD_TRACE_SQL),
     (streams.pipe_topic, streams.PIPE_TOPIC_SQL),
     (streams.double_values, streams.DOUBLE_VALUES_SQL),
+    (sampling.double_then_sample, sampling.DOUBLE_THEN_SAMPLE_SQL),
+    (log_reports.resume_from_commits, log_reports.RESUME_FROM_COMMITS_SQL),
+    (records.drop_metadata, records.DROP_METADATA_SQL),
+    (records.synthetic_triples, records.SYNTHETIC_TRIPLES_SQL),
+    (records.generate_triple_feed, records.GENERATE_TRIPLE_FEED_SQL),
 ]
 
 
