@@ -19,6 +19,7 @@ from kvflow.functions import (
 from kvflow.operators import records as rec
 from kvflow.operators import validation
 from kvflow.operators.archive import merge_new_identities
+from kvflow.plans.log_reports import UTF8_HEX_GRAMMAR
 from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_LINES_COPY, DEMO_NUM, TRACE_STAGE
 from kvflow.session import materialize, new_work_dir
 from kvflow.sources import tables
@@ -310,3 +311,20 @@ GENERATE_TRIPLE_FEED_SQL = f"""
 SELECT "partition", "offset", CAST(NULL AS VARCHAR) AS key, {_triple_sql(_FEED_IDENTITY)} AS value
 FROM (SELECT DISTINCT "partition", "offset" FROM topic_records WHERE topic = 'demo-kv')
 """
+
+# Unicode White_Space code points, as an RE2 class.
+_WHITE_SPACE_CLASS = r"[\t\n\x{0B}\x{0C}\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+QUARANTINE_BAD_NUMBERS_SQL = r"""
+WITH r AS (SELECT DISTINCT "partition", "offset", key, value FROM topic_records WHERE topic = 'demo-num'),
+c AS (SELECT *, CASE
+        WHEN value IS NULL THEN 'null'
+        WHEN octet_length(value) = 0 THEN 'empty'
+        WHEN NOT regexp_full_match(regexp_replace(hex(value), '(..)', '\1 ', 'g'), '""" + UTF8_HEX_GRAMMAR + r"""') THEN 'not_utf8'
+        WHEN regexp_full_match(hex(value), '(2B|2D)?(3[0-9])+') AND try_cast(decode(value) AS BIGINT) IS NOT NULL THEN NULL
+        WHEN regexp_matches(decode(value), '""" + _WHITE_SPACE_CLASS + r"""') THEN 'whitespace'
+        WHEN regexp_full_match(hex(value), '(2B|2D)?(3[0-9])+') THEN 'out_of_range'
+        ELSE 'not_integer' END AS reason
+      FROM r)
+SELECT "partition", "offset", decode(key) AS key, decode(value) AS value, reason FROM c WHERE reason IS NOT NULL
+"""

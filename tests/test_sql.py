@@ -53,6 +53,7 @@ CASES = [
     (records.drop_metadata, records.DROP_METADATA_SQL),
     (records.synthetic_triples, records.SYNTHETIC_TRIPLES_SQL),
     (records.generate_triple_feed, records.GENERATE_TRIPLE_FEED_SQL),
+    (records.quarantine_bad_numbers, records.QUARANTINE_BAD_NUMBERS_SQL),
 ]
 
 
