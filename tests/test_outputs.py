@@ -86,3 +86,22 @@ def test_kafka_options():
 def test_triple_feed_written_to_topic(spark, small_dir):
     feed = records.generate_triple_feed(spark, small_dir)
     assert feed.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_topic_log_replay_replaces_its_batch(spark):
+    folder = new_work_dir(spark, "test_log_replay")
+    log = TopicLog(folder)
+    # Made-up records for the test.
+    batch = spark.createDataFrame([(b"k", b"v1", "t1"), (None, b"v2", "t2")], "key binary, value binary, topic string")
+    log.write(batch, "writer-000001")
+    log.write(batch, "writer-000001")
+    assert log.read(spark, ["t1", "t2"]).count() == 2
+    log.write(batch, "writer-000002")
+    assert log.read(spark, "t1").count() == 2
+    assert {r.topic for r in log.read(spark).collect()} == {"t1", "t2"}
+
+
+def test_trace_total(spark, odd_dir):
+    folder = new_work_dir(spark, "test_trace_total")
+    rows = tables.load(spark, odd_dir, tables.TOPIC_RECORDS).where(F.col("topic") == "demo-kv")
+    assert records.write_trace(rows, "hashing", folder) == rows.count() == spark.read.parquet(folder).count()
