@@ -195,7 +195,7 @@ def records_outside_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _utc_hour(ts: str):
+def utc_hour(ts: str):
     """Start of the UTC hour, whatever the session time zone."""
     us = F.unix_micros(ts)
     return F.timestamp_micros(us - F.pmod(us, F.lit(3_600_000_000)))
@@ -209,7 +209,7 @@ def hourly_volume(rows: DataFrame) -> DataFrame:
     """
     narrow = rows.select(
         *IDENTITY,
-        _utc_hour("timestamp").alias("hour"),
+        utc_hour("timestamp").alias("hour"),
         F.coalesce(F.octet_length("key"), F.lit(0)).alias("_kb"),
         F.coalesce(F.octet_length("value"), F.lit(0)).alias("_vb"),
     )

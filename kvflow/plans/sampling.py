@@ -92,6 +92,21 @@ def sample_field_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.field_balance(valid.withColumn("sampled", drawn), ["a", "b", "c"])
 
 
+def sampler_file_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per demo-kv partition and UTC hour of log time: records landed and
+    100-record sample files completed at the shipped 100 percent setting, a
+    file counting in the hour its closing record was logged. Shows whether
+    the sampler's file output keeps pace with the feed."""
+    from kvflow.operators.log_health import utc_hour
+
+    recs = _records(spark, tables_dir, DEMO_KV).select(*RECORD, "timestamp")
+    numbered = ch.count_chunks(recs)
+    closes = (F.col("seq") % ch.DEFAULT_SIZE) == ch.DEFAULT_SIZE - 1
+    return numbered.groupBy("partition", utc_hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(closes).alias("n_files")
+    )
+
+
 def shard_leftovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per demo-kv partition: read, sampled, written in full chunks, pending."""
     rows = _records(spark, tables_dir, DEMO_KV)
@@ -382,3 +397,11 @@ SELECT "partition", chunk_no, count(*) AS n_records,
        md5(string_agg(line || chr(10), '' ORDER BY "offset")) AS body_md5
 FROM n GROUP BY "partition", chunk_no HAVING count(*) = 100
 """
+
+SAMPLER_FILE_RATE_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM topic_records WHERE topic = 'demo-kv'),
+n AS (SELECT *, row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1 AS seq FROM r)
+SELECT "partition", date_trunc('hour', "timestamp") AS hour, count(*) AS n_records,
+       count(*) FILTER (WHERE seq % 100 = 99) AS n_files
+FROM n GROUP BY "partition", date_trunc('hour', "timestamp")
+"""

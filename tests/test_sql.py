@@ -54,6 +54,7 @@ CASES = [
     (records.synthetic_triples, records.SYNTHETIC_TRIPLES_SQL),
     (records.generate_triple_feed, records.GENERATE_TRIPLE_FEED_SQL),
     (records.quarantine_bad_numbers, records.QUARANTINE_BAD_NUMBERS_SQL),
+    (sampling.sampler_file_rate, sampling.SAMPLER_FILE_RATE_SQL),
 ]
 
 
