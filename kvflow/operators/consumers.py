@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvflow.functions import decode_utf8
+from kvflow.operators.ordered import previous_within
 from kvflow.operators.records import IDENTITY
 from kvflow.operators.util import with_keys_present
 
@@ -73,17 +74,21 @@ SELECT * FROM p WHERE "offset" < previous_offset
 """
 
 
-def commit_rewinds(commits: DataFrame) -> DataFrame:
+COMMIT_TIME_BLOCK_US = 3_600_000_000  # one hour of commits per block
+
+
+def commit_rewinds(commits: DataFrame, block_us: int = COMMIT_TIME_BLOCK_US) -> DataFrame:
     """Commits whose offset is below the one committed just before them.
 
-    Order is (commit_time, offset) within (group, topic, partition). Commit
-    rows grow with time and partitions, not with data volume, so one window
-    per position is small.
+    Order is (commit_time, offset) within (group, topic, partition). The
+    look-behind is split into blocks of commit time, so one busy position is
+    still spread over many tasks.
     """
-    c = commits.distinct()
-    w = Window.partitionBy(*POSITION).orderBy("commit_time", "offset")
-    prev = c.select(*POSITION, "commit_time", "offset", F.lag("offset").over(w).alias("previous_offset"))
-    return prev.where(F.col("offset") < F.col("previous_offset"))
+    c = commits.distinct().select(*POSITION, "commit_time", "offset", F.unix_micros("commit_time").alias("_t"))
+    prev = previous_within(c, POSITION, ["_t", "offset"], block_size=block_us)
+    return prev.where(F.col("offset") < F.col("prev_offset")).select(
+        *POSITION, "commit_time", "offset", F.col("prev_offset").alias("previous_offset")
+    )
 
 
 def resume_from_commits(commits: DataFrame, rows: DataFrame, group_id: str, topic: str) -> DataFrame:

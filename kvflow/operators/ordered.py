@@ -28,26 +28,30 @@ def _keyed(df: DataFrame, shard_cols, order_col: str, block_size: int) -> DataFr
 def previous_within(
     df: DataFrame,
     shard_cols,
-    order_col: str,
+    order_col,
     carry_cols=(),
     prefix: str = "prev_",
     block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """Add `prev_<order_col>` and `prev_<c>` for each carried column.
+    """Add `prev_<o>` for each order column and `prev_<c>` for each carried one.
 
-    They come from the row with the next smaller order value in the same
-    shard (gaps allowed), or are null for a shard's first row. Order values
-    must be unique within a shard and integral.
+    They come from the row just before in the same shard by the order
+    columns (gaps allowed), or are null for a shard's first row. `order_col`
+    is a column name or a list of them; blocks are cut on the first, which
+    must be integral.
     """
     shard_cols = list(shard_cols)
-    carried = [order_col, *carry_cols]
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    order_col = order_cols[0]
+    carried = list(dict.fromkeys([*order_cols, *carry_cols]))
     keyed = _keyed(df, shard_cols, order_col, block_size)
-    local = Window.partitionBy(*shard_cols, _BLK).orderBy(order_col)
+    local = Window.partitionBy(*shard_cols, _BLK).orderBy(*order_cols)
     prev_local = F.lag(F.struct(*[F.col(c).alias(c) for c in carried])).over(local)
     # The block's whole last row: both branches then read the same columns
     # and share one scan and one exchange.
     whole = F.struct(*[F.col(c).alias(c) for c in keyed.columns])
-    lasts = keyed.groupBy(*shard_cols, _BLK).agg(F.max_by(whole, F.col(order_col)).alias("_last"))
+    position = F.struct(*[F.col(c) for c in order_cols])
+    lasts = keyed.groupBy(*shard_cols, _BLK).agg(F.max_by(whole, position).alias("_last"))
     before = Window.partitionBy(*shard_cols).orderBy(_BLK)
     last_carried = F.struct(*[F.col("_last").getField(c).alias(c) for c in carried])
     bridges = lasts.select(*shard_cols, _BLK, F.lag(last_carried).over(before).alias("_bridge"))

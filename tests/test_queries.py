@@ -434,3 +434,17 @@ def test_commit_latency_across_blocks(spark, odd_dir, recs):
     )
     got = {r[:5]: (r[5], r[7]) for r in rows_of(df)}
     assert got == exp
+
+
+def test_commit_rewinds_across_time_blocks(spark, odd_dir):
+    from kvflow.operators.consumers import commit_rewinds
+    from kvflow.sources import tables
+
+    commits = read_pandas(odd_dir, "consumer_commits").drop_duplicates()
+    exp = set()
+    for (g, t, p), grp in commits.groupby(["group_id", "topic", "partition"]):
+        s = grp.sort_values(["commit_time", "offset"])
+        ol, cl = list(s.offset), list(s.commit_time)
+        exp |= {(g, t, p, cl[i].tz_convert(None).to_pydatetime(), ol[i], ol[i - 1]) for i in range(1, len(s)) if ol[i] < ol[i - 1]}
+    df = commit_rewinds(tables.load(spark, odd_dir, tables.CONSUMER_COMMITS), block_us=60_000_000)
+    assert set(rows_of(df)) == exp and exp
