@@ -40,11 +40,15 @@ def approx_value_quantiles(values: DataFrame, group_cols=("partition",), quantil
     nums = with_keys_present(valid, [*group_cols, "_n"])
     qs = F.array(*[F.lit(q) for q in quantiles])
     est = nums.groupBy(*group_cols).agg(F.percentile_approx(F.col("_n").cast("double"), qs, accuracy).alias("_v"))
-    estimates = est.select(*group_cols, F.posexplode("_v").alias("_i", "_est")).select(
-        *group_cols, F.element_at(qs, F.col("_i") + 1).cast("double").alias("q"), "_est"
+    # One row per group: each value meets its group's estimates once, and each
+    # estimate takes the smallest value at or above it.
+    x = F.col("_n")
+    snaps = [F.min(F.when(x.cast("double") >= F.col("_v")[i], x)).alias(f"_s{i}") for i in range(len(quantiles))]
+    snapped = nums.join(est, group_cols).groupBy(*group_cols).agg(*snaps)
+    pairs = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.col(f"_s{i}").alias("value")) for i, q in enumerate(quantiles)])
+    return snapped.select(*group_cols, F.explode(pairs).alias("_p")).select(
+        *group_cols, F.col("_p.q").alias("q"), F.col("_p.value").cast("long").alias("value")
     )
-    snapped = nums.join(estimates, group_cols).where(F.col("_n").cast("double") >= F.col("_est"))
-    return snapped.groupBy(*group_cols, "q").agg(F.min("_n").alias("value"))
 
 
 def heavy_hitter_keys(rows: DataFrame, k: int = 10) -> DataFrame:
