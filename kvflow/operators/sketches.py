@@ -59,10 +59,14 @@ def heavy_hitter_keys(rows: DataFrame, k: int = 10) -> DataFrame:
     most k candidates per task.
     """
     recs = rows.select(*IDENTITY, "key").distinct()
-    totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("_topic_records"))
-    per_key = recs.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_records"))
-    w = Window.partitionBy("topic").orderBy(F.desc("n_records"), F.asc("key"))
-    top = per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    # Null keys form one group here, so the topic totals come from the same
+    # aggregate; ranking puts that group last, leaving the other ranks as
+    # they are, and the filter drops it.
+    per_key = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_records"))
+    totals = per_key.groupBy("topic").agg(F.sum("n_records").alias("_topic_records"))
+    w = Window.partitionBy("topic").orderBy(F.col("key").isNull(), F.desc("n_records"), F.asc("key"))
+    ranked = per_key.withColumn("rank", F.row_number().over(w))
+    top = ranked.where((F.col("rank") <= k) & F.col("key").isNotNull())
     return top.join(totals, "topic").select(
         "topic",
         F.col("rank").cast("int"),
