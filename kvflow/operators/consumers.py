@@ -41,28 +41,28 @@ FROM latest l LEFT JOIN ends e ON l.topic = e.topic AND l."partition" = e."parti
 def consumer_lag(commits: DataFrame, rows: DataFrame) -> DataFrame:
     """Per committed position: end of the log, lag, and records not yet read.
 
-    Records are joined to the (small) table of latest commits and counted with
-    partial aggregation, so a hot partition is summed across many tasks.
+    The landed offsets are read once and joined to the small table of latest
+    commits (one row per position); the log end and the records behind are
+    then one partial aggregation per position, so a hot partition is summed
+    across many tasks.
     """
     latest = with_keys_present(latest_commits(commits), POSITION)
     offsets = with_keys_present(rows, ["topic", "partition"]).select("topic", "partition", "offset").distinct()
-    ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    behind = (
+    per_position = (
         offsets.join(latest, ["topic", "partition"])
         .groupBy(*POSITION)
-        .agg(F.count_if(F.col("offset") >= F.col("committed")).alias("n_behind"))
-    )
-    return (
-        latest.join(ends, ["topic", "partition"], "left")
-        .join(behind, POSITION, "left")
-        .select(
-            *POSITION,
-            "committed",
-            "end_offset",
-            (F.col("end_offset") - F.col("committed")).alias("lag"),
-            F.coalesce("n_behind", F.lit(0)).cast("long").alias("n_behind"),
+        .agg(
+            (F.max("offset") + 1).alias("end_offset"),
+            F.count_if(F.col("offset") >= F.col("committed")).alias("n_behind"),
         )
     )
+    return latest.join(per_position, POSITION, "left").select(
+        *POSITION,
+        "committed",
+        "end_offset",
+        (F.col("end_offset") - F.col("committed")).alias("lag"),
+        F.coalesce("n_behind", F.lit(0)).cast("long").alias("n_behind"),
+    )
 
 
 COMMIT_REWINDS_SQL = """
