@@ -94,17 +94,33 @@ class TopicLog:
         if self.is_kafka:
             df = spark.readStream.format("kafka").options(**self.kafka_read_options(names, starting, max_offsets_per_trigger)).load()
             return df.select(*RECORD_COLUMNS)
-        reader = spark.readStream.schema(_LOG_SCHEMA).format("parquet").option("basePath", self.root)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = reader.load(self.root)
-        if starting == "latest":
-            # The folder log has no broker-side end offset: files already
-            # present when the query is defined are skipped.
-            df = df.where(F.col("_metadata.file_modification_time") > F.lit(_now()))
-        elif starting != "earliest":
-            raise ValueError("the folder log supports starting='earliest' or 'latest'")
-        return df.where(F.col("topic").isin(names)).select(*RECORD_COLUMNS)
+        # Each topic folder is streamed on its own, with partition discovery
+        # off (recursive lookup), so a reader may start before the first
+        # write; the folder is created if needed.
+        from kvflow.sources.files import filesystem_of
+
+        file_schema = StructType([f for f in RECORD_SCHEMA.fields if f.name != "topic"])
+        start_time = _now()
+        streams = []
+        for name in names:
+            folder = f"{self.root}/topic={name}"
+            filesystem, path = filesystem_of(folder)
+            filesystem.create_dir(path, recursive=True)
+            reader = spark.readStream.schema(file_schema).format("parquet").option("recursiveFileLookup", "true")
+            if max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+            one = reader.load(folder)
+            if starting == "latest":
+                # The folder log has no broker-side end offset: files already
+                # present when the query is defined are skipped.
+                one = one.where(F.col("_metadata.file_modification_time") > F.lit(start_time))
+            elif starting != "earliest":
+                raise ValueError("the folder log supports starting='earliest' or 'latest'")
+            streams.append(one.withColumn("topic", F.lit(name)).select(*RECORD_COLUMNS))
+        out = streams[0]
+        for more in streams[1:]:
+            out = out.unionByName(more)
+        return out
 
     def read(self, spark: SparkSession, topics=None) -> DataFrame:
         """Batch read of everything `topics` hold (every topic when None)."""

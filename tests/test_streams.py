@@ -174,3 +174,18 @@ def test_text_line_stream(spark):
         q.stop()
     got = [(r.key, r.value) for r in spark.table("lines_test").collect()]
     assert sorted(got, key=repr) == sorted([(None, "a"), (None, ""), (None, "b"), (None, "c")], key=repr)
+
+
+def test_reader_starts_before_the_first_write(spark, odd_dir):
+    folder = new_work_dir(spark, "test_empty_log")
+    log = TopicLog(f"{folder}/log")
+    q = log.read_stream(spark, "demo-kv").writeStream.format("memory").queryName("empty_log_test").start()
+    try:
+        q.processAllAvailable()
+        assert spark.table("empty_log_test").count() == 0
+        for land in land_in_parts(spark, odd_dir, "demo-kv", log, 1):
+            land()
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.table("empty_log_test").count() == (read_pandas(odd_dir, "topic_records").topic == "demo-kv").sum()
