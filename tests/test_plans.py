@@ -83,3 +83,19 @@ def test_look_behind_reads_its_input_once(spark, odd_dir):
             assert p.count("FileScan parquet") == 1, job.__name__
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_each_table_is_read_once(spark, odd_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job, scans in ((log_reports.heavy_hitter_keys, 1), (log_reports.consumer_lag, 2)):
+            p = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+            assert p.count("FileScan parquet") == scans, job.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_sample_slice_pushes_its_topic_filter(spark, odd_dir):
+    p = plan(sampling.sample_slice(spark, odd_dir))
+    assert "EqualTo(topic,demo-kv)" in p
+    assert "ReadSchema: struct<key:binary,value:binary,topic:string,partition:int,offset:bigint>" in p
