@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.llm import language_id, line_dedup, sharding, winnowing
+from kvflow.llm import circulant_minhash, language_id, line_dedup, sharding, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = language_id.train(docs.where(~held_out), "text", "lang")
     found = language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), models)
     return found.drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their word pairs, and the one to keep of each."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return circulant_minhash.near_duplicates(docs, words=2, percent=80)
