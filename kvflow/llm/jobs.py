@@ -5,10 +5,20 @@ Every job takes the session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.llm import circulant_minhash, language_id, line_dedup, sharding, winnowing
+from kvflow.llm import circulant_minhash, language_id, line_dedup, packing, sharding, token_transducer, winnowing
+
+
+TOKENIZER = "byte_bpe_50k.json"
+
+
+def tokenizer_file() -> str:
+    """The tokenizer definition in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +65,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 percent of their word pairs, and the one to keep of each."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return circulant_minhash.near_duplicates(docs, words=2, percent=80)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more than 512 tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return token_transducer.token_counts(docs, tokenizer_file(), limit=512).drop("text")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in training sequences of at most 2048 tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, tokenizer_file(), tokens=2048)
