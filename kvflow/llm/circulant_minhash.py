@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kvflow.llm.bit_filter import bit_filter, may_hold
 from kvflow.llm.common import stored, text_groups
 from kvflow.llm.components import connected_components
 from kvflow.llm.segments import byte_words, mix
@@ -229,23 +230,25 @@ def near_duplicates(
 def _links(source: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between the members of each coarse group, as a forest for each task."""
 
+    shared = source.sparkSession.sparkContext.broadcast(bit_filter(members, "text_key"))
+
     def cut(batches):
         import pyarrow as pa
 
         for batch in batches:
+            known = may_hold(shared.value, batch.column(1).to_numpy().view(np.uint64))
+            batch = batch.filter(pa.array(known))
             texts = batch.column(2).to_pylist()
             for start, stop in text_groups(texts):
                 sets = shingle_sets(texts[start:stop], words)
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
-                columns = [batch.column(i).slice(start, stop - start) for i in (0, 1, 3)]
-                yield pa.RecordBatch.from_arrays([*columns, lists], ["node", "coarse", "blocks", "shingles"])
+                columns = [batch.column(i).slice(start, stop - start) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*columns, lists], ["id", "key", "shingles"])
 
-    wanted = members.select("node", "coarse", "blocks", F.col("text_key").alias("key"))
-    texts = source.join(wanted, (source["text_key"] == wanted["key"]) & (source["id"] == wanted["node"]))
-    cut_sets = texts.select("node", "coarse", "text", "blocks").mapInArrow(
-        cut, "node long, coarse long, blocks int, shingles array<long>"
-    )
+    wanted = members.select("node", "coarse", "blocks", "text_key")
+    cut_sets = source.mapInArrow(cut, "id long, key long, shingles array<long>")
+    cut_sets = cut_sets.join(wanted, (F.col("key") == F.col("text_key")) & (F.col("id") == F.col("node")))
     bundles = 1 + members.where("blocks = 1").count() // BLOCK_DOCS  # of small groups, each for one task
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     tasks = (

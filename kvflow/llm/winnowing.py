@@ -14,12 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kvflow.llm.bit_filter import bit_filter, may_hold
 from kvflow.llm.common import BATCH_CHARS, stored, text_groups, unused_names
 from kvflow.llm.segments import byte_words, mix
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 6  # k; w follows so that k + w - 1 is the window
-FILTER_BITS = 24  # the shared filter has 2^24 bits, 2 MB, whatever the benchmark's size
 
 _WORD_BYTES = np.zeros(256, dtype=bool)
 _WORD_BYTES[ord("0") : ord("9") + 1] = _WORD_BYTES[ord("a") : ord("z") + 1] = _WORD_BYTES[128:] = True
@@ -107,25 +107,6 @@ def item_prints(benchmark: DataFrame, item: str, text: str, window: int, k: int)
     return items.mapInArrow(read, "item_id string, print long, short int")
 
 
-def print_filter(prints: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bitmap of fixed size in which each fingerprint sets one bit.
-
-    Texts keep only fingerprints whose bit is set. The join that follows is
-    exact, so a crowded bitmap costs time and no result.
-    """
-    at, bit = f"shiftright(print & {(1 << bits) - 1}L, 6)", "shiftleft(1L, cast(print & 63L AS int))"
-    packed = prints.select(F.expr(at).alias("at"), F.expr(bit).alias("bit"))
-    found = packed.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()  # 2^(bits-6) rows at most
-    table = np.zeros(1 << (bits - 6), dtype=np.uint64)
-    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return table
-
-
-def in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes & np.uint64(len(table) * 64 - 1)
-    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
 def covered(words: np.ndarray, items: list[tuple[str, np.ndarray]], window: int) -> tuple[int, list[str]]:
     """How many of `words` lie in an occurrence of some item's window, and which
     items occur. A window is `window` words of an item, or all of a shorter one."""
@@ -165,7 +146,7 @@ def contamination(
     spark = docs.sparkSession
     prints = stored(item_prints(benchmark, item, item_text, window, k), "item-prints")
     short = [r["short"] for r in prints.where("short > 0").select("short").distinct().collect()]  # under `window` numbers
-    shared = spark.sparkContext.broadcast(print_filter(prints))
+    shared = spark.sparkContext.broadcast(bit_filter(prints, "print"))
 
     def scan(batches):
         import pyarrow as pa
@@ -175,7 +156,7 @@ def contamination(
             for start, stop in text_groups(texts, BATCH_CHARS):
                 words, offsets = words_of(texts[start:stop])
                 at, found = fingerprints(words, window, k, short)
-                known = in_filter(shared.value, found)
+                known = may_hold(shared.value, found)
                 owner = np.searchsorted(offsets, at[known], side="right") - 1 + start
                 columns = [keys.take(pa.array(owner)), pa.array(found[known].view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "print"])
