@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.llm import language_id, line_dedup, winnowing
+from kvflow.llm import circulant_minhash, language_id, line_dedup, packing, winnowing
 from kvflow.llm.common import stored
+from kvflow.llm.jobs import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,16 +29,29 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group that shares 80 percent of its five-word shingles."""
+    found = circulant_minhash.near_duplicates(docs, words=5, percent=80)
+    return docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't repeat benchmark passages over a twentieth of their words."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return winnowing.contamination(docs, benchmark).where(~F.col("contaminated")).select(docs.columns)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of at most 2048 tokens."""
+    return packing.pack_documents(docs, tokenizer_file(), tokens=2048)
+
+
 STAGES = [
     ("language ID", keep_known_languages),
     ("line dedup", drop_boilerplate_lines),
+    ("near-duplicate removal", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
+    ("best-fit packing", pack_sequences),
 ]
 
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.llm import circulant_minhash, language_id, line_dedup, packing, sharding, token_transducer, winnowing
+from kvflow.llm import circulant_minhash, language_id, line_dedup, packing, prefix_forest, sharding, token_transducer, warc, winnowing
 
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -77,3 +77,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences of at most 2048 tokens."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, tokenizer_file(), tokens=2048)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to compressed web archives, and what their records say when read back."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return warc.read_archives(warc.write_archives(pages)).select(
+        F.col("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return prefix_forest.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), "vec_id", "embedding", k=5)
