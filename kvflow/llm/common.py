@@ -22,15 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_groups(texts: list[str], limit: int = BATCH_CHARS) -> Iterator[tuple[int, int]]:
+def text_groups(texts: list[str | None], limit: int = BATCH_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges [start, stop) of `texts` of at most `limit` characters together,
-    or one text where it alone is longer."""
+    or one text where it alone is longer. Null texts have no characters."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
+        length = len(text or "")
+        if size and size + length > limit:
             yield start, i
             start, size = i, 0
-        size += len(text)
+        size += length
     if start < len(texts):
         yield start, len(texts)
 
