@@ -21,6 +21,7 @@ DISCOUNT = 0.75
 TRAINING_CHARS = 4_000_000  # per language; bounds the model and what the driver holds
 REJECT_AT = 0.75  # where the limit lies between known text (0) and random letters (1)
 SHARPNESS = 20  # characters of evidence that the score counts
+WORDS_AT_ONCE = 10_000  # scored together; bounds a task's memory
 ALPHABET = 1 << 12  # the uniform base of the interpolation
 PREDICTED = ("lang_pred", "score", "bits_per_char", "rejected")
 UNKNOWN = "und"
@@ -46,13 +47,17 @@ class LanguageModels:
 
     def word_bits(self, words: list[str]) -> np.ndarray:
         """Bits that each language needs for each word, its end included."""
+        parts = [self._word_bits(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        return np.concatenate(parts) if parts else np.zeros((0, len(self.languages)))
+
+    def _word_bits(self, words: list[str]) -> np.ndarray:
         hashes, owner = _hashes(words, ORDER)
         p = np.full((len(owner), len(self.languages)), 1 / ALPHABET)
         for n in range(1, ORDER + 1):
             gain = _rows(self.grams, self.gains, hashes[n][0], 0.0)
             rest = _rows(self.contexts, self.backoff, hashes[n][1], 1.0)
             p = gain + rest * p
-        ends = np.flatnonzero(np.diff(owner, append=-1)) if len(owner) else np.zeros(0, dtype=np.int64)
+        ends = np.flatnonzero(np.diff(owner, append=-1))
         sums = np.cumsum(-np.log2(p), axis=0)[ends]
         return np.diff(sums, axis=0, prepend=np.zeros((1, len(self.languages))))
 

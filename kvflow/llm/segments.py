@@ -11,6 +11,7 @@ from functools import cache
 
 import numpy as np
 
+WINDOW_BYTES = 500_000  # hashed at once; small enough for the processor's cache
 OTHER, LETTER, NUMBER, SPACE, BREAK = range(5)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -32,20 +33,17 @@ def char_classes() -> np.ndarray:
     return table
 
 
-@cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    with np.errstate(over="ignore"):
-        up = np.full(n, _BASE, dtype=np.uint64)
-        down = np.full(n, _BASE_INVERSE, dtype=np.uint64)
-        up[0] = down[0] = 1
-        return np.multiply.accumulate(up), np.multiply.accumulate(down)
+_POWERS = np.ones((2, 1), dtype=np.uint64)
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first `n` powers, and inverse powers, of the hash base modulo 2^64."""
-    size = 1 << max(16, (n - 1).bit_length())
-    up, down = _powers(size)
-    return up[:n], down[:n]
+def powers(n: int) -> np.ndarray:
+    """The first `n` powers of the hash base modulo 2^64, and those of its inverse."""
+    global _POWERS
+    if _POWERS.shape[1] < n:
+        steps = np.repeat(np.array([[_BASE], [_BASE_INVERSE]], dtype=np.uint64), 1 << (n - 1).bit_length(), axis=1)
+        steps[:, 0] = 1
+        _POWERS = np.multiply.accumulate(steps, axis=1)
+    return _POWERS[:, :n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -167,7 +165,7 @@ _LOWER[65:91] += 32
 def _byte_batches(texts: list[str]):
     from kvflow.llm.common import text_groups
 
-    for start, stop in text_groups(texts, 2_000_000):
+    for start, stop in text_groups(texts, WINDOW_BYTES):
         encoded = [t.encode("utf-8", "surrogatepass") for t in texts[start:stop]]
         ends = np.cumsum(np.fromiter((len(b) + 1 for b in encoded), dtype=np.int64, count=len(encoded)))
         yield start, stop, np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8), ends
