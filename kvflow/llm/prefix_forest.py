@@ -134,7 +134,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: in
     row_blocks, query_blocks = 1 + rows.count() // block_rows, 1 + asked.count() // block_rows
 
     def deal(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        dealt = table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        # Both sides need the same key types, or equal keys land in different tasks.
+        dealt = table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).withColumn("width", F.size("vector"))
 
     def search(index, wanted):

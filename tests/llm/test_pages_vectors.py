@@ -69,7 +69,16 @@ def test_lists_active_on_the_day_of_fetch(spark):
     assert len(found) == 14 and all(r["lists"] == r["want"] for r in found)
 
 
-def test_nearest_finds_nine_in_ten_and_exact_ties(spark):
+@pytest.fixture
+def separate_tasks(spark):
+    """Keep every shuffle partition a task of its own, as on large data."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def test_nearest_finds_nine_in_ten_and_exact_ties(spark, separate_tasks):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(3000, 32))
     vectors[100:200] = vectors[7]
