@@ -56,6 +56,9 @@ def landing_file_profile(files: DataFrame) -> DataFrame:
     )
 
 
+GAP_SPAN = 100_000  # missing chunk numbers listed at a time
+
+
 def _names(files: DataFrame) -> DataFrame:
     name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
     return files.withColumn("name", name)
@@ -87,19 +90,23 @@ def sink_chunk_gaps(files: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFr
     """Per writer: chunk numbers from 0 to its largest that have no file.
 
     Consecutive present numbers are paired with `previous_within`, and each
-    gap expands to its missing numbers, so work grows with the output.
+    gap expands to its missing numbers, so work grows with the output; a wide
+    gap does so in spans of GAP_SPAN numbers. Numbers beyond 64 bits belong to no
+    sequence (`sink_file_audit` lists such files without a number).
     """
     present = (
         classify_sink_files(files)
-        .where(F.col("kind") == "sample")
+        .where((F.col("kind") == "sample") & F.col("chunk_no").isNotNull())
         .select("writer", "chunk_no")
         .distinct()
     )
     prev = previous_within(present, ["writer"], "chunk_no", block_size=block_size)
     low = F.coalesce(F.col("prev_chunk_no") + 1, F.lit(0).cast("long"))
     high = F.col("chunk_no") - 1
-    gaps = prev.where(low <= high)
-    return gaps.select("writer", F.explode(F.sequence(low, high)).alias("missing_chunk_no"))
+    gaps = prev.where(low <= high).select("writer", low.alias("low"), high.alias("high"))
+    spans = gaps.select("writer", "high", F.explode(F.sequence("low", "high", F.lit(GAP_SPAN).cast("long"))).alias("low"))
+    missing = F.sequence(F.col("low"), F.least(F.col("low") + (GAP_SPAN - 1), F.col("high")))
+    return spans.select("writer", F.explode(missing).alias("missing_chunk_no"))
 
 
 def present_names(listing: DataFrame) -> DataFrame:

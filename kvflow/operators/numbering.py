@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvflow.operators.util import floor_div, with_keys_present
+from kvflow.operators.util import floor_div, require_keys, with_keys_present
 
 DEFAULT_BLOCK = 1 << 20  # order values per block; bounds a window partition
 
@@ -70,9 +70,10 @@ def number_within(
     are first reduced to one, inside the same shuffle (pass only the columns
     needed, as every column is compared); else (shard, order value) pairs must
     already be unique. With `total_col`, the shard's row count is
-    added too.
+    added too. A null shard or order value is an error.
     """
     shard_cols = list(shard_cols)
+    df = require_keys(df, [*shard_cols, order_col])
     keyed = with_keys_present(_blocked(df, shard_cols, order_col, block_size), [*shard_cols, _BLK])
     keyed = keyed.repartition(*shard_cols, _BLK)
     if dedupe:

@@ -6,7 +6,7 @@ Both cut each shard into blocks of consecutive order values (as in
 `numbering`), work inside each block with a window partitioned by (shard,
 block), and bridge block boundaries with a small table of one row per block.
 A shard that holds a third of the data is therefore still spread over many
-tasks.
+tasks. A null shard or order value is an error.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvflow.operators.numbering import DEFAULT_BLOCK
-from kvflow.operators.util import floor_div, with_keys_present
+from kvflow.operators.util import floor_div, require_keys, with_keys_present
 
 _BLK = "_blk"
 
 
 def _keyed(df: DataFrame, shard_cols, order_col: str, block_size: int) -> DataFrame:
+    df = require_keys(df, [*shard_cols, order_col])
     blk = floor_div(order_col, block_size)
     return with_keys_present(df.withColumn(_BLK, blk), [*shard_cols, _BLK]).repartition(*shard_cols, _BLK)
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kvflow.functions import decode_utf8, is_strict_long, parse_long
 from kvflow.operators.records import IDENTITY
-from kvflow.operators.util import with_keys_present
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -25,30 +24,21 @@ def approx_distinct_keys(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("topic").agg(F.approx_count_distinct("key", rsd).cast("double").alias("approx_keys"))
 
 
-def approx_value_quantiles(values: DataFrame, group_cols=("partition",), quantiles=QUANTILES, accuracy: int = 10000) -> DataFrame:
+def approx_value_quantiles(values: DataFrame, group_cols=("partition",), quantiles=QUANTILES, k: int = 2000) -> DataFrame:
     """Per group: approximate quantiles of valid integer values.
 
     `values` holds the records (already one per identity) with text `value`.
-    The sketch's rank error is at most 1/accuracy, but it keeps doubles, which
-    cannot hold every 64-bit integer. Each estimate is therefore snapped to
-    the smallest value of the group at or above it, so the answer is always a
-    value of the data. The estimates are one row per group and quantile, so
-    the snapping join is against a small table.
+    A KLL sketch of 64-bit integers gives values of the data, exact to the last
+    digit, with a rank error well under one percent at k=2000.
     """
     group_cols = list(group_cols)
-    valid = values.where(is_strict_long("value")).select(*group_cols, parse_long("value").alias("_n"))
-    nums = with_keys_present(valid, [*group_cols, "_n"])
-    qs = F.array(*[F.lit(q) for q in quantiles])
-    est = nums.groupBy(*group_cols).agg(F.percentile_approx(F.col("_n").cast("double"), qs, accuracy).alias("_v"))
-    # One row per group: each value meets its group's estimates once, and each
-    # estimate takes the smallest value at or above it.
-    x = F.col("_n")
-    snaps = [F.min(F.when(x.cast("double") >= F.col("_v")[i], x)).alias(f"_s{i}") for i in range(len(quantiles))]
-    snapped = nums.join(est, group_cols).groupBy(*group_cols).agg(*snaps)
-    pairs = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.col(f"_s{i}").alias("value")) for i, q in enumerate(quantiles)])
-    return snapped.select(*group_cols, F.explode(pairs).alias("_p")).select(
-        *group_cols, F.col("_p.q").alias("q"), F.col("_p.value").cast("long").alias("value")
-    )
+    nums = values.where(is_strict_long("value")).select(*group_cols, parse_long("value").alias("_n"))
+    sketches = nums.groupBy(*group_cols).agg(F.expr(f"kll_sketch_agg_bigint(_n, {int(k)})").alias("_sketch"))
+    found = [
+        F.struct(F.lit(float(q)).alias("q"), F.expr(f"kll_sketch_get_quantile_bigint(_sketch, {float(q)}D)").alias("value"))
+        for q in quantiles
+    ]
+    return sketches.select(*group_cols, F.explode(F.array(*found)).alias("_p")).select(*group_cols, "_p.q", "_p.value")
 
 
 def heavy_hitter_keys(rows: DataFrame, k: int = 10) -> DataFrame:
@@ -75,3 +65,26 @@ def heavy_hitter_keys(rows: DataFrame, k: int = 10) -> DataFrame:
         "n_records",
         (F.col("n_records") / F.col("_topic_records")).alias("share"),
     )
+
+
+def partition_skew(rows: DataFrame) -> DataFrame:
+    """Per (topic, partition, key): its records, and their share of the topic's,
+    beside those of the whole partition.
+
+    Null keys form a group of their own. Records are counted once each. Totals
+    are sums of the counts per key, so no group's records meet in one task.
+    """
+    recs = rows.select(*IDENTITY, "key").distinct()
+    per_key = recs.groupBy("topic", "partition", "key").agg(F.count(F.lit(1)).alias("n_records"))
+    per_partition = per_key.groupBy("topic", "partition").agg(F.sum("n_records").alias("partition_records"))
+    per_topic = per_partition.groupBy("topic").agg(F.sum("partition_records").alias("_total"))
+    joined = per_key.join(per_partition.join(per_topic, "topic"), ["topic", "partition"])
+    return joined.select(
+        "topic",
+        "partition",
+        "key",
+        "n_records",
+        (F.col("n_records") / F.col("_total")).alias("share"),
+        "partition_records",
+        (F.col("partition_records") / F.col("_total")).alias("partition_share"),
+    )

@@ -20,6 +20,20 @@ def with_keys_present(df: DataFrame, keys) -> DataFrame:
     return df.where(cond)
 
 
+def require_keys(df: DataFrame, keys) -> DataFrame:
+    """`df`, whose evaluation fails with the column's name where one of `keys` is null.
+
+    Rows without a position can be neither ordered nor numbered; an error keeps
+    them from vanishing unnoticed.
+    """
+    types = dict(df.dtypes)
+    checked = {
+        k: F.coalesce(F.col(k), F.raise_error(F.lit(f"null in column {k}, which must give every row its place")).cast(types[k]))
+        for k in dict.fromkeys(keys)
+    }
+    return df.withColumns(checked)
+
+
 def floor_div(col: str, n: int):
     """Exact integer floor division of column `col` by a positive constant
     (also for negative values and beyond 2^53, where a double would round)."""

@@ -94,6 +94,12 @@ def topic_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_health.hourly_volume(_records(spark, tables_dir))
 
 
+def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each topic's records spread over partitions and keys, to see when a
+    partition needs salted sub-shards."""
+    return sketches.partition_skew(_records(spark, tables_dir))
+
+
 def heavy_hitter_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: the ten most frequent keys and their share of records."""
     return sketches.heavy_hitter_keys(_records(spark, tables_dir))

@@ -131,7 +131,9 @@ def quarantine_bad_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("doubled", F.when(F.col("reason").isNull(), doubled_value(F.col("value"))))
     folder = new_work_dir(spark, "quarantine_bad_numbers")
     routed.write.mode("append").partitionBy("route").parquet(folder)
-    return spark.read.parquet(f"{folder}/route=quarantine").select("partition", "offset", "key", "value", "reason")
+    # With the schema given, a run without any bad (or any) record reads as empty.
+    back = spark.read.schema(routed.schema).parquet(folder).where(F.col("route") == "quarantine")
+    return back.select("partition", "offset", "key", "value", "reason")
 
 
 def validate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,8 +227,9 @@ def archive_topic_to_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill every landed record, once per identity, into a parquet folder
     partitioned by topic; a rerun adds only identities not yet archived."""
     folder = new_work_dir(spark, "archive")
-    merge_new_identities(spark, folder, archive_frame(_records(spark, tables_dir)))
-    return spark.read.parquet(folder).select(
+    frame = archive_frame(_records(spark, tables_dir))
+    merge_new_identities(spark, folder, frame)
+    return spark.read.schema(frame.schema).parquet(folder).select(
         "topic", "partition", "offset", "timestamp", "timestampType", "key_bytes", "value_bytes", "key_text", "value_text"
     )
 

@@ -66,8 +66,8 @@ def sample_tap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     folder = new_work_dir(spark, "sample_tap")
     tapped.write.mode("append").partitionBy("sampled").parquet(folder)
-    back = spark.read.parquet(folder)
-    return back.select("partition", "offset", "key", "value", F.col("sampled").cast("boolean"))
+    # The schema is given, as an empty topic leaves no file to infer it from.
+    return spark.read.schema(tapped.schema).parquet(folder).select(*tapped.columns)
 
 
 def sample_sizes_by_percentage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,14 +83,10 @@ def multi_topic_pipe(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = TopicLog(f"{folder}/log")
     catalog = tables.load(spark, tables_dir, tables.TOPIC_CATALOG)
     routed = jobs.route_by_catalog(record_stream(spark, tables_dir), catalog)
-    run_available(jobs.to_topic(routed.drop("src_topic"), log, f"{folder}/checkpoint", "multi-pipe", topic_col="out_topic"))
-    routes = catalog.where(F.col("output_topic").isNotNull()).select(
-        F.col("output_topic").alias("out_topic"), F.col("topic").alias("src_topic")
+    run_available(jobs.to_topic(routed, log, f"{folder}/checkpoint", "multi-pipe", topic_col="out_topic"))
+    return log.read_copies(spark).select(
+        F.col("topic").alias("out_topic"), "src_topic", decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
     )
-    back = log.read(spark).select(
-        F.col("topic").alias("out_topic"), decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
-    )
-    return back.join(routes, "out_topic").select("out_topic", "src_topic", "key", "value")
 
 
 def count_chunks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ RECORD_SCHEMA = StructType(
     ]
 )
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
+SOURCE_TOPIC = "src_topic"  # kept beside the record when topics are copied
 _BATCH = "batch"  # sub-folder of one write inside a topic folder
 _LOG_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField(_BATCH, StringType())])
 
@@ -83,12 +84,15 @@ class TopicLog:
         starting: str = "earliest",
         max_files_per_trigger: int | None = None,
         max_offsets_per_trigger: int | None = None,
+        start_file: str | None = None,
     ) -> DataFrame:
         """Stream records of `topics` with the message-log schema.
 
         `starting="latest"` skips what the topics hold when the query first
-        starts, as a live consumer would; a restart resumes from the
-        checkpoint either way.
+        starts, as a live consumer would. A folder log needs `start_file` (a path
+        beside the checkpoint) to remember that start: a restart with the same
+        file then also delivers what landed in between. Kafka's checkpoint
+        remembers it by itself.
         """
         names = _topic_list(topics)
         if self.is_kafka:
@@ -100,7 +104,7 @@ class TopicLog:
         from kvflow.sources.files import filesystem_of
 
         file_schema = StructType([f for f in RECORD_SCHEMA.fields if f.name != "topic"])
-        start_time = _now()
+        start_time = _start_time(start_file) if starting == "latest" else None
         streams = []
         for name in names:
             folder = f"{self.root}/topic={name}"
@@ -136,6 +140,11 @@ class TopicLog:
         df = spark.read.schema(_LOG_SCHEMA).option("basePath", self.root).parquet(self.root)
         return df.where(F.col("topic").isin(names)).select(*RECORD_COLUMNS)
 
+    def read_copies(self, spark: SparkSession) -> DataFrame:
+        """Everything in a folder log, with the topic that each copied record came from."""
+        log = spark.read.schema(StructType([*_LOG_SCHEMA.fields, StructField(SOURCE_TOPIC, StringType())]))
+        return log.option("basePath", self.root).parquet(self.root).select(*RECORD_COLUMNS, SOURCE_TOPIC)
+
     # -- writing -------------------------------------------------------------
     @staticmethod
     def _producer_frame(df: DataFrame) -> DataFrame:
@@ -146,7 +155,8 @@ class TopicLog:
         if "timestamp" not in df.columns:
             cols["timestamp"] = F.current_timestamp()
             cols["timestampType"] = F.lit(1)
-        return df.select(*[cols[c].alias(c) for c in RECORD_COLUMNS])
+        source = [SOURCE_TOPIC] if SOURCE_TOPIC in df.columns else []
+        return df.select(*[cols[c].alias(c) for c in RECORD_COLUMNS], *source)
 
     def write(self, df: DataFrame, writer: str) -> None:
         """Batch-append records (with key, value and topic columns).
@@ -190,6 +200,24 @@ class TopicLog:
         return df.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
 
 
+def _start_time(start_file: str | None):
+    """The time kept in `start_file`, or now, which is then kept there."""
+    import datetime
+
+    from kvflow.sources.files import filesystem_of
+
+    if start_file is None:
+        return _now()
+    filesystem, path = filesystem_of(start_file)
+    if filesystem.get_file_info(path).is_file:
+        with filesystem.open_input_stream(path) as stream:
+            return datetime.datetime.fromisoformat(stream.read().decode())
+    now = _now()
+    with filesystem.open_output_stream(path) as stream:
+        stream.write(now.isoformat().encode())
+    return now
+
+
 def _now():
     import datetime
 
