@@ -16,9 +16,9 @@ from kvflow.session import new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.topics import RECORD_SCHEMA, TopicLog
 from kvflow.streaming import jobs
-from kvflow.streaming.chunker import chunk_stream
+from kvflow.streaming.chunker import chunk_writer, full_chunks
 from kvflow.streaming.runner import run_available
-from kvflow.streaming.sampler import chunk_files_writer, read_chunk_report, sample_chunks_stream, sampled_lines
+from kvflow.streaming.sampler import read_chunk_report, sample_files_writer, sampled_lines
 
 
 def record_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -90,29 +90,26 @@ def multi_topic_pipe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_chunks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 10 percent demo-kv sample chunked by a stateful stream; each full
-    chunk is emitted once and partial chunks wait in state."""
-    folder = new_work_dir(spark, "count_chunks_stream")
+    """The 10 percent demo-kv sample chunked as a stream; each full chunk comes
+    once and unfinished chunks wait in the checkpoint."""
+    checkpoint = new_work_dir(spark, "count_chunks_stream")
     stream = record_stream(spark, tables_dir).where(F.col("topic") == DEMO_KV)
-    chunks = chunk_stream(sampled_lines(stream, SAMPLE_PERCENTAGE), DEFAULT_SIZE)
-    out = chunks.select("partition", "chunk_no", "n_records", "first_offset", "last_offset")
-    writer = out.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/checkpoint")
-    run_available(writer)
-    return spark.read.parquet(f"{folder}/out")
+    run_available(chunk_writer(sampled_lines(stream, SAMPLE_PERCENTAGE), checkpoint, DEFAULT_SIZE))
+    return full_chunks(spark, checkpoint).select("partition", "chunk_no", "n_records", "first_offset", "last_offset")
 
 
 def run_sampler(records: DataFrame, folder: str, checkpoint: str, percentage: float, topic: str = DEMO_KV) -> None:
     """Run the sampler job over a record stream until it has caught up."""
     stream = records.where(F.col("topic") == topic)
-    run_available(chunk_files_writer(sample_chunks_stream(stream, percentage), folder, checkpoint))
+    run_available(sample_files_writer(stream, folder, checkpoint, percentage))
 
 
 def sample_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sampler at its shipped 100 percent: demo-kv into files of exactly
-    100 records per partition, the rest pending in state."""
+    100 records per partition, the rest waiting in the checkpoint."""
     folder = new_work_dir(spark, "sample_to_files")
-    run_sampler(record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", SHIPPED_PERCENTAGE)
-    return read_chunk_report(spark, f"{folder}/out").select(
+    run_sampler(record_stream(spark, tables_dir), f"{folder}/files", f"{folder}/checkpoint", SHIPPED_PERCENTAGE)
+    return read_chunk_report(spark, f"{folder}/files", f"{folder}/checkpoint").select(
         "partition", "chunk_no", "n_records", "first_offset", "last_offset", "file_name", "body_md5"
     )
 

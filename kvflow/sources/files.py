@@ -94,6 +94,50 @@ def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     )
 
 
+def _file_writer(folder: str):
+    """A function (name, text) -> bytes written, or None where the name exists."""
+    import uuid
+
+    from pyarrow import fs
+
+    filesystem, base = filesystem_of(folder)
+    filesystem.create_dir(base, recursive=True)
+
+    def write(name: str, text: str) -> int | None:
+        target = f"{base}/{name}"
+        if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+            return None
+        data = (text + "\n").encode("utf-8")
+        tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
+        with filesystem.open_output_stream(tmp) as stream:
+            stream.write(data)
+        filesystem.move(tmp, target)
+        return len(data)
+
+    return write
+
+
+def with_files_written(chunks: DataFrame, folder: str, name: str = "file_name", body: str = "body") -> DataFrame:
+    """`chunks` without `body`; evaluating it writes each row's `body`, plus a final
+    line feed, as the UTF-8 file `<folder>/<name>`.
+
+    Rows with a null name or body write nothing, and names already present are
+    left as they are, so that evaluating it again changes nothing.
+    """
+    filesystem, base = filesystem_of(folder)
+    filesystem.create_dir(base, recursive=True)  # so that it can be read before a chunk fills
+
+    def write(batches):
+        put = _file_writer(folder)
+        for batch in batches:
+            for file_name, text in zip(batch.column(name).to_pylist(), batch.column(body).to_pylist()):
+                if file_name is not None and text is not None:
+                    put(file_name, text)
+            yield batch.drop_columns([body])
+
+    return chunks.mapInArrow(write, chunks.drop(body).schema)
+
+
 def write_chunk_files(
     chunks: DataFrame, folder: str, name: str = "file_name", body: str = "body", report: bool = True
 ) -> DataFrame | None:
@@ -102,40 +146,18 @@ def write_chunk_files(
 
     Runs now. With `report`, returns one row per chunk, materialised in the
     checkpoint folder: file_name, written (false when a file of that name was
-    already there) and n_bytes written. Without it (as inside a stream's
-    micro-batch), the writes run once and nothing is kept.
+    already there) and n_bytes written. Without it, the writes run once and
+    nothing is kept.
     """
 
-    # Everything the executors run is defined inside, so it ships by value.
     def write(batches):
-        import uuid
-
         import pandas as pd
-        from pyarrow import fs
-
-        uri = folder
-        if uri.startswith("file:") and not uri.startswith("file://"):
-            uri = "file://" + uri[len("file:"):]
-        if "://" in uri:
-            filesystem, base = fs.FileSystem.from_uri(uri)
-        else:
-            filesystem, base = fs.LocalFileSystem(), uri
-        base = base.rstrip("/")
-        filesystem.create_dir(base, recursive=True)
+
+        put = _file_writer(folder)
         for pdf in batches:
-            out = []
-            for fname, text in zip(pdf["n"], pdf["b"]):
-                target = f"{base}/{fname}"
-                if filesystem.get_file_info(target).type != fs.FileType.NotFound:
-                    out.append((fname, False, None))
-                    continue
-                data = (text + "\n").encode("utf-8")
-                tmp = f"{base}/.{fname}.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(tmp) as stream:
-                    stream.write(data)
-                filesystem.move(tmp, target)
-                out.append((fname, True, len(data)))
-            yield pd.DataFrame(out, columns=["file_name", "written", "n_bytes"])
+            sizes = [put(file_name, text) for file_name, text in zip(pdf["n"], pdf["b"])]
+            written = [n is not None for n in sizes]
+            yield pd.DataFrame({"file_name": pdf["n"], "written": written, "n_bytes": pd.array(sizes, dtype="Int64")})
 
     pairs = chunks.select(F.col(name).alias("n"), F.col(body).alias("b"))
     written = pairs.mapInPandas(write, WRITE_REPORT_SCHEMA)

@@ -78,7 +78,7 @@ def test_sampler_restarts(spark, odd_dir, rows):
     for land in land_in_parts(spark, odd_dir, "demo-kv", log, 3):
         land()
         streams.run_sampler(log.read_stream(spark, "demo-kv", max_files_per_trigger=1), f"{folder}/out", f"{folder}/ck", 10)
-    got = by_chunk(rows_of(read_chunk_report(spark, f"{folder}/out").select("partition", "chunk_no", "n_records", "file_name", "body_md5")))
+    got = by_chunk(rows_of(read_chunk_report(spark, f"{folder}/out", f"{folder}/ck").select("partition", "chunk_no", "n_records", "file_name", "body_md5")))
     kv = B.records(rows[rows.topic == "demo-kv"])
     exp = {
         (c["partition"], c["chunk_no"]): (100, B.file_name(f"{B.RUN}-demo-kv-{c['partition']}", c["chunk_no"]), c["body_md5"])
@@ -86,7 +86,7 @@ def test_sampler_restarts(spark, odd_dir, rows):
     }
     assert got == exp
     # Written files hold exactly the chunk's lines.
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/out/files")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/out")
     assert files.count() == len(exp)
 
 
@@ -127,12 +127,12 @@ def test_tail_from_latest(spark, odd_dir):
 
 def test_salted_stream_matches_salted_batch(spark, odd_dir, rows):
     from kvflow.streaming.runner import run_available
-    from kvflow.streaming.sampler import chunk_files_writer, sample_chunks_stream
+    from kvflow.streaming.sampler import sample_files_writer
 
     folder = new_work_dir(spark, "test_salted_stream")
     stream = streams.record_stream(spark, odd_dir).where(F.col("topic") == "demo-num")
-    run_available(chunk_files_writer(sample_chunks_stream(stream, 100, salts=4), f"{folder}/out", f"{folder}/ck"))
-    got = {r[:3]: r[3:] for r in rows_of(read_chunk_report(spark, f"{folder}/out", ("partition", "salt")).select(
+    run_available(sample_files_writer(stream, f"{folder}/out", f"{folder}/ck", 100, salts=4))
+    got = {r[:3]: r[3:] for r in rows_of(read_chunk_report(spark, f"{folder}/out", f"{folder}/ck", ("topic", "partition", "salt")).select(
         "partition", "salt", "chunk_no", "first_offset", "last_offset", "file_name"))}
     expected = {r[:3]: (r[4], r[5], r[6]) for r in rows_of(sampling.salted_chunks(spark, odd_dir))}
     assert got == expected
@@ -189,3 +189,19 @@ def test_reader_starts_before_the_first_write(spark, odd_dir):
     finally:
         q.stop()
     assert spark.table("empty_log_test").count() == (read_pandas(odd_dir, "topic_records").topic == "demo-kv").sum()
+
+
+@pytest.mark.parametrize("split", [[(0, 300)], [(0, 100), (200, 300), (100, 200)], [(0, 150), (50, 120), (130, 300), (0, 300)]])
+def test_late_records_are_chunked_and_copies_are_not(spark, split):
+    from kvflow.streaming.chunker import chunk_writer, full_chunks
+    from kvflow.streaming.runner import run_available
+
+    folder = new_work_dir(spark, "test_late")
+    schema = "topic string, partition int, offset long, line string"
+    for start, stop in split:
+        rows = spark.range(start, stop).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "string(id) AS line")
+        rows.write.mode("append").parquet(f"{folder}/in")
+        run_available(chunk_writer(spark.readStream.schema(schema).parquet(f"{folder}/in"), f"{folder}/ck"))
+    found = full_chunks(spark, f"{folder}/ck").collect()
+    assert sorted(r["chunk_no"] for r in found) == [0, 1, 2]
+    assert sorted(o for r in found for o in r["offsets"]) == list(range(300))
