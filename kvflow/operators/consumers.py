@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from kvflow.functions import decode_utf8
 from kvflow.operators.ordered import previous_within
 from kvflow.operators.records import IDENTITY
-from kvflow.operators.util import with_keys_present
+from kvflow.operators.util import floor_div, with_keys_present
 
 POSITION = ["group_id", "topic", "partition"]
+LAG_BLOCK = 1 << 16  # offsets counted together
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -41,20 +42,21 @@ FROM latest l LEFT JOIN ends e ON l.topic = e.topic AND l."partition" = e."parti
 def consumer_lag(commits: DataFrame, rows: DataFrame) -> DataFrame:
     """Per committed position: end of the log, lag, and records not yet read.
 
-    The landed offsets are read once and joined to the small table of latest
-    commits (one row per position); the log end and the records behind are
-    then one partial aggregation per position, so a hot partition is summed
-    across many tasks.
+    Records are counted by blocks of offsets, and commits meet these counts; only
+    the records of a commit's own block are compared with it one by one. So the
+    log isn't multiplied by the number of groups, and no task gets a whole partition.
     """
     latest = with_keys_present(latest_commits(commits), POSITION)
-    offsets = with_keys_present(rows, ["topic", "partition"]).select("topic", "partition", "offset").distinct()
-    per_position = (
-        offsets.join(latest, ["topic", "partition"])
-        .groupBy(*POSITION)
-        .agg(
-            (F.max("offset") + 1).alias("end_offset"),
-            F.count_if(F.col("offset") >= F.col("committed")).alias("n_behind"),
-        )
+    latest = latest.withColumn("own", floor_div("committed", LAG_BLOCK))
+    offsets = rows.select(*IDENTITY, floor_div("offset", LAG_BLOCK).alias("block"))
+    offsets = with_keys_present(offsets, [*IDENTITY, "block"]).distinct()
+    counts = offsets.groupBy("topic", "partition", "block").agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("last"))
+    later = F.when(F.col("block") > F.col("own"), F.col("n"))
+    whole = latest.join(counts, ["topic", "partition"]).select(*POSITION, "last", later.alias("n"))
+    own = latest.join(offsets, ["topic", "partition"]).where("block = own AND offset >= committed")
+    own = own.groupBy(*POSITION).agg(F.max("offset").alias("last"), F.count(F.lit(1)).alias("n"))
+    per_position = whole.unionByName(own).groupBy(*POSITION).agg(
+        (F.max("last") + 1).alias("end_offset"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_behind")
     )
     return latest.join(per_position, POSITION, "left").select(
         *POSITION,

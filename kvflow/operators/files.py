@@ -11,6 +11,7 @@ from kvflow.operators.ordered import previous_within
 from kvflow.session import materialize
 from kvflow.sources.files import file_name_of
 
+COPY_SALTS = 16
 BOM_HEX = "EFBBBF"  # UTF-8 byte-order mark
 SAMPLE_NAME_PATTERN = r"\A(.+)_([0-9]+)_sample\.csv\z"  # greedy writer: the last '_<n>_sample.csv' wins
 
@@ -50,9 +51,13 @@ def landing_file_profile(files: DataFrame) -> DataFrame:
     # One small row per file: materialised once, so the file contents are
     # read a single time although the rows are joined with their own counts.
     stats = materialize(stats)
-    copies = stats.groupBy("content_md5").agg(F.count(F.lit(1)).alias("n_same_content"))
-    return stats.join(copies, "content_md5").select(
-        "path", "n_lines", "n_empty_lines", "line_end", "has_bom", "utf8_ok", "content_md5", "n_same_content"
+    copies = stats.groupBy("content_md5").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Many files may have the same bytes: they are spread over COPY_SALTS tasks.
+    copies = copies.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(COPY_SALTS - 1))))
+    salted = stats.withColumn("salt", F.pmod(F.xxhash64("path"), F.lit(COPY_SALTS)).cast("int"))
+    return salted.join(copies, ["content_md5", "salt"], "left").select(
+        "path", "n_lines", "n_empty_lines", "line_end", "has_bom", "utf8_ok", "content_md5",
+        F.coalesce("n", F.lit(1)).cast("long").alias("n_same_content"),
     )
 
 
@@ -109,6 +114,40 @@ def sink_chunk_gaps(files: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFr
     return spans.select("writer", F.explode(missing).alias("missing_chunk_no"))
 
 
+def sample_file_records(files: DataFrame) -> DataFrame:
+    """The records in sample files: path, record_no (from 1), key, value, complete.
+
+    A record starts at each line with a comma, its key before the first one; lines
+    without a comma continue the value before them, as a value may hold line
+    feeds, and are skipped at the start of a file. 'null' reads as null.
+    `complete` is false for a last record that no line feed ends, as in a file
+    that was cut off. Files that aren't samples are left out.
+    """
+    samples = classify_sink_files(files).where("kind = 'sample'").select("path", decode_utf8("content").alias("text"))
+    ended = F.col("text").endswith("\n")
+    lines = F.when(ended, F.expr("left(text, length(text) - 1)")).otherwise(F.col("text"))
+    records = F.filter(F.split(lines, "\n(?=[^\n]*,)"), lambda r: r.contains(","))
+    rows = samples.select("path", ended.alias("ended"), F.size(records).alias("n"), F.posexplode(records).alias("pos", "record"))
+    field = {"key": F.substring_index("record", ",", 1), "value": F.expr("substring(record, locate(',', record) + 1)")}
+    return rows.select(
+        "path",
+        (F.col("pos") + 1).cast("long").alias("record_no"),
+        *[F.nullif(text, F.lit("null")).alias(name) for name, text in field.items()],
+        (F.col("ended") | (F.col("pos") + 1 < F.col("n"))).alias("complete"),
+    )
+
+
+def compare_folders(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per file name in either listing (`path`, `content`): the MD5 of its bytes
+    in each, null if absent, and whether both have the `same`."""
+    sides = [
+        side.select(file_name_of("path").alias("file_name"), F.md5("content").alias(name))
+        for side, name in ((first, "md5_first"), (second, "md5_second"))
+    ]
+    same = F.coalesce(F.col("md5_first") == F.col("md5_second"), F.lit(False))
+    return sides[0].join(sides[1], "file_name", "full").withColumn("same", same)
+
+
 def present_names(listing: DataFrame) -> DataFrame:
     """Logical file names in a folder listing (see `file_name_of`)."""
     return listing.select(file_name_of("path").alias("name"))

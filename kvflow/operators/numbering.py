@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvflow.operators.util import floor_div, require_keys, with_keys_present
+from kvflow.session import materialize
 
 DEFAULT_BLOCK = 1 << 20  # order values per block; bounds a window partition
 
@@ -117,7 +118,8 @@ def number_in_order(
     n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     within = number_within(df, [group_col], order_col, "_local", block_size)
     counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(n_ranges, group_col).withColumn("_range", F.spark_partition_id())
+    # Stored once: both uses below must see the same ranges.
+    ranged = materialize(counts.repartitionByRange(n_ranges, group_col).withColumn("_range", F.spark_partition_id()))
     range_totals = ranged.groupBy("_range").agg(F.sum("_n").alias("_rn"))
     # One row per range: a bounded table, so a window over all of it is cheap.
     over_ranges = Window.orderBy("_range")

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from kvflow.functions import decode_utf8, utf8_ok
 from kvflow.functions.util import as_col
+from kvflow.operators.numbering import number_in_order
+from kvflow.operators.util import floor_div
 
 IDENTITY = ("topic", "partition", "offset")
 
@@ -31,6 +33,20 @@ def distinct_records(df: DataFrame, cols=None, identity=IDENTITY) -> DataFrame:
     return df.select(*keep).distinct()
 
 
+def with_positions(
+    rows: DataFrame, group_col: str, order_col: str, first_offset: int = 0, partitions: int = 6, run: int = 10_000
+) -> DataFrame:
+    """Give new records the `partition` and `offset` that a message log would.
+
+    Offsets rise with (`group_col`, `order_col`), e.g. path and line number, from
+    `first_offset` on; each is used once over all partitions, which so have gaps.
+    Runs of up to `run` consecutive records of a group share a partition.
+    """
+    numbered = number_in_order(rows, group_col, order_col, "offset")
+    dealt = F.pmod(F.xxhash64(F.col(group_col), floor_div(order_col, run)), F.lit(partitions)).cast("int")
+    return numbered.withColumn("partition", dealt).withColumn("offset", F.col("offset") + first_offset)
+
+
 def decode_kv(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Replace byte key and value columns by their UTF-8 text."""
     return df.withColumns({key: decode_utf8(key), value: decode_utf8(value)})

@@ -83,11 +83,12 @@ def sample_estimated_totals(
     """Sampled records per group and the count they imply.
 
     The estimate is the Horvitz-Thompson total: sampled records divided by the
-    inclusion probability.
+    inclusion probability. Only sampled identities are shuffled; the other
+    records leave one row for each group and task.
     """
-    recs = distinct_records(records, list(group_cols), identity)
-    n = F.count_if(in_sample(percentage, identity, seed)).alias("n_sampled")
-    return recs.groupBy(*group_cols).agg(n).withColumn(
+    sampled = F.when(in_sample(percentage, identity, seed), F.struct(*identity)).alias("sampled")
+    recs = records.select(*group_cols, sampled).distinct()
+    return recs.groupBy(*group_cols).agg(F.count("sampled").alias("n_sampled")).withColumn(
         "est_records", F.col("n_sampled").cast("double") * F.lit(100.0 / percentage)
     )
 

@@ -19,6 +19,11 @@ def sink_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.sink_file_audit(tables.load(spark, tables_dir, tables.SINK_FILES))
 
 
+def load_sample_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sample folder's files as key/value records again."""
+    return files.sample_file_records(tables.load(spark, tables_dir, tables.SINK_FILES))
+
+
 def sink_chunk_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per writer of the sample folder: chunk numbers without a file."""
     return files.sink_chunk_gaps(tables.load(spark, tables_dir, tables.SINK_FILES))

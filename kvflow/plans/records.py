@@ -20,13 +20,15 @@ from kvflow.operators import records as rec
 from kvflow.operators import validation
 from kvflow.operators.archive import merge_new_identities
 from kvflow.plans.log_reports import UTF8_HEX_GRAMMAR
-from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_LINES_COPY, DEMO_NUM, TRACE_STAGE
+from kvflow.plans.streams import run_sampler
+from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_LINES_COPY, DEMO_NUM, SHIPPED_PERCENTAGE, TRACE_STAGE
 from kvflow.session import materialize, new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.files import file_lines
 from kvflow.sources.synthetic import synthetic_triples as generate_triples
 from kvflow.sources.synthetic import triple_feed
-from kvflow.sources.topics import TopicLog
+from kvflow.sources.topics import TopicLog, next_offset
+from kvflow.streaming.chunker import full_chunks
 from kvflow.streaming.jobs import doubled_value
 
 log = logging.getLogger(__name__)
@@ -140,7 +142,7 @@ def validate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """demo-kv values checked against the (a,b,c) format and ranges; invalid
     records are also written to a quarantine table."""
     recs = rec.distinct_records(_records(spark, tables_dir, DEMO_KV), ["value"])
-    checked = materialize(validation.validate_triples(recs))
+    checked = validation.validate_triples(recs)
     checked.where(~F.col("valid")).write.mode("append").parquet(new_work_dir(spark, "triples_quarantine"))
     return checked
 
@@ -154,10 +156,8 @@ def export_topic_text(records: DataFrame, folder: str) -> DataFrame:
     over several part files rather than sent to one task.
     """
     recs = rec.distinct_records(records, KV)
-    lines = materialize(
-        recs.select(
-            "topic", "partition", "offset", format_line(decode_utf8("key"), decode_utf8("value"), sep="\t").alias("line")
-        )
+    lines = recs.select(
+        "topic", "partition", "offset", format_line(decode_utf8("key"), decode_utf8("value"), sep="\t").alias("line")
     )
     ordered = lines.orderBy("topic", "partition", "offset")
     ordered.select("topic", F.col("line").alias("value")).write.mode("append").partitionBy("topic").text(folder)
@@ -179,7 +179,7 @@ def generate_triple_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded stand-in for the demo feed: one triple per demo-kv identity,
     written to topic demo-kv of a new topic log."""
     ids = _records(spark, tables_dir, DEMO_KV).select("partition", "offset").distinct()
-    feed = materialize(triple_feed(ids))
+    feed = triple_feed(ids)
     out = feed.select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
         F.lit(DEMO_KV).alias("topic"), "partition", "offset",
@@ -199,15 +199,39 @@ def write_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed text files as null-key records, one per line, written to topic
-    demo-kv of a new topic log."""
-    files = tables.load(spark, tables_dir, tables.LANDING_FILES)
-    lines = file_lines(files).select("path", "line_no", F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
-    lines = materialize(lines)
-    out = rec.encode_kv(lines).select("key", "value", F.lit(DEMO_KV).alias("topic"))
-    TopicLog(new_work_dir(spark, "ingest_log")).write(out, "ingest-text-files")
+    demo-kv of a new topic log, each with a partition and offset."""
+    lines = _landed_lines(spark, tables_dir)
+    append_lines(lines, TopicLog(new_work_dir(spark, "ingest_log")), "ingest-text-files")
     return lines
 
 
+def _landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = tables.load(spark, tables_dir, tables.LANDING_FILES)
+    return file_lines(files).select("path", "line_no", F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
+
+
+def append_lines(lines: DataFrame, log_: TopicLog, writer: str, first_offset: int = 0) -> DataFrame:
+    """Write lines (`path`, `line_no`, `key`, `value`) to topic demo-kv of `log_`.
+    Returns them as stored, with the `partition` and `offset` that each got."""
+    placed = materialize(rec.with_positions(lines, "path", "line_no", first_offset))
+    log_.write(rec.encode_kv(placed).select("key", "value", F.lit(DEMO_KV).alias("topic"), "partition", "offset"), writer)
+    return placed
+
+
+def feed_files_to_sampler(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed text files appended to topic demo-kv behind its present records,
+    then sampled at 100 percent into 100-record files: each line with its place
+    in the topic and its chunk, null while that chunk is unfinished."""
+    folder = new_work_dir(spark, "feed_files_to_sampler")
+    log_ = TopicLog(f"{folder}/log")
+    placed = append_lines(_landed_lines(spark, tables_dir), log_, "landed-files", next_offset(_records(spark, tables_dir, DEMO_KV)))
+    run_sampler(log_.read_stream(spark, DEMO_KV), f"{folder}/files", f"{folder}/checkpoint", SHIPPED_PERCENTAGE)
+    chunks = full_chunks(spark, f"{folder}/checkpoint").select("partition", "chunk_no", F.explode("offsets").alias("offset"))
+    return placed.join(chunks, ["partition", "offset"], "left").select(
+        "path", "line_no", "key", "value", "partition", "offset", "chunk_no"
+    )
+
+
 def archive_frame(rows: DataFrame) -> DataFrame:
     """Archive rows: identity, timestamps, raw bytes and decoded text."""
     return rows.select(

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.functions import decode_utf8
+from kvflow.functions import decode_utf8, parse_long
 from kvflow.operators.chunks import DEFAULT_SIZE
 from kvflow.plans.topics import DEMO_KV, DEMO_KV_OUTPUT, DEMO_NUM, DEMO_NUM_DOUBLED, SHIPPED_PERCENTAGE, SAMPLE_PERCENTAGE
 from kvflow.session import new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.topics import RECORD_SCHEMA, TopicLog
-from kvflow.streaming import jobs
+from kvflow.streaming import jobs, latest
 from kvflow.streaming.chunker import chunk_writer, full_chunks
 from kvflow.streaming.runner import run_available
 from kvflow.streaming.sampler import read_chunk_report, sample_files_writer, sampled_lines
@@ -98,6 +98,38 @@ def count_chunks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_chunks(spark, checkpoint).select("partition", "chunk_no", "n_records", "first_offset", "last_offset")
 
 
+def hourly_key_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """demo-num readings per key and UTC hour of their timestamp: valid and other
+    readings and the valid ones' exact sum.
+
+    The stream lands each reading, parsed, in a table; the totals are taken from
+    it, so a reading counts in its hour however late it comes, and once however
+    often it landed.
+    """
+    folder = new_work_dir(spark, "hourly_key_totals")
+    readings = record_stream(spark, tables_dir).where(F.col("topic") == DEMO_NUM)
+    parsed = readings.select("partition", "offset", "key", "timestamp", parse_long(decode_utf8("value")).alias("n"))
+    writer = parsed.writeStream.format("parquet").option("path", f"{folder}/readings")
+    run_available(writer.option("checkpointLocation", f"{folder}/checkpoint"))
+    seconds = F.unix_seconds("timestamp")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start")
+    landed = spark.read.schema(parsed.schema).parquet(f"{folder}/readings").distinct()
+    return landed.groupBy("key", hour).agg(
+        F.count("n").alias("n_valid"),
+        F.count_if(F.col("n").isNull()).alias("n_invalid"),
+        F.sum(F.col("n").cast("decimal(19,0)")).cast("decimal(38,0)").alias("total"),
+    )
+
+
+def latest_value_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current value of every demo-num key of a partition, kept in a table as
+    records arrive; a null value removes its key."""
+    folder = new_work_dir(spark, "latest_value_by_key")
+    records = record_stream(spark, tables_dir).where(F.col("topic") == DEMO_NUM)
+    run_available(latest.changes_writer(records, f"{folder}/changes", f"{folder}/checkpoint"))
+    return latest.current_values(spark, f"{folder}/changes")
+
+
 def run_sampler(records: DataFrame, folder: str, checkpoint: str, percentage: float, topic: str = DEMO_KV) -> None:
     """Run the sampler job over a record stream until it has caught up."""
     stream = records.where(F.col("topic") == topic)

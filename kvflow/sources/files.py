@@ -41,10 +41,14 @@ def folder_has_files(folder: str) -> bool:
     filesystem, base = filesystem_of(folder)
     if filesystem.get_file_info(base).type == fs.FileType.NotFound:
         return False
-    for info in filesystem.get_file_info(fs.FileSelector(base, recursive=True)):
-        name = info.path.rsplit("/", 1)[-1]
-        if info.type == fs.FileType.File and not name.startswith((".", "_")):
-            return True
+    folders = [base]
+    while folders:  # one folder at a time, up to the first file
+        for info in filesystem.get_file_info(fs.FileSelector(folders.pop())):
+            if info.base_name.startswith((".", "_")):
+                continue
+            if info.type == fs.FileType.File:
+                return True
+            folders.append(info.path)
     return False
 
 

@@ -30,9 +30,12 @@ def triple_feed(identities: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
     )
 
 
-def synthetic_triple_stream(spark: SparkSession, rows_per_batch: int, seed=DEFAULT_SEED, num_partitions: int | None = None) -> DataFrame:
+def synthetic_triple_stream(
+    spark: SparkSession, rows_per_batch: int, seed=DEFAULT_SEED, num_partitions: int | None = None, topic_partitions: int = 6
+) -> DataFrame:
     """An unbounded, repeatable demo feed: null-key records whose value is
-    the seeded triple of a running id, `rows_per_batch` per micro-batch.
+    the seeded triple of a running id, `rows_per_batch` per micro-batch. Ids are
+    dealt in turn to `topic_partitions`, each with gapless offsets from 0.
 
     Built on the `rate-micro-batch` source, so ids (and therefore values) do
     not depend on timing and a restart continues the same sequence.
@@ -41,4 +44,10 @@ def synthetic_triple_stream(spark: SparkSession, rows_per_batch: int, seed=DEFAU
     if num_partitions:
         reader = reader.option("numPartitions", str(num_partitions))
     ids = reader.load().select(F.col("value").alias("id"))
-    return ids.select("id", F.lit(None).cast("string").alias("key"), seeded_triple(F.col("id"), seed=seed).alias("value"))
+    return ids.select(
+        "id",
+        (F.col("id") % topic_partitions).cast("int").alias("partition"),
+        F.expr(f"id div {int(topic_partitions)}").alias("offset"),
+        F.lit(None).cast("string").alias("key"),
+        seeded_triple(F.col("id"), seed=seed).alias("value"),
+    )

@@ -43,6 +43,12 @@ _BATCH = "batch"  # sub-folder of one write inside a topic folder
 _LOG_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField(_BATCH, StringType())])
 
 
+def next_offset(records: DataFrame) -> int:
+    """An offset above all of `records`; 0 when there are none."""
+    highest = records.agg(F.max("offset")).first()[0]
+    return 0 if highest is None else highest + 1
+
+
 def _topic_list(topics) -> list[str]:
     return [topics] if isinstance(topics, str) else list(topics)
 
@@ -145,6 +151,10 @@ class TopicLog:
         log = spark.read.schema(StructType([*_LOG_SCHEMA.fields, StructField(SOURCE_TOPIC, StringType())]))
         return log.option("basePath", self.root).parquet(self.root).select(*RECORD_COLUMNS, SOURCE_TOPIC)
 
+    def next_offset(self, spark: SparkSession, topic: str) -> int:
+        """An offset above every one that a folder log's `topic` holds, in any partition."""
+        return next_offset(self.read(spark, topic))
+
     # -- writing -------------------------------------------------------------
     @staticmethod
     def _producer_frame(df: DataFrame) -> DataFrame:

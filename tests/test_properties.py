@@ -1,65 +1,47 @@
 """Laws of the chunker and the sampler, over many generated inputs."""
 
-import pandas as pd
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from kvflow.operators.sampling import bernoulli_sample
-from kvflow.streaming.chunker import _chunk_fn
-
-
-class FakeState:
-    """Stands in for Spark's GroupState between calls."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-@st.composite
-def split_offsets(draw):
-    offsets = sorted(draw(st.sets(st.integers(0, 5000), max_size=400)))
-    cuts = sorted(draw(st.sets(st.integers(0, len(offsets)), max_size=6)))
-    batches, start = [], 0
-    for c in [*cuts, len(offsets)]:
-        part = offsets[start:c]
-        # A landed copy of a record arrives again in the same micro-batch.
-        copies = draw(st.lists(st.sampled_from(part), max_size=3)) if part else []
-        batches.append(part + copies)
-        start = c
-    size = draw(st.integers(1, 60))
-    return offsets, batches, size
-
-
-@settings(max_examples=150, deadline=None)
-@given(split_offsets())
-def test_stream_chunks_equal_batch_chunks(case):
-    offsets, batches, size = case
-    emit = _chunk_fn(["partition"], size, "offset", "line")
-    state, emitted = FakeState(), []
-    for part in batches:
-        frame = pd.DataFrame({"offset": part, "line": [f"l{o}" for o in part]})
-        for out in emit((0,), iter([frame.sample(frac=1, random_state=len(part))]), state):
-            emitted += out.to_dict("records")
-    n_full = len(offsets) // size
-    assert [c["chunk_no"] for c in emitted] == list(range(n_full))
-    for c in emitted:
-        chunk = offsets[c["chunk_no"] * size : (c["chunk_no"] + 1) * size]
-        assert (c["first_offset"], c["last_offset"], c["n_records"]) == (chunk[0], chunk[-1], size)
-        assert c["body"] == "\n".join(f"l{o}" for o in chunk)
-    pending = list(state.value[2]) if state.value else []
-    assert pending == offsets[n_full * size :]
+from kvflow.session import new_work_dir
+from kvflow.streaming.chunker import chunk_writer, full_chunks
+from kvflow.streaming.runner import run_available
+
+
+def random_splits(rng, shards, batches):
+    """Per shard: offsets that rise over `batches` micro-batches cut at random, some
+    empty. Landed copies come again in the same micro-batch or in a later one."""
+    offsets, parts = {}, [[] for _ in range(batches)]
+    for shard in range(shards):
+        own = offsets[shard] = sorted(rng.sample(range(5000), rng.randrange(400)))
+        cuts = [0, *sorted(rng.randrange(len(own) + 1) for _ in range(batches - 1)), len(own)]
+        for i, part in enumerate(parts):
+            part += [(shard, o) for o in own[cuts[i] : cuts[i + 1]]]
+            part += [(shard, rng.choice(own[: cuts[i + 1]])) for _ in range(3) if cuts[i + 1]]
+    return offsets, parts
+
+
+@pytest.mark.parametrize("size", [1, 7, 60])
+def test_stream_chunks_equal_batch_chunks(spark, size):
+    offsets, parts = random_splits(random.Random(size), shards=40, batches=4)
+    folder = new_work_dir(spark, "test_splits")
+    schema = "partition int, offset long, line string"
+    for part in parts:
+        spark.createDataFrame([(p, o, f"l{o}") for p, o in part], schema).write.mode("append").parquet(f"{folder}/in")
+        lines = spark.readStream.schema(schema).parquet(f"{folder}/in")
+        # The text of each chunk is kept in place of a file name.
+        run_available(chunk_writer(lines, f"{folder}/ck", size, ["partition"], lambda c: c.withColumn("file_name", F.col("body"))))
+    found = full_chunks(spark, f"{folder}/ck", ["partition"]).collect()
+    expected = {
+        (shard, i // size): (size, own[i], own[i + size - 1], "\n".join(f"l{o}" for o in own[i : i + size]))
+        for shard, own in offsets.items()
+        for i in range(0, len(own) - size + 1, size)
+    }
+    assert len(found) == len(expected)
+    assert {(r["partition"], r["chunk_no"]): (r["n_records"], r["first_offset"], r["last_offset"], r["file_name"]) for r in found} == expected
 
 
 def test_sampling_laws(spark):
