@@ -139,12 +139,13 @@ def quarantine_bad_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """demo-kv values checked against the (a,b,c) format and ranges; invalid
-    records are also written to a quarantine table."""
+    """demo-kv values checked against the (a,b,c) format and ranges, stored apart as
+    valid records and a quarantine; returns both."""
     recs = rec.distinct_records(_records(spark, tables_dir, DEMO_KV), ["value"])
     checked = validation.validate_triples(recs)
-    checked.where(~F.col("valid")).write.mode("append").parquet(new_work_dir(spark, "triples_quarantine"))
-    return checked
+    folder = new_work_dir(spark, "validated_triples")
+    checked.write.mode("append").partitionBy("valid").parquet(folder)
+    return spark.read.schema(checked.schema).parquet(folder).select(checked.columns)
 
 
 def export_topic_text(records: DataFrame, folder: str) -> DataFrame:
@@ -177,15 +178,16 @@ def synthetic_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def generate_triple_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded stand-in for the demo feed: one triple per demo-kv identity,
-    written to topic demo-kv of a new topic log."""
+    written to topic demo-kv of a new topic log and read back."""
     ids = _records(spark, tables_dir, DEMO_KV).select("partition", "offset").distinct()
     feed = triple_feed(ids)
     out = feed.select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
         F.lit(DEMO_KV).alias("topic"), "partition", "offset",
     )
-    TopicLog(new_work_dir(spark, "triple_feed_log")).write(out, "generate-triple-feed")
-    return feed
+    log_ = TopicLog(new_work_dir(spark, "triple_feed_log"))
+    log_.write(out, "generate-triple-feed")
+    return rec.decode_kv(log_.read(spark, DEMO_KV)).select("partition", "offset", "key", "value")
 
 
 def write_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:

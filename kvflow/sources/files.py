@@ -98,16 +98,23 @@ def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     )
 
 
+FILES_AT_ONCE = 8  # written by one task; each mostly waits for the storage
+
+
 def _file_writer(folder: str):
-    """A function (name, text) -> bytes written, or None where the name exists."""
+    """A function that writes texts under their names and returns the bytes of each,
+    or None where the name exists or the name or text is null."""
     import uuid
+    from concurrent.futures import ThreadPoolExecutor
 
     from pyarrow import fs
 
     filesystem, base = filesystem_of(folder)
     filesystem.create_dir(base, recursive=True)
 
-    def write(name: str, text: str) -> int | None:
+    def write(name: str | None, text: str | None) -> int | None:
+        if name is None or text is None:
+            return None
         target = f"{base}/{name}"
         if filesystem.get_file_info(target).type != fs.FileType.NotFound:
             return None
@@ -118,7 +125,11 @@ def _file_writer(folder: str):
         filesystem.move(tmp, target)
         return len(data)
 
-    return write
+    def write_all(names, texts) -> list[int | None]:
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            return list(pool.map(write, names, texts))
+
+    return write_all
 
 
 def with_files_written(chunks: DataFrame, folder: str, name: str = "file_name", body: str = "body") -> DataFrame:
@@ -134,9 +145,7 @@ def with_files_written(chunks: DataFrame, folder: str, name: str = "file_name",
     def write(batches):
         put = _file_writer(folder)
         for batch in batches:
-            for file_name, text in zip(batch.column(name).to_pylist(), batch.column(body).to_pylist()):
-                if file_name is not None and text is not None:
-                    put(file_name, text)
+            put(batch.column(name).to_pylist(), batch.column(body).to_pylist())
             yield batch.drop_columns([body])
 
     return chunks.mapInArrow(write, chunks.drop(body).schema)
@@ -159,7 +168,7 @@ def write_chunk_files(
 
         put = _file_writer(folder)
         for pdf in batches:
-            sizes = [put(file_name, text) for file_name, text in zip(pdf["n"], pdf["b"])]
+            sizes = put(pdf["n"], pdf["b"])
             written = [n is not None for n in sizes]
             yield pd.DataFrame({"file_name": pdf["n"], "written": written, "n_bytes": pd.array(sizes, dtype="Int64")})
 
