@@ -98,6 +98,15 @@ def test_one_text_beyond_a_shard_is_split_evenly(spark):
     assert placed.groupby("shard").size().tolist() == [75] * 4
 
 
+def test_pairs_stay_together_beside_one_text_on_a_third_of_the_rows(spark):
+    texts = ["same"] * 4000 + [f"pair {i // 2}" for i in range(7800)] + [f"own {i}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    placed = sharding.balanced_shards(docs, "doc_id", "text").toPandas()
+    assert placed.groupby("shard").size().tolist() == [750] * 16
+    shards = placed.assign(text=placed.key.map(dict(enumerate(texts)))).groupby("text").shard.nunique()
+    assert shards.pop("same") <= 7 and shards.max() == 1
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages with their own syllables.
     import random
