@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from bisect import bisect_left, insort
 from functools import lru_cache
 
 import numpy as np
@@ -119,20 +120,22 @@ def best_fit(
     tokens: int,
     most_pieces: int | None = None,
     most_cost: int | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sequence of each piece, and its offset there in tokens.
 
     `weights` rate the residual tokens, pieces and attention cost, each as a
-    share of its capacity. Lengths must be 1 to `tokens`.
+    share of its capacity; by default, pieces and cost decide between sequences
+    with equal tokens left. Lengths must be 1 to `tokens`.
     """
     most_pieces = most_pieces or tokens
     most_cost = most_cost or tokens * tokens
-    w_tokens, w_pieces, w_cost = weights
-    levels: list[list[int]] = [[] for _ in range(tokens + 1)]  # open sequences by tokens left
+    # By default less than one token's difference, so that the others only break ties.
+    w_tokens, w_pieces, w_cost = weights or (1.0, 0.25 / tokens**2, 0.25 / tokens**2)
+    # Open sequences by tokens left and pieces left: (cost left, sequence) in order.
+    levels: list[dict[int, list[tuple[int, int]]]] = [{} for _ in range(tokens + 1)]
     filled = 0  # bit r is set if levels[r] has any
-    pieces_left: list[int] = []
-    cost_left: list[int] = []
+    opened = 0
     sequence, offset = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
     for i in np.argsort(-lengths, kind="stable").tolist():
         n = int(lengths[i])
@@ -146,35 +149,29 @@ def best_fit(
             least = w_tokens * ((level - n) / tokens) ** 2  # of any sequence from this level on
             if least >= best_norm:
                 break
-            for at in range(len(levels[level]) - 1, -1, -1):
-                own = levels[level][at]
-                if pieces_left[own] < 1 or cost_left[own] < cost:
+            for pieces, alike in levels[level].items():
+                at = bisect_left(alike, (cost,))  # the least cost left that holds the piece
+                if at == len(alike):
                     continue
-                norm = least
-                norm += w_pieces * ((pieces_left[own] - 1) / most_pieces) ** 2 + w_cost * ((cost_left[own] - cost) / most_cost) ** 2
+                norm = least + w_pieces * ((pieces - 1) / most_pieces) ** 2 + w_cost * ((alike[at][0] - cost) / most_cost) ** 2
                 if norm < best_norm:
-                    best, best_norm = (level, at), norm
-                    if norm == least:
-                        break
+                    best, best_norm = (level, pieces, at), norm
             rest >>= skip + 1
             level += 1
         if best is None:
-            own, left = len(pieces_left), tokens
-            pieces_left.append(most_pieces)
-            cost_left.append(most_cost)
+            own, left, pieces, cost_left = opened, tokens, most_pieces, most_cost
+            opened += 1
         else:
-            left, at = best
-            own = levels[left][at]
-            levels[left][at] = levels[left][-1]
-            levels[left].pop()
+            left, pieces, at = best
+            cost_left, own = levels[left][pieces].pop(at)
+            if not levels[left][pieces]:
+                del levels[left][pieces]
             if not levels[left]:
                 filled &= ~(1 << left)
         sequence[i], offset[i] = own, tokens - left
-        pieces_left[own] -= 1
-        cost_left[own] -= cost
-        left -= n
-        if left and pieces_left[own]:
-            levels[left].append(own)
+        left, pieces, cost_left = left - n, pieces - 1, cost_left - cost
+        if left and pieces:
+            insort(levels[left].setdefault(pieces, []), (cost_left, own))
             filled |= 1 << left
     return sequence, offset
 
@@ -184,7 +181,7 @@ def pack(
     tokens: int = SEQUENCE_TOKENS,
     most_pieces: int | None = None,
     most_cost: int | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] | None = None,
     group_pieces: int = GROUP_PIECES,
 ) -> DataFrame:
     """`pieces` (with a `length` column) plus `sequence_id` and `offset`.

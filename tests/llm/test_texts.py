@@ -91,3 +91,11 @@ def test_best_fit_holds_every_capacity():
     assert np.bincount(sequence).max() <= 3
     assert np.bincount(sequence, weights=lengths**2).max() <= 10000
     assert len(set(zip(sequence, offset))) == len(lengths)
+
+
+def test_best_fit_breaks_ties_by_pieces_and_cost():
+    # The last piece meets two sequences with 20 tokens left; the first has less attention cost left.
+    assert packing.best_fit(np.array([80, 45, 35, 10]), 100)[0].tolist() == [0, 1, 1, 0]
+    lengths = np.random.default_rng(3).integers(1, 100, 5000)
+    by_tokens = packing.best_fit(lengths, 100, weights=(1, 0, 0))[0]
+    assert packing.best_fit(lengths, 100)[0].max() == by_tokens.max()
