@@ -20,6 +20,7 @@ LETTERS = 4
 LETTER_BITS = 8  # room for 128 dimensions; more are hashed by their first 128 turned axes
 CANDIDATES = 0.1  # of a block; a search goes up until its trees hold so many
 BLOCK_ROWS = 16_000
+DIGITS = 12  # of a cosine; what lies beyond is rounding error and would break ties
 
 
 def letters(vectors: np.ndarray, turns: np.ndarray) -> np.ndarray:
@@ -87,7 +88,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     """The best `k` rows of a block for each query: query numbers, row ids and cosines."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
-    # Equal vectors are searched once; the k + 1 smallest ids of each are enough.
+    # Equal vectors are searched once.
     _, first, group = np.unique(vectors.view(f"V{vectors.shape[1] * 8}").ravel(), return_index=True, return_inverse=True)
     members = np.argsort(group, kind="stable")
     starts = np.append(np.searchsorted(group[members], np.arange(len(first))), len(group))
@@ -99,24 +100,29 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     out = []
     least = max((k + 1) * TREES, int(CANDIDATES * len(unit)))
     for number, found in enumerate(forest.candidates(queries / query_norms[:, None], least)):
-        near = unit[found] @ queries[number]
-        if len(found) > 4 * k:  # far more than can be in the result
-            found = found[np.argpartition(-near, 4 * k)[: 4 * k]]
+        # So many vectors, and the smallest ids of each, hold the result besides the query's own rows.
+        own_id = query_ids[number]
+        most = k + int(np.searchsorted(ids, own_id, side="right") - np.searchsorted(ids, own_id))
+        if len(found) > most:
+            near = unit[found] @ queries[number] / query_norms[number]
+            found = found[near >= np.partition(near, -most)[-most] - 2 * 10.0**-DIGITS]
         # The exact measure, summed alike in every block so that ties stay ties.
         score = (distinct[found] * queries[number]).sum(axis=1) / (norms[found] * query_norms[number])
+        score = score.round(DIGITS)
+        best = np.lexsort((ids[first[found]], -score))[:most]
         rows = [
             (-s, i)
-            for s, own in zip(score.tolist(), found.tolist())
-            for i in ids[members[starts[own] : starts[own + 1]][: k + 1]].tolist()
-            if i != query_ids[number]
+            for s, own in zip(score[best].tolist(), found[best].tolist())
+            for i in ids[members[starts[own] : starts[own + 1]][:most]].tolist()
+            if i != own_id
         ]
-        out += [(int(query_ids[number]), i, -s) for s, i in sorted(rows)[:k]]
+        out += [(int(own_id), i, -s) for s, i in sorted(rows)[:k]]
     return out
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """`query_id, rank, vec_id, score`: the `k` rows of `vectors` found nearest to
-    each row of `queries` by cosine, ties to the smaller id, without the query's own id.
+    each row of `queries` by cosine to DIGITS decimals, ties to the smaller id, without the query's own id.
 
     Vectors that are null, empty, all zero, or hold null or non-finite values
     take no part, nor do rows without an id; only vectors of equal length are

@@ -98,3 +98,12 @@ def test_nearest_finds_nine_in_ten_and_exact_ties(spark, separate_tasks):
         assert np.allclose(own.score, scores[own.vec_id])
     assert hits >= 0.9 * len(found) and len(found) == 300
     assert found[found.query_id == 100].sort_values("rank").vec_id.tolist() == [7, 101, 102, 103, 104]
+
+
+def test_many_equal_cosines_go_by_id():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(300, 32))
+    ids = rng.permutation(300)
+    vectors[ids < 60] = vectors[0] * rng.permutation(np.arange(1, 61))[:, None]
+    found = prefix_forest.search_block(ids, vectors, np.array([2]), vectors[ids == 2], k=5)
+    assert [i for _, i, _ in found] == [0, 1, 3, 4, 5]
