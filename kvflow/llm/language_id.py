@@ -148,18 +148,26 @@ def score_texts(models: LanguageModels, texts: list[str | None]) -> tuple[np.nda
 def train(labelled: DataFrame, text: str, lang: str, max_chars: int = TRAINING_CHARS) -> LanguageModels | None:
     """Models of the languages of `labelled`, or None without any usable row.
 
-    Fits on a sample of about `max_chars` characters for each language, chosen
-    by a hash of the text; rows without text or language don't count. The
+    Fits on a sample for each language: the texts with the smallest hashes, until
+    they have `max_chars` characters or a little more, so that no language is left
+    without any. Rows without text or language don't count. The
     rejection limit lies between the bits a character that 99 percent of the
     sample's texts stay under and those of random letters, at REJECT_AT.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}  # a row for each language
+    # Steps of a hash between 0 and 1, each a tenth wider than the one before; some 500 at most.
+    spare = (F.xxhash64("text", F.lit("sample")) / float(1 << 63) + 1) / 2
+    step = F.floor(8 * F.log2(F.greatest(spare, F.lit(2.0**-64)))).cast("int")
+    sizes = rows.groupBy("lang", step.alias("step")).agg(F.sum(F.length("text")).alias("n")).collect()
     if not sizes:
         return None
-    spare = (F.xxhash64("text", F.lit("sample")) / float(1 << 63) + 1) / 2
-    share = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1.0, max_chars / max(n, 1))))])
-    sample = stored(rows.where(spare < share[F.col("lang")]), "language-sample")
+    last, taken = {}, {}
+    for r in sorted(sizes, key=lambda r: r["step"]):
+        if taken.get(r["lang"], 0) < max_chars:
+            last[r["lang"]] = r["step"]
+            taken[r["lang"]] = taken.get(r["lang"], 0) + r["n"]
+    upto = F.create_map(*[F.lit(x) for item in last.items() for x in item])
+    sample = stored(rows.where(step <= upto[F.col("lang")]), "language-sample")
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
     counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).toPandas()  # bounded by max_chars
     languages = sorted(counts["lang"].unique())

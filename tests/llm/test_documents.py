@@ -126,3 +126,10 @@ def test_language_of_held_out_texts(spark):
     assert found[:3] == [("und", True)] * 3 and found[3][1]
     assert language_id.train(odd.selectExpr("*", "'aa' AS lang").limit(0), "text", "lang") is None
     assert {r["lang_pred"] for r in language_id.identify(odd, None).collect()} == {"und"}
+
+
+def test_every_language_gets_training_text(spark):
+    # Made-up texts, each as long as the whole sample of its language may be.
+    rows = [(f"{'abcdefghij'[i]}{'klmnopqrst'[lang % 10]} " * 20, f"l{lang:02}") for lang in range(20) for i in range(10)]
+    models = language_id.train(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", max_chars=60)
+    assert models.languages == [f"l{lang:02}" for lang in range(20)]
