@@ -5,9 +5,9 @@ modificationTime, length, content) are also the shape of a folder listing.
 
 Chunk files are written flat, each under its exact name, by the executors
 holding the chunks (`mapInPandas` with `pyarrow.fs`, which reaches local
-disks, HDFS and object stores). Each file is written to a hidden temporary
-name and then renamed into place, and a name that already exists is skipped,
-so a file is never overwritten and a retried task rewrites nothing.
+disks, HDFS and object stores). Each file appears whole under its name, and a
+name that already exists is skipped, so a file is never overwritten and a
+retried task rewrites nothing; see `create_file` for two writers at once.
 """
 
 from __future__ import annotations
@@ -98,32 +98,56 @@ def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     )
 
 
+def create_file(filesystem, path: str, data: bytes) -> bool:
+    """Write `data` as the new file `path`. False where a file has that name, which keeps its bytes.
+
+    The file shows up whole: it is written under a hidden name first. Of two
+    writers at once, the first wins on local disks (by a hard link) and on HDFS,
+    whose rename refuses names in use. Object stores have no such step; there
+    the later one can still replace the file.
+    """
+    import os
+    import uuid
+
+    from pyarrow import fs
+
+    if filesystem.get_file_info(path).type != fs.FileType.NotFound:
+        return False
+    folder, name = path.rsplit("/", 1)
+    hidden = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(hidden) as stream:
+        stream.write(data)
+    try:
+        if isinstance(filesystem, fs.LocalFileSystem):
+            os.link(hidden, path)
+        else:
+            filesystem.move(hidden, path)
+            return True
+    except OSError:
+        if filesystem.get_file_info(path).type == fs.FileType.NotFound:
+            raise
+        filesystem.delete_file(hidden)
+        return False
+    filesystem.delete_file(hidden)
+    return True
+
+
 FILES_AT_ONCE = 8  # written by one task; each mostly waits for the storage
 
 
 def _file_writer(folder: str):
     """A function that writes texts under their names and returns the bytes of each,
     or None where the name exists or the name or text is null."""
-    import uuid
     from concurrent.futures import ThreadPoolExecutor
 
-    from pyarrow import fs
-
     filesystem, base = filesystem_of(folder)
     filesystem.create_dir(base, recursive=True)
 
     def write(name: str | None, text: str | None) -> int | None:
         if name is None or text is None:
             return None
-        target = f"{base}/{name}"
-        if filesystem.get_file_info(target).type != fs.FileType.NotFound:
-            return None
         data = (text + "\n").encode("utf-8")
-        tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
-        with filesystem.open_output_stream(tmp) as stream:
-            stream.write(data)
-        filesystem.move(tmp, target)
-        return len(data)
+        return len(data) if create_file(filesystem, f"{base}/{name}", data) else None
 
     def write_all(names, texts) -> list[int | None]:
         with ThreadPoolExecutor(FILES_AT_ONCE) as pool:

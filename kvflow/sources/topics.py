@@ -39,6 +39,7 @@ RECORD_SCHEMA = StructType(
 )
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 SOURCE_TOPIC = "src_topic"  # kept beside the record when topics are copied
+ANY_AGE = "36500d"  # Spark skips files dated a week before the newest one unless told otherwise
 _BATCH = "batch"  # sub-folder of one write inside a topic folder
 _LOG_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField(_BATCH, StringType())])
 
@@ -94,11 +95,12 @@ class TopicLog:
     ) -> DataFrame:
         """Stream records of `topics` with the message-log schema.
 
-        `starting="latest"` skips what the topics hold when the query first
-        starts, as a live consumer would. A folder log needs `start_file` (a path
-        beside the checkpoint) to remember that start: a restart with the same
-        file then also delivers what landed in between. Kafka's checkpoint
-        remembers it by itself.
+        `starting="latest"` skips what the topics hold when the stream is first
+        defined, as a live consumer would. A folder log needs `start_file` (a path
+        beside the checkpoint) to remember the files of that moment: a restart with
+        the same path then also delivers what landed in between. Spark doesn't open
+        the files left out, and its file source keeps a list as long as this one.
+        Kafka's checkpoint remembers the position by itself.
         """
         names = _topic_list(topics)
         if self.is_kafka:
@@ -110,20 +112,20 @@ class TopicLog:
         from kvflow.sources.files import filesystem_of
 
         file_schema = StructType([f for f in RECORD_SCHEMA.fields if f.name != "topic"])
-        start_time = _start_time(start_file) if starting == "latest" else None
         streams = []
         for name in names:
             folder = f"{self.root}/topic={name}"
             filesystem, path = filesystem_of(folder)
             filesystem.create_dir(path, recursive=True)
             reader = spark.readStream.schema(file_schema).format("parquet").option("recursiveFileLookup", "true")
+            reader = reader.option("maxFileAge", ANY_AGE)
             if max_files_per_trigger:
                 reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
             one = reader.load(folder)
             if starting == "latest":
-                # The folder log has no broker-side end offset: files already
-                # present when the query is defined are skipped.
-                one = one.where(F.col("_metadata.file_modification_time") > F.lit(start_time))
+                present = _files_at_start(spark, folder, f"{start_file}-{name}" if start_file else None)
+                if present:
+                    one = one.where(~F.col("_metadata.file_path").isin(present))
             elif starting != "earliest":
                 raise ValueError("the folder log supports starting='earliest' or 'latest'")
             streams.append(one.withColumn("topic", F.lit(name)).select(*RECORD_COLUMNS))
@@ -159,7 +161,7 @@ class TopicLog:
     @staticmethod
     def _producer_frame(df: DataFrame) -> DataFrame:
         """Columns a producer sends: key, value, topic, and partition when given."""
-        cols = {c: F.col(c) for c in ("key", "value", "topic")}
+        cols = {"key": F.col("key").cast("binary"), "value": F.col("value").cast("binary"), "topic": F.col("topic")}
         for c, t in (("partition", "int"), ("offset", "long"), ("timestamp", "timestamp"), ("timestampType", "int")):
             cols[c] = F.col(c).cast(t) if c in df.columns else F.lit(None).cast(t)
         if "timestamp" not in df.columns:
@@ -210,27 +212,18 @@ class TopicLog:
         return df.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
 
 
-def _start_time(start_file: str | None):
-    """The time kept in `start_file`, or now, which is then kept there."""
-    import datetime
+def _files_at_start(spark: SparkSession, folder: str, start_file: str | None) -> list[str]:
+    """The files that `folder` held when `start_file` was first given; it keeps their names."""
+    from kvflow.sources.files import create_file, filesystem_of
 
-    from kvflow.sources.files import filesystem_of
+    def listed() -> list[str]:
+        files = spark.read.schema("value binary").option("recursiveFileLookup", "true").parquet(folder)
+        return [r[0] for r in files.select("_metadata.file_path").distinct().collect()]
 
     if start_file is None:
-        return _now()
+        return listed()
     filesystem, path = filesystem_of(start_file)
-    if filesystem.get_file_info(path).is_file:
-        with filesystem.open_input_stream(path) as stream:
-            return datetime.datetime.fromisoformat(stream.read().decode())
-    now = _now()
-    with filesystem.open_output_stream(path) as stream:
-        stream.write(now.isoformat().encode())
-    return now
-
-
-def _now():
-    import datetime
-
-    return datetime.datetime.now(datetime.timezone.utc)
-
-
+    if not filesystem.get_file_info(path).is_file:
+        create_file(filesystem, path, "\n".join(listed()).encode())
+    with filesystem.open_input_stream(path) as stream:
+        return stream.read().decode().splitlines()

@@ -1,7 +1,9 @@
 """Streaming jobs: results read back equal the batch rules, across restarts."""
 
+import os
 import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -12,6 +14,9 @@ from kvflow.plans import sampling, streams
 from kvflow.session import materialize, new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.topics import TopicLog
+from kvflow.streaming.batches import BatchTable
+from kvflow.streaming.chunker import chunk_writer, full_chunks
+from kvflow.streaming.runner import run_available
 from kvflow.streaming.sampler import read_chunk_report
 from tests import brute as B
 from tests.conftest import read_pandas, rows_of
@@ -108,7 +113,6 @@ def test_tail_from_latest(spark, odd_dir):
     log = TopicLog(f"{folder}/in")
     lands = list(land_in_parts(spark, odd_dir, "demo-kv", log, 2))
     lands[0]()
-    time.sleep(1.1)
     q = (
         log.read_stream(spark, "demo-kv", starting="latest")
         .writeStream.format("memory").queryName("tail_test").start()
@@ -126,7 +130,6 @@ def test_tail_from_latest(spark, odd_dir):
 
 
 def test_salted_stream_matches_salted_batch(spark, odd_dir, rows):
-    from kvflow.streaming.runner import run_available
     from kvflow.streaming.sampler import sample_files_writer
 
     folder = new_work_dir(spark, "test_salted_stream")
@@ -193,9 +196,6 @@ def test_reader_starts_before_the_first_write(spark, odd_dir):
 
 @pytest.mark.parametrize("split", [[(0, 300)], [(0, 100), (200, 300), (100, 200)], [(0, 150), (50, 120), (130, 300), (0, 300)]])
 def test_late_records_are_chunked_and_copies_are_not(spark, split):
-    from kvflow.streaming.chunker import chunk_writer, full_chunks
-    from kvflow.streaming.runner import run_available
-
     folder = new_work_dir(spark, "test_late")
     schema = "topic string, partition int, offset long, line string"
     for start, stop in split:
@@ -205,3 +205,57 @@ def test_late_records_are_chunked_and_copies_are_not(spark, split):
     found = full_chunks(spark, f"{folder}/ck").collect()
     assert sorted(r["chunk_no"] for r in found) == [0, 1, 2]
     assert sorted(o for r in found for o in r["offsets"]) == list(range(300))
+
+
+def test_latest_start_ignores_file_times(spark):
+    """Files that land after the start count, even if their storage dates them before it."""
+    folder = new_work_dir(spark, "test_latest_times")
+    log = TopicLog(f"{folder}/in")
+
+    def land(number):
+        log.write(spark.range(number, number + 3).selectExpr("null AS key", "binary(string(id)) AS value", "'t' AS topic", "0 AS partition", "id AS offset"), f"w{number}")
+
+    def follow():
+        stream = log.read_stream(spark, "t", starting="latest", start_file=f"{folder}/start")
+        run_available(stream.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ck"))
+        return sorted(r["offset"] for r in spark.read.schema("offset long").parquet(f"{folder}/out").collect())
+
+    land(0)
+    assert follow() == []
+    land(10)
+    for path in Path(folder.removeprefix("file:")).rglob("batch=w10/*.parquet"):
+        os.utime(path, (1, 1))
+    assert follow() == [10, 11, 12]
+    land(20)
+    assert follow() == [10, 11, 12, 20, 21, 22]
+
+
+def test_chunker_reads_few_folders_of_a_long_stream(spark, monkeypatch):
+    """Late and repeated records after many micro-batches, with a bounded number of folders read."""
+    opened = []
+    read = BatchTable._read
+    monkeypatch.setattr(BatchTable, "_read", lambda self, spark, parts: opened.append(len(parts)) or read(self, spark, parts))
+    folder = new_work_dir(spark, "test_long_stream")
+    schema = "topic string, partition int, offset long, line string"
+    for start in range(0, 130, 10):
+        late = [o for o in range(start - 20, start) if o % 7 != 1] if start > 100 else []
+        rows = [("t", 0, o, str(o)) for o in [*range(start, start + 10), *late] if o % 7 or o in late]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{folder}/in")
+    run_available(chunk_writer(lines, f"{folder}/ck", size=5))
+    found = full_chunks(spark, f"{folder}/ck").collect()
+    offsets = [o for r in found for o in r["offsets"]]
+    expected = {o for o in range(130) if o % 7 or 90 <= o < 120}
+    assert len(offsets) == len(set(offsets)) and set(offsets) <= expected and len(expected) - len(offsets) < 5
+    assert sorted(r["chunk_no"] for r in found) == list(range(len(found)))
+    assert 1 < len(opened) and max(opened) <= 10
+
+
+@pytest.mark.parametrize("n", [0, 1, 9, 10, 11, 100, 123])
+def test_batch_table_holds_every_part_once(spark, n):
+    parts = []
+    table = BatchTable("folder", "a long", lambda rows: rows)
+    table._read = lambda spark, found: parts.extend(found)
+    table.before(spark, n)
+    assert [i for start, stop in parts for i in range(start, stop)] == list(range(n))
+    assert len(parts) <= 9 * len(str(n)) and all((stop - start) in (1, 10, 100) and start % (stop - start) == 0 for start, stop in parts)
