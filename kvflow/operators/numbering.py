@@ -114,13 +114,19 @@ def number_in_order(
     range its starting position. (group, order) pairs must be unique and
     `order_col` integral.
     """
-    spark = df.sparkSession
-    n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     within = number_within(df, [group_col], order_col, "_local", block_size)
-    counts = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+    starts = group_starts(df.groupBy(group_col).agg(F.count(F.lit(1)).alias("n")), group_col, num_ranges)
+    out = within.join(starts, group_col).withColumn(seq_col, F.col("start") + F.col("_local")).drop("start", "_local")
+    return out.withColumnRenamed("total", total_col) if total_col else out.drop("total")
+
+
+def group_starts(counts: DataFrame, group_col: str, num_ranges: int | None = None) -> DataFrame:
+    """For each row of `counts` (a group and its `n`): `start`, the sum of `n` over all
+    groups before it, and `total`, the sum over all groups."""
+    n_ranges = num_ranges or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Stored once: both uses below must see the same ranges.
     ranged = materialize(counts.repartitionByRange(n_ranges, group_col).withColumn("_range", F.spark_partition_id()))
-    range_totals = ranged.groupBy("_range").agg(F.sum("_n").alias("_rn"))
+    range_totals = ranged.groupBy("_range").agg(F.sum("n").alias("_rn"))
     # One row per range: a bounded table, so a window over all of it is cheap.
     over_ranges = Window.orderBy("_range")
     range_bases = range_totals.select(
@@ -129,9 +135,23 @@ def number_in_order(
         F.sum("_rn").over(Window.partitionBy(F.lit(1))).alias("_total"),
     )
     before = Window.partitionBy("_range").orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    group_bases = ranged.select(group_col, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_gbase"))
-    bases = group_bases.join(range_bases, "_range").select(
-        group_col, (F.col("_rbase") + F.col("_gbase")).cast("long").alias("_base"), F.col("_total").cast("long").alias("_total")
-    )
-    out = within.join(bases, group_col).withColumn(seq_col, F.col("_base") + F.col("_local")).drop("_base", "_local")
-    return out.withColumnRenamed("_total", total_col) if total_col else out.drop("_total")
+    group_bases = ranged.select(group_col, "_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_gbase"))
+    start, total = (F.col("_rbase") + F.col("_gbase")).cast("long"), F.col("_total").cast("long")
+    return group_bases.join(range_bases, "_range").select(group_col, start.alias("start"), total.alias("total"))
+
+
+def number_overall(rows: DataFrame, order_cols, seq_col: str = "seq") -> DataFrame:
+    """Add `seq_col`: the 0-based position of each row over the whole frame, by `order_cols`.
+
+    Rows are sorted into ranges of like size, whatever their keys, and stored; each
+    range then starts where those before it end.
+    """
+    order_cols = list(order_cols)
+    ranged = rows.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    ranged = materialize(ranged.withColumn("_serial", F.monotonically_increasing_id()))
+    rows_before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = ranged.groupBy(F.shiftright("_serial", 33).alias("_range")).agg(F.count(F.lit(1)).alias("_n"))  # a row per range
+    bases = bases.select("_range", F.coalesce(F.sum("_n").over(rows_before), F.lit(0)).alias("_base"))
+    place = F.col("_base") + F.col("_serial").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = ranged.withColumn("_range", F.shiftright("_serial", 33)).join(F.broadcast(bases), "_range")
+    return numbered.withColumn(seq_col, place.cast("long")).drop("_range", "_base", "_serial")

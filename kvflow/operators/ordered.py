@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvflow.operators.numbering import DEFAULT_BLOCK
+from kvflow.operators.numbering import DEFAULT_BLOCK, number_overall
 from kvflow.operators.util import floor_div, require_keys, with_keys_present
 
 _BLK = "_blk"
@@ -83,3 +83,16 @@ def prior_max_within(
     bridges = block_max.select(*shard_cols, _BLK, F.max("_bmax").over(before).alias("_bridge"))
     joined = keyed.withColumn("_local", F.max(value_col).over(earlier)).join(bridges, on=[*shard_cols, _BLK])
     return joined.select(*df.columns, F.greatest("_local", "_bridge").alias(out_col))
+
+
+def merge_partitions(records: DataFrame, shard_cols=("topic", "partition"), order_col: str = "offset", time_col: str = "timestamp") -> DataFrame:
+    """One order for the records of all shards: adds `merge_time` and `position` (from 0).
+
+    A record's merge time is the newest time in its shard up to it, so that late
+    records keep their place there. Ties follow the shard and the order column,
+    which together name a record.
+    """
+    shard_cols = list(shard_cols)
+    times = prior_max_within(records, shard_cols, order_col, time_col, "_newest")
+    merged = times.withColumn("merge_time", F.greatest(time_col, "_newest")).drop("_newest")
+    return number_overall(merged, ["merge_time", *shard_cols, order_col], "position")

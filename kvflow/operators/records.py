@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kvflow.functions import decode_utf8, utf8_ok
+from kvflow.functions import decode_utf8, split_lines, utf8_ok
 from kvflow.functions.util import as_col
-from kvflow.operators.numbering import number_in_order
+from kvflow.operators.numbering import group_starts
 from kvflow.operators.util import floor_div
+from kvflow.sources.files import file_lines
 
 IDENTITY = ("topic", "partition", "offset")
 
@@ -33,18 +34,21 @@ def distinct_records(df: DataFrame, cols=None, identity=IDENTITY) -> DataFrame:
     return df.select(*keep).distinct()
 
 
-def with_positions(
-    rows: DataFrame, group_col: str, order_col: str, first_offset: int = 0, partitions: int = 6, run: int = 10_000
-) -> DataFrame:
-    """Give new records the `partition` and `offset` that a message log would.
+def file_records(files: DataFrame, first_offset: int = 0, partitions: int = 6, run: int = 10_000) -> DataFrame:
+    """The lines of `files` (`path`, `content`) with the place that a message log gives
+    new records: path, line_no, value, partition and offset.
 
-    Offsets rise with (`group_col`, `order_col`), e.g. path and line number, from
-    `first_offset` on; each is used once over all partitions, which so have gaps.
-    Runs of up to `run` consecutive records of a group share a partition.
+    Offsets rise with path and line number from `first_offset` on; each is used once
+    over all partitions, which so have gaps. Runs of up to `run` consecutive lines of
+    a file share a partition. Only one row per file is shuffled to number the lines,
+    unless there are too many files to broadcast their numbers.
     """
-    numbered = number_in_order(rows, group_col, order_col, "offset")
-    dealt = F.pmod(F.xxhash64(F.col(group_col), floor_div(order_col, run)), F.lit(partitions)).cast("int")
-    return numbered.withColumn("partition", dealt).withColumn("offset", F.col("offset") + first_offset)
+    lines = F.size(split_lines(decode_utf8("content")))
+    starts = group_starts(files.select("path", lines.alias("n")), "path")
+    dealt = F.pmod(F.xxhash64(F.col("path"), floor_div("line_no", run)), F.lit(partitions)).cast("int")
+    return file_lines(files.join(starts, "path"), keep=["start"]).select(
+        "path", "line_no", F.col("line").alias("value"), dealt.alias("partition"), (F.col("start") + F.col("line_no") - 1 + first_offset).alias("offset")
+    )
 
 
 def decode_kv(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +17,22 @@ from kvflow.functions import (
     long_to_text,
     parse_long,
 )
+from kvflow.functions.headers import header
 from kvflow.operators import records as rec
 from kvflow.operators import validation
 from kvflow.operators.archive import merge_new_identities
+from kvflow.operators.isolation import isolate_failures
+from kvflow.operators.ordered import merge_partitions
 from kvflow.plans.log_reports import UTF8_HEX_GRAMMAR
 from kvflow.plans.streams import run_sampler
-from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_LINES_COPY, DEMO_NUM, SHIPPED_PERCENTAGE, TRACE_STAGE
-from kvflow.session import materialize, new_work_dir
+from kvflow.plans.topics import DEMO_KV, DEMO_KV_MERGED, DEMO_LINES, DEMO_LINES_COPY, DEMO_NUM, SHIPPED_PERCENTAGE, TRACE_STAGE
+from kvflow.session import new_work_dir
 from kvflow.sources import tables
-from kvflow.sources.files import file_lines
 from kvflow.sources.synthetic import synthetic_triples as generate_triples
 from kvflow.sources.synthetic import triple_feed
-from kvflow.sources.topics import TopicLog, next_offset
+from kvflow.sources.topics import TopicLog, next_offset, source_headers
 from kvflow.streaming.chunker import full_chunks
+from kvflow.streaming.feed import write_lines
 from kvflow.streaming.jobs import doubled_value
 
 log = logging.getLogger(__name__)
@@ -202,22 +206,68 @@ def write_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed text files as null-key records, one per line, written to topic
     demo-kv of a new topic log, each with a partition and offset."""
-    lines = _landed_lines(spark, tables_dir)
-    append_lines(lines, TopicLog(new_work_dir(spark, "ingest_log")), "ingest-text-files")
-    return lines
+    log_ = TopicLog(new_work_dir(spark, "ingest_log"))
+    write_lines(tables.load(spark, tables_dir, tables.LANDING_FILES), log_, DEMO_KV, "ingest-text-files")
+    return fed_lines(spark, log_).select("path", "line_no", "key", "value")
+
+
+def replay_in_one_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The partitions of demo-kv merged into a topic of one partition, for evaluations
+    that must all replay the same sequence; read back with the place of each source record."""
+    rows = rec.distinct_records(_records(spark, tables_dir, DEMO_KV), [*KV, "timestamp"])
+    merged = merge_partitions(rows)
+    log_ = TopicLog(new_work_dir(spark, "replay_in_one_order"))
+    one = merged.select(
+        *KV,
+        F.lit(DEMO_KV_MERGED).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("position").alias("offset"),
+        F.col("merge_time").alias("timestamp"),
+        F.lit(1).alias("timestampType"),
+        source_headers().alias("headers"),
+    )
+    log_.write(one, "merge")
+    return log_.read(spark, DEMO_KV_MERGED, headers=True).select(
+        F.col("offset").alias("new_offset"),
+        header("source.partition").cast("int").alias("partition"),
+        header("source.offset").cast("long").alias("offset"),
+        F.col("timestamp").alias("merge_time"),
+        *KV,
+    )
 
 
-def _landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = tables.load(spark, tables_dir, tables.LANDING_FILES)
-    return file_lines(files).select("path", "line_no", F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
+def double_all(values: list[str | None]) -> list[str]:
+    """The map job's function as plain Python over a list; one bad value fails the whole list."""
+    if not all(re.fullmatch(r"[+-]?[0-9]+", v or "") for v in values):
+        raise ValueError("not a signed decimal")
+    numbers = [int((v.lstrip("+-").lstrip("0") or "0")[:20]) * (-1 if v[0] == "-" else 1) for v in values]  # more digits don't fit either
+    if not all(-(2**63) <= n < 2**63 for n in numbers):
+        raise OverflowError("beyond 64 bits")
+    return [str((2 * n + 2**63) % 2**64 - 2**63) for n in numbers]
 
 
-def append_lines(lines: DataFrame, log_: TopicLog, writer: str, first_offset: int = 0) -> DataFrame:
-    """Write lines (`path`, `line_no`, `key`, `value`) to topic demo-kv of `log_`.
-    Returns them as stored, with the `partition` and `offset` that each got."""
-    placed = materialize(rec.with_positions(lines, "path", "line_no", first_offset))
-    log_.write(rec.encode_kv(placed).select("key", "value", F.lit(DEMO_KV).alias("topic"), "partition", "offset"), writer)
-    return placed
+def isolate_failing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """demo-num through a function that fails as a whole on any bad value. Failing records
+    go to a side table with their error, the others to the results; returns both."""
+    rows = rec.decode_kv(rec.distinct_records(_records(spark, tables_dir, DEMO_NUM), KV))
+    done = isolate_failures(rows, double_all).withColumn("failed", F.col("error").isNotNull())
+    folder = new_work_dir(spark, "isolate_failing_records")
+    done.write.mode("append").partitionBy("failed").parquet(folder)
+    return spark.read.schema(done.schema).parquet(folder).select("partition", "offset", "failed", "result", "error")
+
+
+def fed_lines(spark: SparkSession, log_: TopicLog) -> DataFrame:
+    """The records of topic demo-kv that came from text files, with the line of each."""
+    place = (header("path").alias("path"), header("line_no").cast("long").alias("line_no"))
+    return rec.decode_kv(log_.read(spark, DEMO_KV, headers=True)).select(*place, "key", "value", "partition", "offset")
+
+
+def with_chunks(lines: DataFrame, checkpoint: str) -> DataFrame:
+    """`lines` with the chunk that the sampler with this `checkpoint` put each in, null while unfinished."""
+    chunks = full_chunks(lines.sparkSession, checkpoint).select("partition", "chunk_no", F.explode("offsets").alias("offset"))
+    return lines.join(chunks, ["partition", "offset"], "left").select(
+        "path", "line_no", "key", "value", "partition", "offset", "chunk_no"
+    )
 
 
 def feed_files_to_sampler(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,12 +276,10 @@ def feed_files_to_sampler(spark: SparkSession, tables_dir: str) -> DataFrame:
     in the topic and its chunk, null while that chunk is unfinished."""
     folder = new_work_dir(spark, "feed_files_to_sampler")
     log_ = TopicLog(f"{folder}/log")
-    placed = append_lines(_landed_lines(spark, tables_dir), log_, "landed-files", next_offset(_records(spark, tables_dir, DEMO_KV)))
+    first = next_offset(_records(spark, tables_dir, DEMO_KV))
+    write_lines(tables.load(spark, tables_dir, tables.LANDING_FILES), log_, DEMO_KV, "landed-files", first)
     run_sampler(log_.read_stream(spark, DEMO_KV), f"{folder}/files", f"{folder}/checkpoint", SHIPPED_PERCENTAGE)
-    chunks = full_chunks(spark, f"{folder}/checkpoint").select("partition", "chunk_no", F.explode("offsets").alias("offset"))
-    return placed.join(chunks, ["partition", "offset"], "left").select(
-        "path", "line_no", "key", "value", "partition", "offset", "chunk_no"
-    )
+    return with_chunks(fed_lines(spark, log_), f"{folder}/checkpoint")
 
 
 def archive_frame(rows: DataFrame) -> DataFrame:

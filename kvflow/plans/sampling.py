@@ -14,8 +14,10 @@ from kvflow.operators.util import floor_div
 from kvflow.operators.records import distinct_records
 from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_NUM, SHIPPED_PERCENTAGE, SAMPLE_PERCENTAGE
 from kvflow.session import materialize, new_work_dir
-from kvflow.sources import tables
+from kvflow.sources import bucketed, tables
+from kvflow.sources.containers import pack_texts, read_packed
 from kvflow.sources.files import file_lines, read_chunk_files, write_chunk_files, write_if_absent
+from kvflow.sources.repair import files_to_repair, write_repaired
 from kvflow.streaming.jobs import doubled_value
 
 SALTS = 4  # sub-shards per partition in the salted sampler
@@ -217,7 +219,7 @@ def sample_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("chunk_no", "n_records", "first_path", "first_line_no", "body_md5")
 
 
-def _full_chunks(spark: SparkSession, tables_dir: str, topic: str, percentage: float = SHIPPED_PERCENTAGE) -> DataFrame:
+def full_chunk_files(spark: SparkSession, tables_dir: str, topic: str, percentage: float = SHIPPED_PERCENTAGE) -> DataFrame:
     kept = sampling.bernoulli_sample(_records(spark, tables_dir, topic).select(*RECORD, *KV), percentage)
     numbered = _with_line(ch.count_chunks(kept).where("full"))
     return _file_names(ch.chunk_bodies(numbered))
@@ -227,7 +229,7 @@ def write_chunk_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each full 100-record chunk of demo-lines as one file; report the
     files as read back from storage."""
     folder = new_work_dir(spark, "write_chunk_files")
-    write_chunk_files(_full_chunks(spark, tables_dir, DEMO_LINES), folder, report=False)
+    write_chunk_files(full_chunk_files(spark, tables_dir, DEMO_LINES), folder, report=False)
     files = read_chunk_files(spark, folder)
     n_newlines = F.regexp_count(decode_utf8("content"), F.lit("\n")).cast("long")
     return files.select("file_name", F.col("length").alias("n_bytes"), n_newlines.alias("n_newlines"), F.md5("content").alias("md5"))
@@ -242,7 +244,7 @@ def write_if_absent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     only names that are absent; report the folder after the write."""
     present = _present_listing(spark, tables_dir)
     folder = new_work_dir(spark, "write_if_absent")
-    write_if_absent(_full_chunks(spark, tables_dir, DEMO_KV), present, folder)
+    write_if_absent(full_chunk_files(spark, tables_dir, DEMO_KV), present, folder)
     name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
     old = present.select(name.alias("name"), F.lit("present").alias("origin"), F.col("length").alias("n_bytes"), F.md5("content").alias("md5"))
     new = read_chunk_files(spark, folder).select(
@@ -256,7 +258,7 @@ def sample_to_files_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     `sink_files`: only absent file names are written."""
     present = _present_listing(spark, tables_dir)
     folder = new_work_dir(spark, "sample_to_files_rerun")
-    flagged = write_if_absent(_full_chunks(spark, tables_dir, DEMO_KV), present, folder)
+    flagged = write_if_absent(full_chunk_files(spark, tables_dir, DEMO_KV), present, folder)
     return flagged.select("partition", "chunk_no", "file_name", "written", "body_md5")
 
 
@@ -272,6 +274,44 @@ def sample_unseeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("partition", "chunk_no", "n_records", "first_offset", "last_offset", "file_name", "body_md5")
 
 
+def pack_sample_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """demo-kv's full 100-record samples in few container files: where each lies, and
+    the digest of its bytes, read alone."""
+    folder = new_work_dir(spark, "pack_sample_files")
+    chunks = full_chunk_files(spark, tables_dir, DEMO_KV).select("partition", "chunk_no", "body")
+    index = pack_texts(chunks, folder, ["partition", "chunk_no"])
+    return read_packed(index, folder).withColumn("md5", F.md5("content")).drop("content")
+
+
+def widen_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 1 percent sample of all records, widened to 10 percent: only the missing
+    buckets of the stored log are read and added."""
+    folder = new_work_dir(spark, "widen_sample")
+    records = _records(spark, tables_dir).select(*RECORD, *KV)
+    bucketed.store_by_bucket(records, f"{folder}/log")
+    for percentage in (1, 10):
+        bucketed.widen_sample(spark, f"{folder}/log", f"{folder}/sample", percentage)
+    return bucketed.read_sample(spark, f"{folder}/sample").select(*RECORD, *KV, F.col("drawn_at").cast("int"))
+
+
+def repair_sample_folder(spark: SparkSession, tables_dir: str, present: DataFrame, folder: str, aside: str) -> DataFrame:
+    """Rewrite demo-kv's damaged sample files in `folder` and add missing ones from the log.
+
+    `present` lists the folder's files (`path`, `content`). Damaged ones are moved to
+    `aside`. Only the samples to be written are put together again. Returns a row for
+    each full chunk's file: partition, chunk_no, path, state and md5.
+    """
+    records = _records(spark, tables_dir, DEMO_KV)
+    names = _file_names(ch.chunk_counts(records.select(*RECORD).distinct(), include_partial=False))
+    found = materialize(files_to_repair(names.select("partition", "chunk_no", "file_name"), present, ch.DEFAULT_SIZE))
+    wanted = found.where("state <> 'kept'")
+    numbered = ch.count_chunks(records.select(*RECORD, *KV))
+    numbered = numbered.join(wanted.select("partition", "chunk_no").distinct(), ["partition", "chunk_no"], "left_semi")
+    bodies = ch.chunk_bodies(_with_line(numbered)).select("partition", "chunk_no", "body")
+    written = write_repaired(wanted.join(bodies, ["partition", "chunk_no"]), folder, aside)
+    return found.where("state = 'kept'").unionByName(written).drop("file_name")
+
+
 # Reference SQL (DuckDB) over the landed tables, stating what the jobs above
 # return. The bucket is the MD5 draw: first 8 hex digits, unsigned, mod 100.
 _BUCKET = """(('0x' || substr(md5('42:' || topic || ':' || "partition" || ':' || "offset"), 1, 8))::BIGINT % 100)"""

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions import decode_utf8, parse_long
+from kvflow.functions.headers import header
 from kvflow.operators.chunks import DEFAULT_SIZE
 from kvflow.plans.topics import DEMO_KV, DEMO_KV_OUTPUT, DEMO_NUM, DEMO_NUM_DOUBLED, SHIPPED_PERCENTAGE, SAMPLE_PERCENTAGE
 from kvflow.session import new_work_dir
 from kvflow.sources import tables
 from kvflow.sources.topics import RECORD_SCHEMA, TopicLog
-from kvflow.streaming import jobs, latest
+from kvflow.streaming import history, jobs, latest
 from kvflow.streaming.chunker import chunk_writer, full_chunks
 from kvflow.streaming.runner import run_available
 from kvflow.streaming.sampler import read_chunk_report, sample_files_writer, sampled_lines
@@ -84,8 +85,8 @@ def multi_topic_pipe(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = tables.load(spark, tables_dir, tables.TOPIC_CATALOG)
     routed = jobs.route_by_catalog(record_stream(spark, tables_dir), catalog)
     run_available(jobs.to_topic(routed, log, f"{folder}/checkpoint", "multi-pipe", topic_col="out_topic"))
-    return log.read_copies(spark).select(
-        F.col("topic").alias("out_topic"), "src_topic", decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
+    return log.read(spark, headers=True).select(
+        F.col("topic").alias("out_topic"), header("src_topic").alias("src_topic"), decode_utf8("key").alias("key"), decode_utf8("value").alias("value")
     )
 
 
@@ -130,6 +131,15 @@ def latest_value_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.current_values(spark, f"{folder}/changes")
 
 
+def value_history_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that each demo-num key of a partition had, and from which offset to
+    which, kept in a table as records arrive."""
+    folder = new_work_dir(spark, "value_history_by_key")
+    records = record_stream(spark, tables_dir).where(F.col("topic") == DEMO_NUM)
+    run_available(history.history_writer(records, f"{folder}/values", f"{folder}/checkpoint"))
+    return history.value_history(spark, f"{folder}/values")
+
+
 def run_sampler(records: DataFrame, folder: str, checkpoint: str, percentage: float, topic: str = DEMO_KV) -> None:
     """Run the sampler job over a record stream until it has caught up."""
     stream = records.where(F.col("topic") == topic)

@@ -3,6 +3,7 @@
 DEMO_KV = "demo-kv"  # (a,b,c) triples, null keys
 DEMO_NUM = "demo-num"  # signed decimal values
 DEMO_LINES = "demo-lines"  # free text
+DEMO_KV_MERGED = "demo-kv-merged"
 DEMO_KV_OUTPUT = "demo-kv-output"
 DEMO_NUM_DOUBLED = "demo-num-doubled"
 DEMO_LINES_COPY = "demo-lines-copy"

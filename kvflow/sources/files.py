@@ -69,8 +69,8 @@ def file_name_of(path) -> Column:
     return F.regexp_extract(p, r"([^/]*)$", 1)
 
 
-def file_lines(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
-    """One row per line of each file: path, line_no (1-based) and line text.
+def file_lines(files: DataFrame, path: str = "path", content: str = "content", keep=()) -> DataFrame:
+    """One row per line of each file: path, line_no (1-based), line text and the columns in `keep`.
 
     Lines end at LF, CRLF or a lone CR; a final line end starts no line and an
     empty file has none. Content is decoded as UTF-8 with U+FFFD for
@@ -78,8 +78,9 @@ def file_lines(files: DataFrame, path: str = "path", content: str = "content") -
     """
     return files.select(
         F.col(path).alias("path"),
+        *keep,
         F.posexplode(split_lines(decode_utf8(content))).alias("_pos", "line"),
-    ).select("path", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    ).select("path", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", *keep)
 
 
 def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -11,11 +11,11 @@ Kafka needs the `spark-sql-kafka-0-10` package on the classpath.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     IntegerType,
     LongType,
@@ -25,7 +25,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# The message-log source schema (what Spark's Kafka source returns, minus headers).
+from kvflow.functions.headers import header, headers
+
+# The message-log source schema (what Spark's Kafka source returns unless headers are asked for).
 RECORD_SCHEMA = StructType(
     [
         StructField("key", BinaryType()),
@@ -38,10 +40,11 @@ RECORD_SCHEMA = StructType(
     ]
 )
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
-SOURCE_TOPIC = "src_topic"  # kept beside the record when topics are copied
+HEADERS = "headers"  # optional column, as in Spark's Kafka source
 ANY_AGE = "36500d"  # Spark skips files dated a week before the newest one unless told otherwise
 _BATCH = "batch"  # sub-folder of one write inside a topic folder
-_LOG_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField(_BATCH, StringType())])
+_HEADER = StructType([StructField("key", StringType()), StructField("value", BinaryType())])
+_LOG_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField(HEADERS, ArrayType(_HEADER)), StructField(_BATCH, StringType())])
 
 
 def next_offset(records: DataFrame) -> int:
@@ -134,24 +137,29 @@ class TopicLog:
             out = out.unionByName(more)
         return out
 
-    def read(self, spark: SparkSession, topics=None) -> DataFrame:
-        """Batch read of everything `topics` hold (every topic when None)."""
-        if topics is None and not self.is_kafka:
-            return spark.read.schema(_LOG_SCHEMA).option("basePath", self.root).parquet(self.root).select(*RECORD_COLUMNS)
-        if topics is None:
-            raise ValueError("name the topics to read from Kafka")
-        names = _topic_list(topics)
+    def read(self, spark: SparkSession, topics=None, headers: bool = False) -> DataFrame:
+        """Batch read of everything `topics` hold (every topic when None), with
+        their `headers` if asked for."""
+        columns = [*RECORD_COLUMNS, HEADERS] if headers else RECORD_COLUMNS
         if self.is_kafka:
-            opts = self.kafka_read_options(names)
+            if topics is None:
+                raise ValueError("name the topics to read from Kafka")
+            opts = self.kafka_read_options(topics)
             opts.pop("startingOffsets", None)
-            return spark.read.format("kafka").options(**opts).load().select(*RECORD_COLUMNS)
+            return spark.read.format("kafka").options(**opts, includeHeaders=str(headers).lower()).load().select(*columns)
         df = spark.read.schema(_LOG_SCHEMA).option("basePath", self.root).parquet(self.root)
-        return df.where(F.col("topic").isin(names)).select(*RECORD_COLUMNS)
+        return (df if topics is None else df.where(F.col("topic").isin(_topic_list(topics)))).select(*columns)
 
-    def read_copies(self, spark: SparkSession) -> DataFrame:
-        """Everything in a folder log, with the topic that each copied record came from."""
-        log = spark.read.schema(StructType([*_LOG_SCHEMA.fields, StructField(SOURCE_TOPIC, StringType())]))
-        return log.option("basePath", self.root).parquet(self.root).select(*RECORD_COLUMNS, SOURCE_TOPIC)
+    def read_once(self, spark: SparkSession, topics) -> DataFrame:
+        """Copied records, each once however often it was written: `topic`, `key`, `value`,
+        and the place that it was copied from as `source_topic`, `partition` and `offset`.
+
+        A sink that writes at least once repeats records after a failure. Their
+        headers (see `source_headers`) tell repeats from records that only look alike.
+        """
+        copies = self.read(spark, topics, headers=True)
+        place = {"source_topic": "string", "partition": "int", "offset": "long"}
+        return copies.select("topic", "key", "value", *[header(f"source.{c}").cast(t).alias(c) for c, t in place.items()]).distinct()
 
     def next_offset(self, spark: SparkSession, topic: str) -> int:
         """An offset above every one that a folder log's `topic` holds, in any partition."""
@@ -167,8 +175,7 @@ class TopicLog:
         if "timestamp" not in df.columns:
             cols["timestamp"] = F.current_timestamp()
             cols["timestampType"] = F.lit(1)
-        source = [SOURCE_TOPIC] if SOURCE_TOPIC in df.columns else []
-        return df.select(*[cols[c].alias(c) for c in RECORD_COLUMNS], *source)
+        return df.select(*[cols[c].alias(c) for c in RECORD_COLUMNS], *_headers_of(df))
 
     def write(self, df: DataFrame, writer: str) -> None:
         """Batch-append records (with key, value and topic columns).
@@ -177,7 +184,7 @@ class TopicLog:
         instead of adding to it.
         """
         if self.is_kafka:
-            df.select("key", "value", "topic").write.format("kafka").options(
+            df.select("key", "value", "topic", *_headers_of(df)).write.format("kafka").options(
                 **{"kafka.bootstrap.servers": self.kafka_servers, **self.kafka_options}
             ).save()
             return
@@ -198,7 +205,7 @@ class TopicLog:
         """
         if self.is_kafka:
             return (
-                df.select("key", "value", "topic")
+                df.select("key", "value", "topic", *_headers_of(df))
                 .writeStream.format("kafka")
                 .option("kafka.bootstrap.servers", self.kafka_servers)
                 .options(**self.kafka_options)
@@ -212,6 +219,15 @@ class TopicLog:
         return df.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
 
 
+def source_headers(topic="topic") -> Column:
+    """Headers that say where a record is copied from, for `TopicLog.read_once`."""
+    return headers(**{"source.source_topic": topic, "source.partition": "partition", "source.offset": "offset"})
+
+
+def _headers_of(df: DataFrame) -> list[str]:
+    return [HEADERS] if HEADERS in df.columns else []
+
+
 def _files_at_start(spark: SparkSession, folder: str, start_file: str | None) -> list[str]:
     """The files that `folder` held when `start_file` was first given; it keeps their names."""
     from kvflow.sources.files import create_file, filesystem_of
