@@ -18,15 +18,6 @@ from kvflow.operators.records import IDENTITY
 SHARD = ["topic", "partition"]
 
 
-def records_with_copies(rows: DataFrame, cols=()) -> DataFrame:
-    """One row per record identity with `n_copies`, the rows that landed it.
-
-    Copies are identical rows, so grouping by identity and `cols` together
-    keeps one row per record and stays a hash aggregation.
-    """
-    return rows.groupBy(*IDENTITY, *cols).agg(F.count(F.lit(1)).alias("n_copies"))
-
-
 def invalid_utf8_report(rows: DataFrame) -> DataFrame:
     """Per topic: records, ill-formed UTF-8 keys and values, null keys and values.
 
@@ -77,8 +68,7 @@ def duplicate_deliveries(rows: DataFrame, block_size: int = DEFAULT_BLOCK) -> Da
     digests = rows.select(
         *IDENTITY, F.sha2(F.col("key"), 256).alias("key"), F.sha2(F.col("value"), 256).alias("value")
     )
-    recs = records_with_copies(digests, ["key", "value"])
-    prev = previous_within(recs, SHARD, "offset", ["key", "value"], block_size=block_size)
+    prev = previous_within(digests, SHARD, "offset", ["key", "value"], block_size=block_size, copies_col="n_copies")
     resent = (
         F.col("prev_offset").isNotNull()
         & F.col("key").eqNullSafe(F.col("prev_key"))
@@ -123,8 +113,7 @@ FROM p WHERE next_offset - after_offset > 1
 
 def offset_gaps(rows: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Every gap between consecutive landed offsets of a partition."""
-    offsets = rows.select(*SHARD, "offset").distinct()
-    prev = previous_within(offsets, SHARD, "offset", block_size=block_size)
+    prev = previous_within(rows.select(*SHARD, "offset"), SHARD, "offset", block_size=block_size, copies_col="n_copies")
     return prev.where(F.col("offset") - F.col("prev_offset") > 1).select(
         *SHARD,
         F.col("prev_offset").alias("after_offset"),
@@ -144,8 +133,8 @@ FROM m WHERE "timestamp" < prior
 
 def late_records(rows: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Create-time records older than the newest timestamp at lower offsets."""
-    recs = rows.where(F.col("timestampType") == 0).select(*IDENTITY, "timestamp").distinct()
-    prior = prior_max_within(recs, SHARD, "offset", "timestamp", "_prior", block_size=block_size)
+    recs = rows.where(F.col("timestampType") == 0).select(*IDENTITY, "timestamp")
+    prior = prior_max_within(recs, SHARD, "offset", "timestamp", "_prior", block_size=block_size, copies_col="n_copies")
     lateness = F.unix_micros("_prior") - F.unix_micros("timestamp")
     return prior.where(F.col("timestamp") < F.col("_prior")).select(*IDENTITY, "timestamp", lateness.alias("lateness_us"))
 

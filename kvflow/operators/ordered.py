@@ -20,10 +20,12 @@ from kvflow.operators.util import floor_div, require_keys, with_keys_present
 _BLK = "_blk"
 
 
-def _keyed(df: DataFrame, shard_cols, order_col: str, block_size: int) -> DataFrame:
+def _keyed(df: DataFrame, shard_cols, order_col: str, block_size: int, copies_col: str | None) -> DataFrame:
     df = require_keys(df, [*shard_cols, order_col])
     blk = floor_div(order_col, block_size)
-    return with_keys_present(df.withColumn(_BLK, blk), [*shard_cols, _BLK]).repartition(*shard_cols, _BLK)
+    keyed = with_keys_present(df.withColumn(_BLK, blk), [*shard_cols, _BLK]).repartition(*shard_cols, _BLK)
+    # Equal rows are in one task already, so that counting them needs no second exchange.
+    return keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias(copies_col)) if copies_col else keyed
 
 
 def previous_within(
@@ -33,19 +35,21 @@ def previous_within(
     carry_cols=(),
     prefix: str = "prev_",
     block_size: int = DEFAULT_BLOCK,
+    copies_col: str | None = None,
 ) -> DataFrame:
     """Add `prev_<o>` for each order column and `prev_<c>` for each carried one.
 
     They come from the row just before in the same shard by the order
     columns (gaps allowed), or are null for a shard's first row. `order_col`
     is a column name or a list of them; blocks are cut on the first, which
-    must be integral.
+    must be integral. With `copies_col`, equal rows count as one, which gets
+    their number in that column.
     """
     shard_cols = list(shard_cols)
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     order_col = order_cols[0]
     carried = list(dict.fromkeys([*order_cols, *carry_cols]))
-    keyed = _keyed(df, shard_cols, order_col, block_size)
+    keyed = _keyed(df, shard_cols, order_col, block_size, copies_col)
     local = Window.partitionBy(*shard_cols, _BLK).orderBy(*order_cols)
     prev_local = F.lag(F.struct(*[F.col(c).alias(c) for c in carried])).over(local)
     # The block's whole last row: both branches then read the same columns
@@ -59,7 +63,7 @@ def previous_within(
     joined = keyed.withColumn("_prev", prev_local).join(bridges, on=[*shard_cols, _BLK])
     prev = F.coalesce(F.col("_prev"), F.col("_bridge"))
     return joined.select(
-        *[c for c in df.columns],
+        *[c for c in keyed.columns if c != _BLK],
         *[prev.getField(c).alias(f"{prefix}{c}") for c in carried],
     )
 
@@ -71,18 +75,19 @@ def prior_max_within(
     value_col: str,
     out_col: str,
     block_size: int = DEFAULT_BLOCK,
+    copies_col: str | None = None,
 ) -> DataFrame:
     """Add `out_col`: max of `value_col` over rows with smaller order values in
-    the shard (null for the first row)."""
+    the shard (null for the first row). `copies_col` is as in `previous_within`."""
     shard_cols = list(shard_cols)
-    keyed = _keyed(df, shard_cols, order_col, block_size)
+    keyed = _keyed(df, shard_cols, order_col, block_size, copies_col)
     earlier = Window.partitionBy(*shard_cols, _BLK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     whole = F.struct(*[F.col(c).alias(c) for c in keyed.columns])
     block_max = keyed.groupBy(*shard_cols, _BLK).agg(F.max_by(whole, F.col(value_col)).getField(value_col).alias("_bmax"))
     before = Window.partitionBy(*shard_cols).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     bridges = block_max.select(*shard_cols, _BLK, F.max("_bmax").over(before).alias("_bridge"))
     joined = keyed.withColumn("_local", F.max(value_col).over(earlier)).join(bridges, on=[*shard_cols, _BLK])
-    return joined.select(*df.columns, F.greatest("_local", "_bridge").alias(out_col))
+    return joined.select(*[c for c in keyed.columns if c != _BLK], F.greatest("_local", "_bridge").alias(out_col))
 
 
 def merge_partitions(records: DataFrame, shard_cols=("topic", "partition"), order_col: str = "offset", time_col: str = "timestamp") -> DataFrame:

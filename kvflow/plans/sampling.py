@@ -16,7 +16,7 @@ from kvflow.plans.topics import DEMO_KV, DEMO_LINES, DEMO_NUM, SHIPPED_PERCENTAG
 from kvflow.session import materialize, new_work_dir
 from kvflow.sources import bucketed, tables
 from kvflow.sources.containers import pack_texts, read_packed
-from kvflow.sources.files import file_lines, read_chunk_files, write_chunk_files, write_if_absent
+from kvflow.sources.files import file_lines, read_chunk_files, with_files_written, write_chunk_files, write_if_absent
 from kvflow.sources.repair import files_to_repair, write_repaired
 from kvflow.streaming.jobs import doubled_value
 
@@ -39,10 +39,8 @@ def _file_names(df: DataFrame, run_id: str = ch.DEFAULT_RUN_ID, shard=("topic",
 
 
 def _write_and_report(chunks: DataFrame, folder: str) -> DataFrame:
-    """Materialise chunks once, write one file each, return them without bodies."""
-    fixed = materialize(chunks)
-    write_chunk_files(fixed, folder, report=False)
-    return fixed.drop("body")
+    """Write one file for each chunk, and return the chunks without their bodies."""
+    return materialize(with_files_written(chunks, folder))
 
 
 def random_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:

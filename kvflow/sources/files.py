@@ -215,15 +215,14 @@ def write_if_absent(chunks: DataFrame, present: DataFrame, folder: str, name: st
     """Write only chunks whose file name no present file has.
 
     `present` is a listing of the folder (a path column), e.g. `read_folder`.
-    Returns the chunks, materialised, with a `written` flag. Present files
-    keep their bytes, whatever they hold.
+    Returns the chunks without their bodies, materialised, with a `written` flag.
+    Present files keep their bytes, whatever they hold.
     """
     names = present.select(file_name_of("path").alias("_present")).distinct()
     flagged = (
         chunks.join(names, chunks[name] == names["_present"], "left")
         .withColumn("written", F.col("_present").isNull())
+        .withColumn(body, F.when(F.col("_present").isNull(), F.col(body)))
         .drop("_present")
     )
-    flagged = materialize(flagged)
-    write_chunk_files(flagged.where("written"), folder, name, body, report=False)
-    return flagged
+    return materialize(with_files_written(flagged, folder, name, body))
