@@ -17,7 +17,10 @@ from kvflow.llm.components import connected_components
 from kvflow.llm.segments import byte_words, mix
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 32, 5  # misses a pair of similarity 0.8 once in 300,000
+# Misses a pair of similarity 0.8 once in 300,000. Texts that share a twentieth of
+# their shingles meet in a bucket once in 400 million pairs: with fewer rows to a
+# band, chance would chain the documents of a large corpus into one group.
+BANDS, BAND_ROWS = 69, 8
 BLOCK_DOCS, BLOCK_SHINGLES = 2000, 2_000_000  # one side of a comparison task
 COLUMNS = 2048  # shingles compared at once
 
@@ -249,7 +252,8 @@ def _links(source: DataFrame, members: DataFrame, words: int, percent: int) -> D
     wanted = members.select("node", "coarse", "blocks", "text_key")
     cut_sets = source.mapInArrow(cut, "id long, key long, shingles array<long>")
     cut_sets = cut_sets.join(wanted, (F.col("key") == F.col("text_key")) & (F.col("id") == F.col("node")))
-    bundles = 1 + members.where("blocks = 1").count() // BLOCK_DOCS  # of small groups, each for one task
+    small = members.where("blocks = 1").agg(F.count(F.lit(1)), F.sum("n")).first()
+    bundles = 1 + max(small[0] // BLOCK_DOCS, (small[1] or 0) // BLOCK_SHINGLES)  # of small groups, each for one task
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     tasks = (
         cut_sets.withColumn("own", own)

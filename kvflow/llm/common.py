@@ -36,11 +36,12 @@ def text_groups(texts: list[str | None], limit: int = BATCH_CHARS) -> Iterator[t
         yield start, len(texts)
 
 
-def cut_text(text: str, limit: int = BATCH_CHARS) -> list[str]:
+def cut_text(text: str, limit: int = BATCH_CHARS, most: int | None = None) -> list[str]:
     """`text` in parts of about `limit` characters that join to it again.
 
     Each cut lies just before a space that a non-space follows, where no word
-    and no tokenizer piece can span it; a longer run without one stays whole.
+    and no tokenizer piece can span it. A longer run without one stays whole, or
+    is cut anywhere after `most` characters.
     """
     parts, start = [], 0
     while len(text) - start > limit:
@@ -53,6 +54,7 @@ def cut_text(text: str, limit: int = BATCH_CHARS) -> list[str]:
             if not text[at + 1].isspace():
                 break
             at += 1
+        at = min(at, start + most) if most else at
         parts.append(text[start:at])
         start = at
     if start < len(text) or not parts:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kvflow.llm.common import BATCH_CHARS, cut_text, stored, text_groups, unused_names
+from kvflow.llm.common import cut_text, stored, text_groups, unused_names
 from kvflow.llm.segments import letter_words, mix
 
 ORDER = 4
@@ -21,7 +21,7 @@ DISCOUNT = 0.75
 TRAINING_CHARS = 4_000_000  # per language; bounds the model and what the driver holds
 REJECT_AT = 0.75  # where the limit lies between known text (0) and random letters (1)
 SHARPNESS = 20  # characters of evidence that the score counts
-WORDS_AT_ONCE = 10_000  # scored together; bounds a task's memory
+WORD_CHARS = 100_000  # of words scored together; bounds a task's memory. A run of twice as many letters is cut
 ALPHABET = 1 << 12  # the uniform base of the interpolation
 PREDICTED = ("lang_pred", "score", "bits_per_char", "rejected")
 UNKNOWN = "und"
@@ -47,7 +47,7 @@ class LanguageModels:
 
     def word_bits(self, words: list[str]) -> np.ndarray:
         """Bits that each language needs for each word, its end included."""
-        parts = [self._word_bits(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        parts = [self._word_bits(words[start:stop]) for start, stop in text_groups(words, WORD_CHARS)]
         return np.concatenate(parts) if parts else np.zeros((0, len(self.languages)))
 
     def _word_bits(self, words: list[str]) -> np.ndarray:
@@ -128,7 +128,7 @@ def score_texts(models: LanguageModels, texts: list[str | None]) -> tuple[np.nda
     chars = np.zeros(len(texts))
     parts, owners = [], []
     for i, text in enumerate(texts):
-        for part in cut_text((text or "").lower(), BATCH_CHARS):
+        for part in cut_text((text or "").lower(), WORD_CHARS, 2 * WORD_CHARS):
             parts.append(part)
             owners.append(i)
     owners = np.array(owners, dtype=np.int64)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kvflow.llm.common import stored
 
-MAX_RATIO = 0.08
-MIN_PAGES = 5
+MAX_RATIO = 0.08  # just under a twelfth: a template line still counts where a site rotates a dozen layouts
+MIN_PAGES = 5  # fewer may share a line because one quotes another
 
 
 def _line_key(line: Column) -> Column:

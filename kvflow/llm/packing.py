@@ -206,7 +206,8 @@ def pack(
     full = pieces.where(F.col("length") == tokens)
     # Negative numbers keep these apart from the packed groups' sequences.
     full = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    dealt = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)).cast("long")
+    # By the row's number, as many rows may be equal.
+    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("long")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     packed = pieces.where(F.col("length") < tokens).withColumn("group", dealt).groupBy("group")
     return packed.applyInArrow(fit, f"{schema}, sequence_id long, offset long").union(full)

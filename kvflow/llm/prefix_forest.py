@@ -20,7 +20,7 @@ LETTERS = 4
 LETTER_BITS = 8  # room for 128 dimensions; more are hashed by their first 128 turned axes
 CANDIDATES = 0.1  # of a block; a search goes up until its trees hold so many
 BLOCK_ROWS = 16_000
-DIGITS = 12  # of a cosine; what lies beyond is rounding error and would break ties
+DIGITS = 12  # of a cosine that rank it; what lies beyond is rounding error and would break ties
 
 
 def letters(vectors: np.ndarray, turns: np.ndarray) -> np.ndarray:
@@ -79,9 +79,10 @@ class PrefixForest:
 
 
 def _matrix(column) -> np.ndarray:
-    """The vectors of an Arrow list column, all of one length, as rows."""
-    flat = column.combine_chunks().flatten().to_numpy().astype(np.float64)
-    return flat.reshape(len(column), -1)
+    """The vectors of an Arrow list column, all of one length, as rows. Each is scaled by
+    a power of two, which changes no cosine and keeps squares of extreme values in range."""
+    flat = column.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    return np.ldexp(flat, -np.frexp(np.abs(flat).max(axis=1))[1][:, None])
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
@@ -108,21 +109,22 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             found = found[near >= np.partition(near, -most)[-most] - 2 * 10.0**-DIGITS]
         # The exact measure, summed alike in every block so that ties stay ties.
         score = (distinct[found] * queries[number]).sum(axis=1) / (norms[found] * query_norms[number])
-        score = score.round(DIGITS)
-        best = np.lexsort((ids[first[found]], -score))[:most]
+        near = score.round(DIGITS)
+        best = np.lexsort((ids[first[found]], -near))[:most]
         rows = [
-            (-s, i)
-            for s, own in zip(score[best].tolist(), found[best].tolist())
+            (-r, i, s)
+            for r, s, own in zip(near[best].tolist(), score[best].tolist(), found[best].tolist())
             for i in ids[members[starts[own] : starts[own + 1]][:most]].tolist()
             if i != own_id
         ]
-        out += [(int(own_id), i, -s) for s, i in sorted(rows)[:k]]
+        out += [(int(own_id), i, s) for _, i, s in sorted(rows)[:k]]
     return out
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """`query_id, rank, vec_id, score`: the `k` rows of `vectors` found nearest to
-    each row of `queries` by cosine to DIGITS decimals, ties to the smaller id, without the query's own id.
+    each row of `queries` by cosine, without the query's own id. Cosines that agree
+    to DIGITS decimals are ties, which go to the smaller id.
 
     Vectors that are null, empty, all zero, or hold null or non-finite values
     take no part, nor do rows without an id; only vectors of equal length are
@@ -159,6 +161,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: in
     index = deal(rows, "i", row_blocks, "j", query_blocks).groupBy(*tasks)
     wanted = deal(asked, "j", query_blocks, "i", row_blocks).groupBy(*tasks)
     found = index.cogroup(wanted).applyInArrow(search, "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -10,7 +10,7 @@ from kvflow.operators.numbering import number_within
 
 ROUNDS = 6
 SIZE_CLASSES, STEPS = 64, 64  # moves into a shard are admitted by size class, then in hash steps
-LARGE = 64  # groups of a shard's quota / LARGE nodes or more are placed before all others
+LARGE = 64  # groups of a shard's quota / LARGE nodes or more settle before smaller ones
 GROUP_BLOCK = 1 << 54  # of group hashes; bounds a task that numbers groups of one size
 
 
@@ -19,9 +19,9 @@ def _lookup(values: list[int], index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), index + 1)
 
 
-def _moves(nodes: DataFrame, quota: int, shards: int, turn: int) -> DataFrame | None:
-    """The shard that split groups' members move to in this round, or None when
-    no group moves.
+def _moves(nodes: DataFrame, quota: int, shards: int, turn: int, least: int) -> DataFrame | None:
+    """The shard that the members of split groups of `least` nodes or more move to in
+    this round, or None when no group moves.
 
     Split groups ask for the shard that holds most of their members among those
     with room for all; whole groups keep theirs. Each shard admits large groups
@@ -37,7 +37,7 @@ def _moves(nodes: DataFrame, quota: int, shards: int, turn: int) -> DataFrame |
     room = [quota - taken.get(s, 0) for s in range(shards)]
     fits = F.filter("votes", lambda v: _lookup(room, v["label"]) >= F.col("rows"))
     size_class = F.lit(SIZE_CLASSES) - F.floor(F.log2("rows")).cast("int")
-    asking = groups.where(F.size("votes") > 1).select(
+    asking = groups.where((F.size("votes") > 1) & (F.col("rows") >= least)).select(
         "group",
         "rows",
         F.array_max(fits)["label"].alias("target"),
@@ -80,14 +80,6 @@ def _place(nodes: DataFrame, groups: DataFrame, room: list[int]) -> DataFrame:
     return stored(nodes.join(placed, "group", "left").select("node", "group", label), "labels")
 
 
-def _place_large(nodes: DataFrame, quota: int, shards: int) -> DataFrame:
-    """`nodes` with large groups whole, as small ones would soon leave no room for them."""
-    groups = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= max(2, quota // LARGE))
-    placed = _place(nodes, stored(groups, "large"), [quota] * shards)
-    # A group without room starts from hashed labels like the small ones.
-    return placed.withColumn("label", F.coalesce("label", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")))
-
-
 def _place_split(nodes: DataFrame, quota: int, shards: int) -> DataFrame:
     """`nodes` with groups that are still split moved to any shard with room, and
     no shard over its quota."""
@@ -103,10 +95,10 @@ def _place_split(nodes: DataFrame, quota: int, shards: int) -> DataFrame:
 def propagate_labels(nodes: DataFrame, shards: int, quota: int, rounds: int = ROUNDS) -> DataFrame:
     """`nodes` (`node`, `group`) with a `label` in 0..shards-1, at most `quota` of each.
 
-    Nodes of one group are linked with each other. Large groups are placed first.
-    The labels of the others start from a hash of the node; round by round, nodes
-    move to the shard where most of their neighbours are, as far as the quota
-    allows. Groups that are split after that go to any shard with room. The label
+    Nodes of one group are linked with each other. Labels start from a hash of the
+    node; round by round, nodes move to the shard where most of their neighbours
+    are, as far as the quota allows; large groups settle first. Groups that are
+    split after that go to any shard with room. The label
     is null for members of a group that no shard has room for. The group stands
     for its links, so that no pair of members is ever formed. Groups near or
     beyond the quota are first cut by a hash into parts that fit.
@@ -117,13 +109,14 @@ def propagate_labels(nodes: DataFrame, shards: int, quota: int, rounds: int = RO
     part = F.pmod(F.xxhash64("node", F.lit("part")), F.coalesce("parts", F.lit(1)))
     start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
     nodes = nodes.join(sizes, "group", "left").select("node", F.xxhash64("group", part).alias("group"), start.alias("label"))
-    nodes = _place_large(stored(nodes, "labels"), quota, shards)
-    for turn in range(rounds):
-        moves = _moves(nodes, quota, shards, turn)
-        if moves is None:
-            break
-        label = F.coalesce("target", "label").alias("label")
-        nodes = stored(nodes.join(moves, "group", "left").select("node", "group", label), "labels")
+    nodes = stored(nodes, "labels")
+    for least in (max(2, quota // LARGE), 2):  # small groups would soon leave large ones no room
+        for turn in range(rounds):
+            moves = _moves(nodes, quota, shards, turn, least)
+            if moves is None:
+                break
+            label = F.coalesce("target", "label").alias("label")
+            nodes = stored(nodes.join(moves, "group", "left").select("node", "group", label), "labels")
     return _place_split(nodes, quota, shards).select("node", "label")
 
 

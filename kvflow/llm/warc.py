@@ -7,6 +7,7 @@ already are written as revisits that refer to it.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import struct
 import uuid
@@ -29,7 +30,7 @@ ARCHIVE_BYTES = 256 << 20  # uncompressed, after which a new archive starts
 LEAST_REVISIT_BYTES = 100
 READ_BYTES = 1 << 20
 PAGE_URN = "urn:page:"
-NEEDED = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length", "WARC-Payload-Digest")
+NEEDED = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length")
 
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -60,8 +61,9 @@ def record_bytes(
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def _fields(head: bytes) -> dict[str, str]:
-    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
+def _fields(head: bytes, encoding: str = "utf-8") -> dict[str, str]:
+    lines = head.decode(encoding, "replace").split("\r\n")[1:]
+    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
 def _page(urn: str) -> int | None:
@@ -69,8 +71,58 @@ def _page(urn: str) -> int | None:
     return int(name.removeprefix(PAGE_URN)) if name.startswith(PAGE_URN) else None
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The content of an HTTP body in chunks; ValueError if they don't add up."""
+    parts, at = [], 0
+    while True:
+        line, gap, _ = body[at : at + 100].partition(b"\r\n")
+        size = int(line.split(b";")[0], 16) if gap else -1
+        at += len(line) + 2
+        if size < 0 or len(body) < at + size:
+            raise ValueError("the payload ends within a chunk")
+        if not size:
+            return b"".join(parts)
+        parts.append(body[at : at + size])
+        at += size + 2
+
+
+def _fits(digest: str, data: bytes) -> bool:
+    """Whether `data` has this digest, in hex or base 32. Unknown methods aren't checked."""
+    method, _, value = digest.partition(":")
+    method = method.lower().replace("-", "")
+    if method not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(method, data).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
+def _http_payload(block: bytes, fields: dict[str, str]) -> tuple[int, bytes]:
+    """The payload of an HTTP message, out of its chunks, and its length as the header has it."""
+    head, gap, body = block.partition(b"\r\n\r\n")
+    if not gap or not head.startswith(b"HTTP/"):
+        raise ValueError("record without an HTTP header")
+    http = _fields(head, "latin-1")
+    if fields["warc-type"] == "revisit":
+        if body:
+            raise ValueError("revisit with a payload")
+        return int(http.get("content-length", 0)), body
+    payload = body
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        payload = _unchunked(body)
+    elif "content-length" in http and int(http["content-length"]) != len(body) and "warc-truncated" not in fields:
+        raise ValueError("the payload differs from its length")
+    digest = fields.get("warc-payload-digest", "")
+    if not _fits(digest, payload) and not _fits(digest, body):  # some writers digest the chunks
+        raise ValueError("the payload differs from its digest")
+    return len(payload), payload
+
+
 def parse_record(data: bytes) -> tuple:
-    """The columns of RECORD_SCHEMA from one record; ValueError if it is not sound."""
+    """The columns of RECORD_SCHEMA from one record; ValueError if it is not sound.
+
+    Records other than HTTP responses and revisits, such as `warcinfo`, `request` and
+    `metadata`, have their whole content as payload.
+    """
     head, gap, rest = data.partition(b"\r\n\r\n")
     if not gap or not head.startswith(b"WARC/1."):
         raise ValueError("not a WARC record")
@@ -81,17 +133,17 @@ def parse_record(data: bytes) -> tuple:
     block = rest[: int(fields["content-length"])]
     if rest[len(block) :] != b"\r\n\r\n" or len(block) != int(fields["content-length"]):
         raise ValueError("the record's length differs from its Content-Length")
-    http, gap, payload = block.partition(b"\r\n\r\n")
-    if not gap or not http.startswith(b"HTTP/"):
-        raise ValueError("record without an HTTP header")
-    kind, digest = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha256:")
-    size = int(_fields(http)["content-length"])
-    if kind == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError("the payload differs from its length or digest")
-    if kind == "revisit" and payload:
-        raise ValueError("revisit with a payload")
-    refers_to = _page(fields["warc-refers-to"]) if kind == "revisit" else None
-    body = payload if kind == "response" else None
+    if not _fits(fields.get("warc-block-digest", ""), block):
+        raise ValueError("the record differs from its digest")
+    kind = fields["warc-type"]
+    if kind == "revisit" or kind == "response" and fields.get("content-type", "").startswith("application/http"):
+        size, payload = _http_payload(block, fields)
+    else:
+        size, payload = len(block), block
+    if kind == "revisit":
+        digest, refers_to, body = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None, _page(fields.get("warc-refers-to", "")), None
+    else:
+        digest, refers_to, body = hashlib.sha256(payload).hexdigest(), None, payload
     return _page(fields["warc-record-id"]), fields.get("warc-target-uri"), kind, refers_to, size, digest, body
 
 
@@ -190,7 +242,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, key: str = "page
                         stream.close()
                         done.append((path, count))
                     path, size, count = f"{base.rstrip('/')}/{uuid.uuid4().hex}.warc.zst", 0, 0
-                    stream = filesystem.open_output_stream(path)
+                    stream = filesystem.open_output_stream(path, compression=None)
                     if known:
                         stream.write(struct.pack("<II", DICTIONARY_FRAME, len(known)) + known)
                 record = record_bytes(page_id, target, payload, digest, refers_to, date)
@@ -218,8 +270,9 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
     """All records of the archives whose `path` is listed, as RECORD_SCHEMA.
 
     Every record is checked: its header fields, its length, and the length and
-    digest of its payload. `payload` is null for revisits, and for all records
-    unless `payloads` is true.
+    digests of its payload as far as given. `page_id` is null for records that
+    `write_archives` didn't write, `payload_digest` is SHA-256 (for revisits, what their header
+    gives), and `payload` is null for revisits, and for all records unless `payloads` is true.
     """
 
     def read(batches):
@@ -235,7 +288,7 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 filesystem, name = _open_folder(path)
                 rows, size = [], 0
-                with filesystem.open_input_stream(name) as stream:
+                with filesystem.open_input_stream(name, compression=None) as stream:
                     for number, record in enumerate(read_frames(stream)):
                         try:
                             *columns, payload = parse_record(record)

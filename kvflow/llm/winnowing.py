@@ -170,7 +170,8 @@ def contamination(
                 names = [x["item_id"] for x in items]
                 words, offsets = words_of([body, *(x["text"] for x in items)])
                 parts = [words[a:b] for a, b in zip(offsets, offsets[1:])]
-                n_hit, hit = covered(parts[0], list(zip(names, parts[1:])), window)
+                n_hit, found = covered(parts[0], list(zip(names, parts[1:])), window)
+                hit = set(found)  # rows may repeat an item
                 digest = hashlib.sha256(",".join(sorted(hit)).encode()).hexdigest()
                 out.append((key, n_hit, len(hit), digest))
             columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.string(), pa.int64(), pa.int64(), pa.string()))] if out else []

@@ -133,3 +133,50 @@ def test_every_language_gets_training_text(spark):
     rows = [(f"{'abcdefghij'[i]}{'klmnopqrst'[lang % 10]} " * 20, f"l{lang:02}") for lang in range(20) for i in range(10)]
     models = language_id.train(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", max_chars=60)
     assert models.languages == [f"l{lang:02}" for lang in range(20)]
+
+
+def test_repeated_items_count_once(spark):
+    items = spark.createDataFrame([(1, "ma lo ti"), (1, "ma lo ti"), (1, "re su"), (2, "ka")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x ma lo ti re su")], SCHEMA)
+    found = winnowing.contamination(docs, items).first()
+    assert (found["n_hit"], found["n_items"], found["items_sha256"]) == (5, 1, hashlib.sha256(b"1").hexdigest())
+
+
+def test_very_long_words_are_scored_in_parts(spark, monkeypatch):
+    rows = [("en", "the cat and the dog " * 40), ("xx", "zzyx qwzz yxzz " * 40)]
+    models = language_id.train(spark.createDataFrame(rows, "lang string, text string"), "text", "lang")
+    whole = language_id.score_texts(models, ["thecat" * 500])
+    monkeypatch.setattr(language_id, "WORD_CHARS", 100)
+    sizes = []
+    bits = language_id.LanguageModels._word_bits
+    monkeypatch.setattr(language_id.LanguageModels, "_word_bits", lambda self, words: sizes.append(sum(map(len, words))) or bits(self, words))
+    parts = language_id.score_texts(models, ["thecat" * 500])
+    assert max(sizes) <= 200 and abs(parts[0] - whole[0]).max() < 0.2 and parts[0].argmin() == whole[0].argmin()
+
+
+def test_line_dedup_equals_plain_counts(spark):
+    """Every line that more than the allowed share of a source's distinct pages has goes; others stay."""
+    import random
+
+    rng = random.Random(4)
+    lines = [f"line {i}" for i in range(30)]
+    rows = [(i, f"s{i % 3}", "\n".join(rng.choices(lines, weights=[8, 4, *[1] * 28], k=4))) for i in range(120)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    pages = {s: {t for _, own, t in rows if own == s} for s in ("s0", "s1", "s2")}
+    on = {(s, line): sum(line in t.split("\n") for t in own) for s, own in pages.items() for line in lines}
+    dropped = {(s, x) for (s, x), n in on.items() if n >= line_dedup.MIN_PAGES and n > line_dedup.MAX_RATIO * len(pages[s])}
+    assert 0 < len(dropped) < len(on)
+    for i, source, text in rows:
+        assert found[i] == "\n".join(x for x in text.split("\n") if (source, x) not in dropped)
+
+
+def test_shards_keep_groups_whole_by_propagation(spark):
+    """Groups of many sizes on half of the rows end up in one shard each."""
+    rows = [(i, f"copy {g}") for g, n in enumerate([60, 40, 20, 10, 10, 5, 5, *[2] * 40]) for i in range(n)] + [(0, f"own {i}") for i in range(230)]
+    found = sharding.balanced_shards(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", shards=4).collect()
+    sizes = Counter(r["shard"] for r in found)
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+    shards = {}
+    for r in found:
+        shards.setdefault(r["text_crc32"], set()).add(r["shard"])
+    assert all(len(s) == 1 for s in shards.values())

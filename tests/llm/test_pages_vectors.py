@@ -44,6 +44,41 @@ def test_damaged_records_are_refused():
         list(warc.read_frames(io.BytesIO(frame + frame[:-5])))
 
 
+def made_up_record(kind, block, content_type="application/http; msgtype=response", **more):
+    fields = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:1>", "WARC-Date": "2025-01-01T00:00:00Z", "Content-Type": content_type}
+    fields |= {k.replace("_", "-"): v for k, v in more.items()} | {"Content-Length": str(len(block))}
+    return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    import base64
+
+    import zstandard
+
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(b"hello world").digest()).decode()
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n6\r\nhello \r\n5;x=y\r\nworld\r\n0\r\n\r\n"
+    records = [
+        made_up_record("warcinfo", b"software: made up\r\n", "application/warc-fields"),
+        made_up_record("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", "application/http; msgtype=request"),
+        made_up_record("response", chunked, WARC_Payload_Digest=sha1),
+        made_up_record("response", b"HTTP/1.0 200 OK\r\nX-Name: \xe9\r\n\r\nhello world", WARC_Payload_Digest=sha1),
+        made_up_record("response", b"HTTP/1.1 200 OK\r\nContent-Length: 99\r\n\r\nhello", WARC_Truncated="length"),
+        made_up_record("metadata", b"", "application/warc-fields"),
+        made_up_record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", WARC_Payload_Digest=sha1),
+    ]
+    path = tmp_path / "other.warc.zst"
+    path.write_bytes(b"".join(zstandard.ZstdCompressor().compress(r) for r in records))
+    archives = spark.createDataFrame([(str(path), len(records))], "path string, records long")
+    found = warc.read_archives(archives, payloads=True).collect()
+    assert [r["record_type"] for r in found] == ["warcinfo", "request", "response", "response", "response", "metadata", "revisit"]
+    assert [r["payload"] for r in found][2:] == [b"hello world", b"hello world", b"hello", b"", None]
+    assert found[2]["payload_digest"] == hashlib.sha256(b"hello world").hexdigest() and {r["page_id"] for r in found} == {None}
+    # Deliberately corrupted for the test.
+    for damaged in (records[2].replace(b"world", b"worle"), made_up_record("response", chunked[:-20]), made_up_record("response", chunked.replace(b"6\r\n", b"z\r\n"))):
+        with pytest.raises(ValueError):
+            warc.parse_record(damaged)
+
+
 def test_lists_active_on_the_day_of_fetch(spark):
     day = datetime.date
     # Made-up entries and captures.
@@ -107,3 +142,13 @@ def test_many_equal_cosines_go_by_id():
     vectors[ids < 60] = vectors[0] * rng.permutation(np.arange(1, 61))[:, None]
     found = prefix_forest.search_block(ids, vectors, np.array([2]), vectors[ids == 2], k=5)
     assert [i for _, i, _ in found] == [0, 1, 3, 4, 5]
+
+
+def test_extreme_vectors_and_exact_scores(spark):
+    """Tiny and huge entries don't overflow, and scores are not rounded."""
+    rows = [(i, [a * scale, b * scale]) for i, (a, b, scale) in enumerate([(1.0, 2, 1e-170), (2, 1, 1e-170), (1, 3, 1e170), (3, 1, 1.0)])]
+    table = spark.createDataFrame(rows, "id long, v array<double>")
+    found = prefix_forest.nearest(table, table.where("id = 0"), "id", "v", k=3).orderBy("rank").collect()
+    want = sorted(((a + 2 * b) / np.sqrt(5 * (a * a + b * b)), i) for i, a, b in [(1, 2, 1), (2, 1, 3), (3, 3, 1)])[::-1]
+    assert [r["vec_id"] for r in found] == [i for _, i in want]
+    assert all(abs(r["score"] - s) < 1e-15 for r, (s, _) in zip(found, want))
