@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.llm import circulant_minhash, language_id, line_dedup, packing, winnowing
-from kvflow.llm.common import stored
+from kvflow.llm.common import stored, unused_names
 from kvflow.llm.jobs import tokenizer_file
 
 
@@ -30,9 +30,12 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80 percent of its five-word shingles."""
-    found = circulant_minhash.near_duplicates(docs, words=5, percent=80)
-    return docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group that shares 80 percent of its five-word shingles.
+    Rows count by themselves, so copies go even if they repeat an id or have none."""
+    (row,) = unused_names(docs.columns, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = circulant_minhash.near_duplicates(numbered, key=row, words=5, percent=80)
+    return numbered.join(found.where(~F.col("kept")).select(row), row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
