@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from kvflow.session import new_work_dir
 
-BATCH_CHARS = 2_000_000  # texts handled at once in a task; bounds its numpy arrays
+BATCH_CHARS = 1_000_000  # texts handled at once in a task; bounds its numpy arrays
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
