@@ -25,6 +25,12 @@ def test_chunk_file_bytes(spark):
     assert got == {"a_0_sample.csv": b"null,x\nk,multi\nline\n", "a_1_sample.csv": "é,ü\n".encode()}
 
 
+def test_names_stand_for_themselves(spark):
+    folder = f"{new_work_dir(spark, 'test_names')}/copy of 5%20 #é"  # made-up name
+    write_chunk_files(spark.createDataFrame([("a b%20#.csv", "x")], "file_name string, body string"), folder)
+    assert [(r.file_name, bytes(r.content)) for r in read_chunk_files(spark, folder).collect()] == [("a b%20#.csv", b"x\n")]
+
+
 def test_write_if_absent_keeps_present(spark):
     folder = new_work_dir(spark, "test_absent")
     chunks = spark.createDataFrame([("n_0_sample.csv", "a"), ("n_1_sample.csv", "b")], "file_name string, body string")
