@@ -11,18 +11,26 @@ from kvflow.operators.sampling import bucket_of
 from kvflow.sources.files import filesystem_of
 
 BUCKETS = 100
+SLOTS = 1 << 20  # places within a bucket
+TASK_BYTES = 32 << 20
+ROW_BYTES = 32  # what a row takes besides its texts
 
 
-def store_by_bucket(records: DataFrame, folder: str, seed=DEFAULT_SEED) -> None:
+def store_by_bucket(records: DataFrame, folder: str, seed=DEFAULT_SEED, task_bytes: int = TASK_BYTES) -> None:
     """Write each record once, into the sub-folder of its bucket.
 
-    Each bucket is written by as many tasks as its share of the session's shuffle partitions.
+    Buckets are dealt in order over tasks of equal size, each of about `task_bytes`
+    of keys and values or less, so that a task's memory doesn't grow with the log.
     """
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64(*IDENTITY), F.lit(max(1, tasks // BUCKETS)))
-    keyed = records.withColumns({"bucket": bucket_of(seed=seed), "part": part}).repartition("bucket", "part")
+    sizes = [F.coalesce(F.octet_length(c), F.lit(0)) for c, t in records.dtypes if t in ("string", "binary")]
+    total = records.agg(F.sum(sum(sizes, F.lit(ROW_BYTES)).cast("long"))).first()[0] or 0
+    tasks = max(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // task_bytes))
+    slot = F.pmod(F.xxhash64(*IDENTITY), F.lit(SLOTS))  # spreads a bucket that several tasks share
+    task = F.expr(f"cast((bucket * {SLOTS} + slot) * {tasks} div {BUCKETS * SLOTS} AS int)")
+    placed = records.withColumns({"bucket": bucket_of(seed=seed), "slot": slot}).withColumn("task", task).drop("slot")
     # Copies of a record are in one task already.
-    keyed.distinct().drop("part").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+    once = placed.repartitionById(tasks, F.col("task")).distinct()
+    once.drop("task").write.mode("overwrite").partitionBy("bucket").parquet(folder)
 
 
 def drawn_percentages(folder: str) -> list[int]:

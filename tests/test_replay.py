@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kvflow.functions.headers import header, headers
 from kvflow.operators.isolation import outcomes
 from kvflow.operators.ordered import merge_partitions
+from kvflow.operators.sampling import bucket_of
 from kvflow.plans import records, sampling, streams
 from kvflow.session import new_work_dir
 from kvflow.sources import bucketed
@@ -159,6 +160,16 @@ def test_widening_adds_and_reads_only_missing_buckets(spark, odd_dir):
     assert "PartitionFilters: [isnotnull(bucket" in plan
 
 
+def test_a_longer_log_is_stored_by_more_tasks_of_equal_size(spark):
+    folder = new_work_dir(spark, "test_bucketed")
+    rows = spark.range(40_000).selectExpr("'t' AS topic", "0 AS partition", "id % 20000 AS offset", "binary(repeat('x', 67)) AS value")
+    bucketed.store_by_bucket(rows, folder, task_bytes=100_000)
+    stored = spark.read.parquet(folder)
+    sizes = stored.groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count().toPandas()["count"]
+    assert sizes.sum() == 20_000 and len(sizes) == 40 and sizes.max() < 650
+    assert stored.where(F.col("bucket") != bucket_of()).isEmpty()
+
+
 def test_copies_written_twice_are_read_once(spark):
     log = TopicLog(new_work_dir(spark, "test_read_once"))
     rows = [("k", "same", "a", 0, 1), ("k", "same", "a", 0, 2), (None, None, "a", 1, 1), (None, "", "a", 1, 2)]
