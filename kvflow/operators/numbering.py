value_history_by_key: shuffle stored values once for all steps

Symptom: The history job shuffled about four times as many bytes as its input holds.
Evidence: Numbering and both look-behinds each shuffled the rows again, and differing filters kept Spark from reusing those shuffles, so the table was scanned and shuffled three times over.
Fix: Rows are shuffled once by key and block of offsets. Copies are removed there by the sort that the later steps need anyway, and those steps stay in that layout.
Effect: at 1 GB of input CPU 647 -> 632 s, shuffle 2.76 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.62 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 337 -> 206 MB; at 6 GB of input CPU 2393 -> 2481 s, shuffle 16.55 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.71 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 671 -> 344 MB; with hot keys, at 1 GB of input CPU 647 -> 589 s, shuffle 2.76 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.62 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 337 -> 206 MB.

@@ -21,11 +21,23 @@ from kvflow.session import materialize
 
 DEFAULT_BLOCK = 1 << 20  # order values per block; bounds a window partition
 
-_BLK = "_blk"
+BLOCK = "_blk"
 
 
 def _blocked(df: DataFrame, shard_cols, order_col: str, block_size: int) -> DataFrame:
-    return df.withColumn(_BLK, floor_div(order_col, block_size))
+    return df.withColumn(BLOCK, floor_div(order_col, block_size))
+
+
+def in_blocks(df: DataFrame, shard_cols, order_col: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """`df` shuffled by shard and block, with the block's number in the column BLOCK.
+
+    Operators called with `blocked=True` take rows laid out like this and keep the
+    layout, so that several of them need one shuffle of the rows together. A null
+    shard or order value is an error.
+    """
+    df = require_keys(df, [*shard_cols, order_col])
+    keyed = with_keys_present(_blocked(df, shard_cols, order_col, block_size), [*shard_cols, BLOCK])
+    return keyed.repartition(*shard_cols, BLOCK)
 
 
 def block_counts(
@@ -40,16 +52,16 @@ def block_counts(
     row per block, with columns `*shard_cols, _blk, n, base, shard_total`.
     """
     shard_cols = list(shard_cols)
-    counts = _blocked(df, shard_cols, order_col, block_size).groupBy(*shard_cols, _BLK).agg(F.count(F.lit(1)).alias("n"))
+    counts = _blocked(df, shard_cols, order_col, block_size).groupBy(*shard_cols, BLOCK).agg(F.count(F.lit(1)).alias("n"))
     return _with_bases(counts, shard_cols)
 
 
 def _with_bases(counts: DataFrame, shard_cols) -> DataFrame:
     by_shard = Window.partitionBy(*shard_cols)
-    before = by_shard.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    before = by_shard.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     return counts.select(
         *shard_cols,
-        _BLK,
+        BLOCK,
         "n",
         F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long").alias("base"),
         F.sum("n").over(by_shard).cast("long").alias("shard_total"),
@@ -64,6 +76,7 @@ def number_within(
     block_size: int = DEFAULT_BLOCK,
     dedupe: bool = False,
     total_col: str | None = None,
+    blocked: bool = False,
 ) -> DataFrame:
     """Add `seq_col`: the 0-based position of each row in its shard by `order_col`.
 
@@ -71,27 +84,28 @@ def number_within(
     are first reduced to one, inside the same shuffle (pass only the columns
     needed, as every column is compared); else (shard, order value) pairs must
     already be unique. With `total_col`, the shard's row count is
-    added too. A null shard or order value is an error.
+    added too. With `blocked`, `df` comes from `in_blocks` and stays in its
+    blocks. A null shard or order value is an error.
     """
     shard_cols = list(shard_cols)
-    df = require_keys(df, [*shard_cols, order_col])
-    keyed = with_keys_present(_blocked(df, shard_cols, order_col, block_size), [*shard_cols, _BLK])
-    keyed = keyed.repartition(*shard_cols, _BLK)
+    keyed = df if blocked else in_blocks(df, shard_cols, order_col, block_size)
     if dedupe:
         # Rows sharing (shard, order) are identical copies; clustered by
         # (shard, block), this distinct needs no second exchange.
         keyed = keyed.distinct()
     # This branch needs only the shard and order columns, so its scan is
     # narrow and its counts are combined before they are shuffled.
-    counts = keyed.groupBy(*shard_cols, _BLK).agg(F.count(F.lit(1)).alias("n"))
+    counts = keyed.groupBy(*shard_cols, BLOCK).agg(F.count(F.lit(1)).alias("n"))
     bases = _with_bases(counts, shard_cols).drop("n")
-    local = F.row_number().over(Window.partitionBy(*shard_cols, _BLK).orderBy(order_col)) - 1
-    out = keyed.join(bases, on=[*shard_cols, _BLK]).withColumn(seq_col, (F.col("base") + local).cast("long"))
+    if blocked:
+        bases = bases.hint("shuffle_hash")  # unlike a merge join, keeps the rows' order
+    local = F.row_number().over(Window.partitionBy(*shard_cols, BLOCK).orderBy(order_col)) - 1
+    out = keyed.join(bases, on=[*shard_cols, BLOCK]).withColumn(seq_col, (F.col("base") + local).cast("long"))
     if total_col:
         out = out.withColumnRenamed("shard_total", total_col)
     else:
         out = out.drop("shard_total")
-    return out.drop("base", _BLK)
+    return out.drop("base") if blocked else out.drop("base", BLOCK)
 
 
 def number_in_order(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,17 @@ def require_keys(df: DataFrame, keys) -> DataFrame:
     return df.withColumns(checked)
 
 
+def distinct_in_order(df: DataFrame, cols) -> DataFrame:
+    """`df` without repeated rows, where equal rows are in one task already; `cols` are all
+    its columns.
+
+    Unlike `distinct`, which keeps hash tables of whole rows, this takes one sort by
+    `cols` in each task, and later steps that need the rows in that order use it too.
+    """
+    copy = F.row_number().over(Window.partitionBy(*cols).orderBy(cols[-1]))
+    return df.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
 def floor_div(col: str, n: int):
     """Exact integer floor division of column `col` by a positive constant
     (also for negative values and beyond 2^53, where a double would round)."""

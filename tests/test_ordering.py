@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kvflow.operators.chunks import chunk_counts, count_chunks
-from kvflow.operators.numbering import number_in_order, number_within
+from kvflow.operators.numbering import BLOCK, in_blocks, number_in_order, number_within
 from kvflow.operators.ordered import previous_within, prior_max_within
 
 
@@ -52,6 +52,21 @@ def test_previous_and_prior_max(spark, shards, block):
             best = v if best is None else max(best, v)
 
 
+@pytest.mark.parametrize("block", [5, 1 << 20])
+def test_steps_within_the_same_blocks(spark, shards, block):
+    rows, df = shards
+    numbered = number_within(in_blocks(df, ["s"], "o", block), ["s"], "o", total_col="n", blocked=True)
+    before = previous_within(numbered, ["s"], "o", ["v"], blocked=True)
+    both = previous_within(before, ["s"], "o", ["seq"], prefix="next_", blocked=True, backwards=True)
+    assert BLOCK in both.columns
+    found = {(r.s, r.o): (r.seq, r.n, r.prev_o, r.prev_v, r.next_o, r.next_seq) for r in both.collect()}
+    for shard in ("hot", "cold", "one"):
+        own = sorted((o, v) for s, o, v in rows if s == shard)
+        for i, (o, _) in enumerate(own):
+            after = (own[i + 1][0], i + 1) if i + 1 < len(own) else (None, None)
+            assert found[shard, o] == (i, len(own), *(own[i - 1] if i else (None, None)), *after)
+
+
 def test_chunk_counts_from_blocks(spark, shards):
     rows, df = shards
     for block in (3, 100, 1 << 20):

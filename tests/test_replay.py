@@ -85,6 +85,22 @@ def test_value_history_with_late_records(spark):
     assert sorted(rows_of(history.value_history(spark, f"{folder}/values")), key=repr) == sorted(spells(recs), key=repr)
 
 
+def test_value_history_reads_and_shuffles_its_rows_once(spark):
+    folder = new_work_dir(spark, "test_history")
+    # Made-up values of keys that lie in several blocks of offsets; parts repeat records.
+    recs = [(i % 2, b"ab"[i % 3 : i % 3 + 1], i * 300_000, None if i % 7 == 0 else b"%d" % (i // 12)) for i in range(60)]
+    for n, part in enumerate((recs[:40], recs[20:], recs[::5])):
+        history._values(f"{folder}/values").add(spark.createDataFrame(part * 2, history.VALUES_SCHEMA), n)
+    found = history.value_history(spark, f"{folder}/values")
+    assert sorted(rows_of(found), key=repr) == sorted(spells(recs), key=repr)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = history.value_history(spark, f"{folder}/values")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 1  # all steps share the one shuffle of what it reads
+
+
 def test_only_failing_records_are_set_aside(spark, odd_dir, rows):
     recs = B.records(rows[rows.topic == "demo-num"])
     want = {(p, o): B.doubled_text(B.dec(v)) for p, o, v in zip(recs.partition, recs.offset, recs.value)}
