dump_topic_text: remove copies and sort in one shuffle

Symptom: The text export shuffled the whole log three times: twice to remove copies and once to sort.
Evidence: The lines were made distinct by a hash shuffle and then range-partitioned by another; sampling the ranges read the first shuffle once more, and the returned lines repeated it.
Fix: Records to be written are range-partitioned straight away. Copies meet in one task there, and the sort that the files need removes them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 490 -> 446 s, shuffle 3.07 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.40 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2056 -> 1690 s, shuffle 18.45 -> 11.65 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 8.43 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 461 -> 411 s, shuffle 3.07 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.40 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -17,20 +17,24 @@ from pyspark.sql.types import StructType
 from kvflow.functions import decode_utf8, split_lines, utf8_ok
 from kvflow.functions.util import as_col
 from kvflow.operators.numbering import group_starts
-from kvflow.operators.util import floor_div
+from kvflow.operators.util import distinct_in_order, floor_div
 from kvflow.sources.files import file_lines
 
 IDENTITY = ("topic", "partition", "offset")
 
 
-def distinct_records(df: DataFrame, cols=None, identity=IDENTITY) -> DataFrame:
+def distinct_records(df: DataFrame, cols=None, identity=IDENTITY, ordered: bool = False) -> DataFrame:
     """One row per record identity, with the identity and `cols` (default all).
 
     Landed copies of a record are identical rows, so a plain `distinct` over
     the needed columns drops them; it hashes (binary columns included) and
-    shuffles only those columns.
+    shuffles only those columns. With `ordered`, the records are also sorted by
+    identity over all tasks, within the same shuffle.
     """
     keep = list(dict.fromkeys([*identity, *(df.columns if cols is None else cols)]))
+    if ordered:
+        # Ranges are cut between identities, so copies meet in one task.
+        return distinct_in_order(df.select(*keep).repartitionByRange(*identity), keep).sortWithinPartitions(*identity)
     return df.select(*keep).distinct()
 
 

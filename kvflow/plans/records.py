@@ -157,16 +157,13 @@ def export_topic_text(records: DataFrame, folder: str) -> DataFrame:
     quoting), UTF-8 text with one sub-folder per topic, each topic's lines in
     (partition, offset) order across its part files. Returns the lines.
 
-    The global sort range-partitions the records, so a hot partition is split
-    over several part files rather than sent to one task.
+    Sorting range-partitions the records, so a hot partition is split over
+    several part files rather than sent to one task.
     """
-    recs = rec.distinct_records(records, KV)
-    lines = recs.select(
-        "topic", "partition", "offset", format_line(decode_utf8("key"), decode_utf8("value"), sep="\t").alias("line")
-    )
-    ordered = lines.orderBy("topic", "partition", "offset")
-    ordered.select("topic", F.col("line").alias("value")).write.mode("append").partitionBy("topic").text(folder)
-    return lines
+    line = format_line(decode_utf8("key"), decode_utf8("value"), sep="\t")
+    ordered = rec.distinct_records(records, KV, ordered=True)
+    ordered.select("topic", line.alias("value")).write.mode("append").partitionBy("topic").text(folder)
+    return rec.distinct_records(records, KV).select("topic", "partition", "offset", line.alias("line"))
 
 
 def dump_topic_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from kvflow.operators.records import distinct_records
 from kvflow.plans import records, sampling
 from kvflow.session import new_work_dir
 from kvflow.sources import tables
@@ -48,6 +49,24 @@ def test_text_export_order(spark, odd_dir):
     assert got.count() == len(recs)
 
 
+def test_ordered_records_take_one_shuffle(spark):
+    # Made-up records: copies, null and empty values, and two that differ although they share a place.
+    recs = [(t, p, o, None if o % 5 == 0 else b"" if o % 5 == 1 else b"%d" % o) for t in ("a", "b") for p in (None, 0, 1) for o in range(200)]
+    recs.append(("a", 0, 7, b"other"))
+    table = spark.createDataFrame(recs[::-1] + recs[::3], "topic string, partition int, offset long, value binary")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ordered = distinct_records(table, ordered=True)
+        found = rows_of(ordered)
+        plan = ordered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert Counter(found) == Counter(recs)
+    places = [(t, -1 if p is None else p, o) for t, p, o, _ in found]
+    assert places == sorted(places)
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
 def test_archive_columns(spark, odd_dir):
     recs = B.records(read_pandas(odd_dir, "topic_records"))
     got = {r[:3]: r[3:] for r in rows_of(records.archive_topic_to_folder(spark, odd_dir))}
