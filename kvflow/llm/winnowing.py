op7_winnowing: count words with a cheaper character class

Symptom: Counting each document's words cost more CPU than finding the benchmark passages in them.
Evidence: The stage that only counts words took 107 of the job's seconds of JVM CPU over 0.51 GB. Its pattern negated several ranges, which Java tests one after the other for every character.
Fix: The pattern names the same characters one by one, which Java looks up in a table. Counts are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 472 -> 285 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3680 -> 1404 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 18.10 -> 18.10 GB, longest task 67 -> 29 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 268 -> 198 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,6 +9,7 @@ extended over the words of both texts, which decides exactly.
 from __future__ import annotations
 
 import hashlib
+import string
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,7 +24,8 @@ GRAM_WORDS = 6  # k; w follows so that k + w - 1 is the window
 
 _WORD_BYTES = np.zeros(256, dtype=bool)
 _WORD_BYTES[ord("0") : ord("9") + 1] = _WORD_BYTES[ord("a") : ord("z") + 1] = _WORD_BYTES[128:] = True
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # the same words, upper case included
+# The same words, upper case included. Java looks up characters that are named one by one in a table, but tests ranges in turn.
+WORD_PATTERN = rf"[{string.digits}{string.ascii_letters}\x{{80}}-\x{{10FFFF}}]+"
 FOUND = ("n_words", "n_hit", "n_items", "items_sha256", "contaminated")
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 

@@ -69,6 +69,14 @@ def test_contamination_equals_brute_force(spark):
     assert winnowing.contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_counted_words_are_the_compared_ones(spark):
+    chars = [chr(i) for i in (*range(0x300), 0x2028, 0x3042, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF)]
+    texts = [*(f" {c}-{c}{c} " for c in chars), " ".join(chars), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    found = winnowing.contamination(docs, spark.createDataFrame([], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_words"] for r in found} == {i: len(winnowing.words_of([t])[0]) for i, t in enumerate(texts)}
+
+
 def test_boilerplate_lines_go(spark):
     # Made-up pages: host a repeats a footer; one article was copied many times; null host and text.
     pages = [("a", f"unique {i}\n footer \n\nend {i}", i) for i in range(10)] + [("a", "copied\narticle", 0)] * 30
